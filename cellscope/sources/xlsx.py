@@ -9,10 +9,12 @@ shared and inline strings, numbers, booleans and skipped (empty) cells are handl
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,6 +149,8 @@ def decode(files: DataFrame, columns, sheet: str = None) -> DataFrame:
     """``path, <columns>..., error``: one row per data row of each file, or one row with
     the reason in ``error`` (and NULL columns) for a file that cannot be read."""
     columns = list(columns)
+    # Send this module's code with the task, so executors need no installed copy.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     schema = "path string, " + ", ".join(f"`{c}` string" for c in columns) + ", error string"
 
     def run(batches):
