@@ -206,3 +206,58 @@ def null_profile(df: DataFrame) -> DataFrame:
 def top_k(df: DataFrame, k: int, *order) -> DataFrame:
     """The first ``k`` rows in ``order``; each task keeps its own first k before merging."""
     return df.orderBy(*order).limit(k)
+
+
+# DuckDB SQL templates that state the same statistics over a subquery ``{values}`` with
+# one double column ``v``. They are the reference SQL of the analyses built on them.
+
+def describe_sql(values: str, percentiles=(0.25, 0.5, 0.75), decimals=None) -> str:
+    """count, mean, std, min, p<k>..., max of ``v``, rounded half to even when asked."""
+    def r(e):
+        if decimals is None:
+            return f"({e})::DOUBLE"
+        scale = 10 ** decimals
+        return f"(round_even(({e})::DOUBLE * {scale}, 0) / {scale})::DOUBLE"
+    quants = ", ".join(f"{r(f'quantile_cont(v, {q})')} AS p{int(round(q * 100))}" for q in percentiles)
+    return (f"WITH vals AS ({values}) SELECT count(v)::BIGINT AS count, {r('avg(v)')} AS mean, "
+            f"{r('stddev_samp(v)')} AS std, {r('min(v)')} AS min, {quants}, {r('max(v)')} AS max FROM vals")
+
+
+def histogram_sql(values: str, bins: int, lo: float = None, hi: float = None) -> str:
+    """bin, lo, hi, n for equal bins over the range of ``v`` (or a fixed ``[lo, hi]``)."""
+    if lo is None or hi is None:
+        rng = ("SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo, "
+               "CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM vals")
+        kept = "vals"
+    else:
+        rng = f"SELECT {float(lo)}::DOUBLE AS lo, {float(hi)}::DOUBLE AS hi"
+        kept = f"(SELECT v FROM vals WHERE v >= {float(lo)} AND v <= {float(hi)})"
+    return f"""
+WITH vals AS ({values}),
+rng AS ({rng}),
+prm AS (SELECT lo, hi, (hi - lo) / {bins} AS step FROM rng WHERE lo IS NOT NULL),
+edges AS (SELECT i, lo + i * step AS e FROM prm, range(1, {bins}) t(i)),
+counts AS (SELECT v, count(*) AS w FROM {kept} GROUP BY v),
+binned AS (SELECT c.v, c.w, 1 + count(e.i) AS bin FROM counts c LEFT JOIN edges e ON e.e <= c.v
+           GROUP BY c.v, c.w)
+SELECT b.i::INTEGER AS bin, (prm.lo + (b.i - 1) * prm.step)::DOUBLE AS lo,
+       (CASE WHEN b.i = {bins} THEN prm.hi ELSE prm.lo + b.i * prm.step END)::DOUBLE AS hi,
+       coalesce(sum(binned.w), 0)::BIGINT AS n
+FROM prm CROSS JOIN range(1, {bins} + 1) b(i) LEFT JOIN binned ON binned.bin = b.i
+GROUP BY b.i, prm.lo, prm.hi, prm.step
+"""
+
+
+def density_sql(values: str, points: int = 200) -> str:
+    """x, density: Gaussian kernel density of ``v`` on ``points`` grid points."""
+    last = points - 1
+    return f"""
+WITH vals AS ({values}),
+s AS (SELECT count(v) AS n, stddev_samp(v) AS sd, min(v) AS mn, max(v) AS mx FROM vals),
+p AS (SELECT n, mn, mx, sd * pow(n, -0.2) AS h, (mx - mn) / {last} AS step FROM s WHERE n >= 2 AND sd > 0),
+grid AS (SELECT CASE WHEN j = {last} THEN mx ELSE mn + j * step END AS x FROM p, range(0, {points}) t(j)),
+w AS (SELECT v, count(*) AS c FROM vals GROUP BY v)
+SELECT grid.x::DOUBLE AS x,
+       (sum(w.c * exp(-0.5 * pow((grid.x - w.v) / p.h, 2))) / (p.n * p.h * sqrt(2 * pi())))::DOUBLE AS density
+FROM grid CROSS JOIN p CROSS JOIN w GROUP BY grid.x, p.n, p.h
+"""

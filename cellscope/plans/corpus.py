@@ -155,3 +155,104 @@ def stored_feature_check(cells: DataFrame) -> DataFrame:
             F.count_if(s.isNotNull() & t.isNotNull() & (s != derived)).alias("n_mismatch"),
             F.count_if(s.isNotNull() & t.isNull()).alias("n_orphan")))
     return cells.agg(F.array(*checks).alias("a")).select(F.inline("a"))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each analysis
+# returns. Patterns are written in RE2, whose \s is ASCII-only; WS_SQL is white space in
+# the Unicode sense (the no-break space included), as the analyses use it.
+
+WS_SQL = "[\\s\\x0b\\x{85}\\p{Z}]"
+
+_CELL_COLUMNS_SQL = ("WB", "WS", "ADDR", "FormulaA1", "FormulaR1C1", "ErrorType", "lenA1", "op_count")
+_LEN_SQL = "length(FormulaA1)"
+_OPS_SQL = "(length(FormulaA1) - length(regexp_replace(FormulaA1, '[-+*/^]', '', 'g')))"
+
+
+def _calls_sql(name: str) -> str:
+    return f"regexp_extract_all(FormulaA1, '(?i)\\b{name}{WS_SQL}*\\(')"
+
+
+CORPUS_SHAPE_SQL = """
+SELECT count(*)::BIGINT AS n_rows,
+       (SELECT count(*) FROM information_schema.columns WHERE table_name = 'formula_cells')::BIGINT AS n_cols
+FROM formula_cells
+"""
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL)::BIGINT AS n_null FROM formula_cells"
+    for c in _CELL_COLUMNS_SQL) + " ORDER BY n_null DESC, column_name"
+
+CORPUS_CARDINALITY_SQL = """
+SELECT count(DISTINCT WB)::BIGINT AS n_wb,
+       (SELECT count(*) FROM (SELECT DISTINCT WB, WS FROM formula_cells))::BIGINT AS n_ws,
+       count(*)::BIGINT AS n_cell
+FROM formula_cells
+"""
+
+ERROR_DISTRIBUTION_SQL = """
+SELECT ErrorType, count(*)::BIGINT AS count FROM formula_cells WHERE ErrorType IS NOT NULL
+GROUP BY ErrorType ORDER BY count DESC, ErrorType
+"""
+
+LENGTH_QUANTILES_SQL = f"""
+SELECT quantile_cont({_LEN_SQL}, 0.5)::DOUBLE AS p50, quantile_cont({_LEN_SQL}, 0.9)::DOUBLE AS p90,
+       quantile_cont({_LEN_SQL}, 0.99)::DOUBLE AS p99
+FROM formula_cells
+"""
+
+_LENGTHS_SQL = f"SELECT {_LEN_SQL}::DOUBLE AS v FROM formula_cells WHERE FormulaA1 IS NOT NULL"
+_OPS_VALUES_SQL = f"SELECT {_OPS_SQL}::DOUBLE AS v FROM formula_cells WHERE FormulaA1 IS NOT NULL"
+
+LENGTH_HISTOGRAM_SQL = stats.histogram_sql(_LENGTHS_SQL, 80)
+
+LENGTH_DENSITY_SQL = stats.density_sql(_LENGTHS_SQL, 200)
+
+FUNCTION_USAGE_SQL = "SELECT func, occurrences FROM (" + " UNION ALL ".join(
+    f"SELECT '{f}' AS func, coalesce(sum(len({_calls_sql(f)})), 0)::BIGINT AS occurrences FROM formula_cells"
+    for f in FUNC_TOKENS) + ") ORDER BY occurrences DESC, func"
+
+VOLATILE_PREVALENCE_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS func, count(*) FILTER (WHERE regexp_matches(FormulaA1, '(?i)\\b{f}{WS_SQL}*\\('))::BIGINT AS n_cells, "
+    f"(count(*) FILTER (WHERE regexp_matches(FormulaA1, '(?i)\\b{f}{WS_SQL}*\\(')))::DOUBLE / count(*) AS fraction "
+    f"FROM formula_cells" for f in VOLATILE)
+
+OP_COUNT_STATS_SQL = stats.describe_sql(_OPS_VALUES_SQL, (0.5, 0.9, 0.99))
+
+OP_COUNT_HISTOGRAM_SQL = stats.histogram_sql(_OPS_VALUES_SQL, 19, 0.0, 19.0)
+
+ERROR_RATE_BY_LENGTH_SQL = f"""
+SELECT (floor({_LEN_SQL} / 20) * 20)::INTEGER AS len_bucket, count(ADDR)::BIGINT AS total,
+       count(ErrorType)::BIGINT AS errors, (count(ErrorType)::DOUBLE / nullif(count(ADDR), 0))::DOUBLE AS err_rate
+FROM formula_cells WHERE FormulaA1 IS NOT NULL GROUP BY 1
+"""
+
+TOP_FORMULAS_SQL = """
+SELECT FormulaA1 AS formula, count(*)::BIGINT AS count FROM formula_cells WHERE FormulaA1 IS NOT NULL
+GROUP BY FormulaA1 ORDER BY count DESC, formula LIMIT 20
+"""
+
+FORMULA_FEATURES_SQL = f"""
+SELECT WB, WS, ADDR, FormulaA1, FormulaR1C1, ErrorType,
+       {_LEN_SQL}::INTEGER AS len, {_OPS_SQL}::INTEGER AS ops,
+       contains(FormulaA1, '$') AS has_abs,
+       regexp_matches(FormulaA1, '(?s)\\[.+\\]') AS has_ext_ref,
+       coalesce(regexp_matches(FormulaA1, '(?i)\\b(NOW|TODAY|RAND|RANDBETWEEN)\\b'), false) AS is_volatile,
+       coalesce(contains(ADDR, '$'), false) AS has_abs_ref,
+       (floor({_LEN_SQL} / 20) * 20)::INTEGER AS len_bucket,
+       coalesce(list_sort(list_distinct(regexp_extract_all(FormulaA1, '([A-Z_]+)\\(', 1))), []::VARCHAR[]) AS functions
+FROM formula_cells
+"""
+
+STORED_FEATURE_CHECK_SQL = f"""
+SELECT 'lenA1' AS column_name, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE lenA1 IS NULL AND FormulaA1 IS NOT NULL)::BIGINT AS n_missing,
+       count(*) FILTER (WHERE lenA1 IS NOT NULL AND FormulaA1 IS NOT NULL AND lenA1 <> {_LEN_SQL})::BIGINT AS n_mismatch,
+       count(*) FILTER (WHERE lenA1 IS NOT NULL AND FormulaA1 IS NULL)::BIGINT AS n_orphan
+FROM formula_cells
+UNION ALL
+SELECT 'op_count', count(*)::BIGINT,
+       count(*) FILTER (WHERE op_count IS NULL AND FormulaA1 IS NOT NULL)::BIGINT,
+       count(*) FILTER (WHERE op_count IS NOT NULL AND FormulaA1 IS NOT NULL AND op_count <> {_OPS_SQL})::BIGINT,
+       count(*) FILTER (WHERE op_count IS NOT NULL AND FormulaA1 IS NULL)::BIGINT
+FROM formula_cells
+"""
