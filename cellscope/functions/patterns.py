@@ -22,3 +22,7 @@ VOLATILE_WORD = r"(?iU)\b(NOW|TODAY|RAND|RANDBETWEEN)\b"
 
 # Function names as discovered: an upper-case A-Z/_ run directly followed by "(".
 FUNCTION_NAME = r"([A-Z_]+)\("
+
+# White space in the Unicode sense (the no-break space included) for RE2, whose \s is
+# ASCII-only; the reference SQL of the analyses uses it where Java's (?U)\s is used here.
+SQL_WHITE_SPACE = "[\\s\\x0b\\x{85}\\p{Z}]"

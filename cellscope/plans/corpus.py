@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.functions import features as fx
+from cellscope.functions.patterns import SQL_WHITE_SPACE
 from cellscope.operators import stats
 from cellscope.schema import FUNC_TOKENS, SAMPLE_ROWS, VOLATILE
 
@@ -158,10 +159,9 @@ def stored_feature_check(cells: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what each analysis
-# returns. Patterns are written in RE2, whose \s is ASCII-only; WS_SQL is white space in
-# the Unicode sense (the no-break space included), as the analyses use it.
+# returns. Patterns are written in RE2.
 
-WS_SQL = "[\\s\\x0b\\x{85}\\p{Z}]"
+WS_SQL = SQL_WHITE_SPACE
 
 _CELL_COLUMNS_SQL = ("WB", "WS", "ADDR", "FormulaA1", "FormulaR1C1", "ErrorType", "lenA1", "op_count")
 _LEN_SQL = "length(FormulaA1)"

@@ -99,3 +99,65 @@ def top_error_workbooks_by_cells(cells: DataFrame, meta: DataFrame, k: int = 10)
     out = joined.select("WB", (F.col("c") * F.col("k")).cast("bigint").alias("error_cells"),
                         F.col("error_types").cast("bigint"))
     return stats.top_k(out, k, F.desc("error_cells"), "WB")
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+
+WORKBOOK_SUMMARY_SQL = """
+SELECT WB, count(ADDR)::BIGINT AS num_rows, count(ErrorType)::BIGINT AS num_errors
+FROM formula_cells WHERE WB IS NOT NULL GROUP BY WB
+"""
+
+WORKBOOK_ABS_REFS_SQL = """
+SELECT WB, avg(CASE WHEN contains(FormulaA1, '$') THEN 1.0 ELSE 0.0 END
+               ) FILTER (WHERE FormulaA1 IS NOT NULL)::DOUBLE AS "pct_formulas_with_$"
+FROM formula_cells WHERE WB IS NOT NULL GROUP BY WB
+"""
+
+WORKBOOK_ABS_REFS_STATS_SQL = stats.describe_sql(
+    f'SELECT "pct_formulas_with_$"::DOUBLE AS v FROM ({WORKBOOK_ABS_REFS_SQL}) WHERE "pct_formulas_with_$" IS NOT NULL',
+    (0.25, 0.5, 0.75), 3)
+
+WORKBOOK_EXTERNAL_LINKS_SQL = """
+SELECT WB, avg(CASE WHEN regexp_matches(FormulaA1, '(?s)\\[.+\\]') THEN 1.0 ELSE 0.0 END
+               ) FILTER (WHERE FormulaA1 IS NOT NULL)::DOUBLE AS pct_ext_links
+FROM formula_cells WHERE WB IS NOT NULL GROUP BY WB
+"""
+
+WORKBOOK_EXTERNAL_LINKS_STATS_SQL = stats.describe_sql(
+    f"SELECT pct_ext_links::DOUBLE AS v FROM ({WORKBOOK_EXTERNAL_LINKS_SQL}) WHERE pct_ext_links IS NOT NULL",
+    (0.25, 0.5, 0.75), 3)
+
+WORKBOOK_UNIQUE_FORMULAS_SQL = """
+SELECT WB, count(DISTINCT FormulaR1C1)::BIGINT AS unique_r1c1 FROM formula_cells WHERE WB IS NOT NULL GROUP BY WB
+"""
+
+WORKBOOK_UNIQUE_FORMULAS_STATS_SQL = stats.describe_sql(
+    f"SELECT unique_r1c1::DOUBLE AS v FROM ({WORKBOOK_UNIQUE_FORMULAS_SQL})", (0.5, 0.9, 0.99), 0)
+
+WORKBOOK_ERROR_RATE_SQL = """
+SELECT WB, count(ADDR)::BIGINT AS total, count(ErrorType)::BIGINT AS errors,
+       (count(ErrorType)::DOUBLE / nullif(count(ADDR), 0))::DOUBLE AS err_rate
+FROM formula_cells WHERE WB IS NOT NULL GROUP BY WB
+"""
+
+_RATES_SQL = f"SELECT err_rate::DOUBLE AS v FROM ({WORKBOOK_ERROR_RATE_SQL}) WHERE err_rate IS NOT NULL"
+
+WORKBOOK_ERROR_HISTOGRAM_SQL = stats.histogram_sql(_RATES_SQL, 50)
+
+WORKBOOK_ERROR_DENSITY_SQL = stats.density_sql(_RATES_SQL, 200)
+
+BAD_WORKBOOK_COUNT_SQL = f"SELECT count(*) FILTER (WHERE err_rate > 0.10)::BIGINT AS n FROM ({WORKBOOK_ERROR_RATE_SQL})"
+
+TOP_ERROR_WORKBOOKS_SQL = """
+WITH mapped AS (SELECT DISTINCT WB FROM workbook_meta WHERE WB IS NOT NULL),
+per AS (SELECT c.WB, count(DISTINCT c.ErrorType)::BIGINT AS n FROM formula_cells c JOIN mapped m ON c.WB = m.WB
+        WHERE c.ErrorType IS NOT NULL GROUP BY c.WB)
+SELECT WB, n AS count, n AS size FROM per ORDER BY count DESC, WB LIMIT 10
+"""
+
+TOP_ERROR_WORKBOOKS_BY_CELLS_SQL = """
+SELECT c.WB, count(*)::BIGINT AS error_cells, count(DISTINCT c.ErrorType)::BIGINT AS error_types
+FROM formula_cells c JOIN workbook_meta m ON c.WB = m.WB
+WHERE c.ErrorType IS NOT NULL GROUP BY c.WB ORDER BY error_cells DESC, c.WB LIMIT 10
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.functions import features as fx
+from cellscope.functions.patterns import SQL_WHITE_SPACE
 from cellscope.operators import stats
 from cellscope.schema import TOP_FUNCS
 
@@ -59,3 +60,36 @@ def worksheet_function_cooccurrence(cells: DataFrame, names=TOP_FUNCS) -> DataFr
         F.struct(F.lit(a).alias("func_a"), F.lit(b).alias("func_b"),
                  F.count_if(F.col(a) & F.col(b)).alias("n")) for a, b in pairs]).alias("g"))
     return counts.select(F.inline("g"))
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+
+_WS_SQL = SQL_WHITE_SPACE
+
+TOP_ERROR_WORKSHEETS_SQL = """
+SELECT WB, WS, count(*)::BIGINT AS err_rows FROM formula_cells
+WHERE WB IS NOT NULL AND WS IS NOT NULL AND ErrorType IS NOT NULL
+GROUP BY WB, WS ORDER BY err_rows DESC, WB, WS LIMIT 20
+"""
+
+WORKSHEET_DUPLICATION_SQL = """
+SELECT WB, WS, count(ADDR)::BIGINT AS total, count(DISTINCT FormulaR1C1)::BIGINT AS unique,
+       (1 - count(DISTINCT FormulaR1C1)::DOUBLE / nullif(count(ADDR), 0))::DOUBLE AS dup_ratio
+FROM formula_cells WHERE WB IS NOT NULL AND WS IS NOT NULL GROUP BY WB, WS
+"""
+
+_RATIOS_SQL = f"SELECT dup_ratio::DOUBLE AS v FROM ({WORKSHEET_DUPLICATION_SQL}) WHERE dup_ratio IS NOT NULL"
+
+WORKSHEET_DUPLICATION_STATS_SQL = stats.describe_sql(_RATIOS_SQL, (0.25, 0.5, 0.75), 3)
+
+WORKSHEET_DUPLICATION_HISTOGRAM_SQL = stats.histogram_sql(_RATIOS_SQL, 50)
+
+WORKSHEET_DUPLICATION_DENSITY_SQL = stats.density_sql(_RATIOS_SQL, 200)
+
+WORKSHEET_FUNCTION_PRESENCE_SQL = "SELECT WB, WS, " + ", ".join(
+    f"coalesce(bool_or(regexp_matches(FormulaA1, '(?i)\\b{f}{_WS_SQL}*\\(')), false) AS {f}" for f in TOP_FUNCS
+) + " FROM formula_cells WHERE WB IS NOT NULL AND WS IS NOT NULL GROUP BY WB, WS"
+
+WORKSHEET_FUNCTION_COOCCURRENCE_SQL = f"WITH p AS ({WORKSHEET_FUNCTION_PRESENCE_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{a}' AS func_a, '{b}' AS func_b, count(*) FILTER (WHERE {a} AND {b})::BIGINT AS n FROM p"
+    for a in TOP_FUNCS for b in TOP_FUNCS)
