@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.functions import features as fx
+from cellscope.functions.patterns import SQL_WHITE_SPACE
 from cellscope.operators import labels as lb
 from cellscope.plans.grain import formula_grain, one_minus_ratio, ratio, rollup, workbook_grain
 from cellscope.schema import FUNC_TOKENS
@@ -52,3 +53,33 @@ def process_abs_refs(cells: DataFrame, process_map: DataFrame) -> DataFrame:
                       ratio(F.col("errors"), F.col("addr")).alias("error_rate"),
                       one_minus_ratio(F.col("unique"), F.col("addr")).alias("duplication_ratio"),
                       ratio(F.col("dollar"), F.col("a1")).alias("pct_absolute_refs"))
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+
+_PROCESS_JOIN_SQL = ("formula_cells c LEFT JOIN workbook_process_map m ON c.WB = m.WB")
+
+PROCESS_SUMMARY_SQL = f"""
+SELECT m.Process, count(c.ADDR)::BIGINT AS total_formulas, count(c.ErrorType)::BIGINT AS error_formulas,
+       count(DISTINCT c.FormulaR1C1)::BIGINT AS unique_formulas,
+       (count(c.ErrorType)::DOUBLE / nullif(count(c.ADDR), 0))::DOUBLE AS error_rate,
+       (1 - count(DISTINCT c.FormulaR1C1)::DOUBLE / nullif(count(c.ADDR), 0))::DOUBLE AS duplication_ratio
+FROM {_PROCESS_JOIN_SQL} WHERE m.Process IS NOT NULL
+GROUP BY m.Process ORDER BY total_formulas DESC, m.Process
+"""
+
+PROCESS_FUNCTION_RATES_SQL = "WITH j AS (SELECT m.Process, c.ADDR, c.FormulaA1 FROM " + _PROCESS_JOIN_SQL + \
+    " WHERE m.Process IS NOT NULL) " + " UNION ALL ".join(
+        f"SELECT Process, '{f}' AS func, "
+        f"coalesce(sum(len(regexp_extract_all(FormulaA1, '(?i)\\b{f}{SQL_WHITE_SPACE}*\\('))), 0)::BIGINT AS occurrences, "
+        f"(coalesce(sum(len(regexp_extract_all(FormulaA1, '(?i)\\b{f}{SQL_WHITE_SPACE}*\\('))), 0)::DOUBLE "
+        f"/ nullif(count(ADDR), 0))::DOUBLE AS rate FROM j GROUP BY Process" for f in FUNC_TOKENS)
+
+PROCESS_ABS_REFS_SQL = f"""
+SELECT m.Process, count(c.ADDR)::BIGINT AS total_formulas,
+       (count(c.ErrorType)::DOUBLE / nullif(count(c.ADDR), 0))::DOUBLE AS error_rate,
+       (1 - count(DISTINCT c.FormulaR1C1)::DOUBLE / nullif(count(c.ADDR), 0))::DOUBLE AS duplication_ratio,
+       avg(CASE WHEN contains(c.FormulaA1, '$') THEN 1.0 ELSE 0.0 END) FILTER (WHERE c.FormulaA1 IS NOT NULL)::DOUBLE
+           AS pct_absolute_refs
+FROM {_PROCESS_JOIN_SQL} WHERE m.Process IS NOT NULL GROUP BY m.Process
+"""

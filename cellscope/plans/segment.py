@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions import features as fx
+from cellscope.functions.patterns import SQL_WHITE_SPACE
 from cellscope.operators import grid, stats
 from cellscope.operators import labels as lb
 from cellscope.plans.grain import formula_grain, one_minus_ratio, ratio, rollup, workbook_grain
-from cellscope.schema import HIGH_DUPLICATION, SEGMENT, VOLATILE
+from cellscope.schema import ERRS, HIGH_DUPLICATION, SEGMENT, VOLATILE
 
 SEG = list(SEGMENT)
 
@@ -56,18 +57,19 @@ def segment_error_mix(cells: DataFrame, meta: DataFrame) -> DataFrame:
             .withColumn("pct", (F.lit(100.0) * F.try_divide(F.col("n"), F.col("total"))).cast("double")))
 
 
-def purpose_error_mix(cells: DataFrame, meta: DataFrame, errors=None) -> DataFrame:
-    """``Purpose, ErrorType, share``: for the seven classic error values, each one's share
-    of a purpose's cells showing one of them; other values are left out first."""
-    from cellscope.schema import ERRS
-    errors = list(ERRS if errors is None else errors)
-    listed = cells.where(F.col("ErrorType").isin(errors))
-    grain = formula_grain(listed, ["rows"], keys=("WB", "ErrorType"))
+def purpose_error_mix(cells: DataFrame, meta: DataFrame, errors=ERRS) -> DataFrame:
+    """``Purpose, ErrorType, n, share``: for each listed error value (the seven classic
+    ones by default), its cells and its share of the purpose's cells showing a listed
+    value. Other values do not count towards the share; a purpose whose error cells all
+    show other values keeps its rows, with NULL shares."""
+    errors = list(errors)
+    shown = cells.where(F.col("ErrorType").isNotNull())
+    grain = formula_grain(shown, ["rows"], keys=("WB", "ErrorType"))
     joined = lb.attach(grain, lb.labels(meta, ("Purpose",)))
     per = joined.groupBy("Purpose", "ErrorType").agg(F.sum("rows").cast("bigint").alias("n"))
     full = grid.fill_grid(per, ["Purpose"], "ErrorType", "n", fill=0, columns=errors)
-    total = F.sum("n").over(Window.partitionBy("Purpose"))
-    return full.select("Purpose", "ErrorType", ratio(F.col("n"), total).alias("share"))
+    listed = F.sum("n").over(Window.partitionBy("Purpose"))
+    return full.select("Purpose", "ErrorType", "n", ratio(F.col("n"), listed).alias("share"))
 
 
 def segment_complexity(cells: DataFrame, meta: DataFrame, k: int = 20, decimals: int = 1) -> DataFrame:
@@ -189,3 +191,146 @@ def op_bins_by_process(cells: DataFrame, meta: DataFrame) -> DataFrame:
     """``op_bin, Process, n``: cells per operator band (``0-2``, ``3-5``, ``>5`` up to
     100) per process."""
     return _banded(cells, fx.operator_band(fx.operator_count()), meta, "Process", "op_bin")
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+
+_INNER_SQL = ("(SELECT c.*, m.Process, m.Purpose FROM formula_cells c JOIN workbook_meta m ON c.WB = m.WB "
+              "WHERE m.Process IS NOT NULL AND m.Purpose IS NOT NULL)")
+_LEFT_SQL = ("(SELECT c.*, m.Process, m.Purpose FROM formula_cells c LEFT JOIN workbook_meta m ON c.WB = m.WB "
+             "WHERE m.Process IS NOT NULL AND m.Purpose IS NOT NULL)")
+_SQL_LEN = "length(FormulaA1)"
+_SQL_OPS = "(length(FormulaA1) - length(regexp_replace(FormulaA1, '[-+*/^]', '', 'g')))"
+_SQL_VOLATILE_WORD = "coalesce(regexp_matches(FormulaA1, '(?i)\\b(NOW|TODAY|RAND|RANDBETWEEN)\\b'), false)"
+
+
+def _r4x100(e):
+    return f"(round_even(({e})::DOUBLE * 10000, 0) / 10000 * 100)::DOUBLE"
+
+
+SEGMENT_VOLUME_MATRIX_SQL = f"""
+WITH j AS {_LEFT_SQL},
+p AS (SELECT DISTINCT Process FROM j), u AS (SELECT DISTINCT Purpose FROM j),
+n AS (SELECT Process, Purpose, count(*) AS n FROM j GROUP BY Process, Purpose)
+SELECT p.Process, u.Purpose, coalesce(n.n, 0)::BIGINT AS n
+FROM p CROSS JOIN u LEFT JOIN n ON n.Process = p.Process AND n.Purpose = u.Purpose
+"""
+
+SEGMENT_VOLUME_STATS_SQL = f"""
+WITH s AS (SELECT Process, Purpose, count(FormulaA1) AS total_formulas,
+                  count(DISTINCT FormulaA1) AS unique_formulas FROM {_INNER_SQL} GROUP BY Process, Purpose)
+SELECT Process, Purpose, total_formulas::BIGINT AS total_formulas, unique_formulas::BIGINT AS unique_formulas,
+       (100.0 * total_formulas / nullif(sum(total_formulas) OVER (), 0))::DOUBLE AS pct_total
+FROM s
+"""
+
+SEGMENT_VOLUME_STATS_MATRIX_SQL = f"""
+WITH s AS ({SEGMENT_VOLUME_STATS_SQL}),
+p AS (SELECT DISTINCT Process FROM s), u AS (SELECT DISTINCT Purpose FROM s)
+SELECT p.Process, u.Purpose, s.total_formulas
+FROM p CROSS JOIN u LEFT JOIN s ON s.Process = p.Process AND s.Purpose = u.Purpose
+"""
+
+SEGMENT_ERROR_MIX_SQL = f"""
+WITH e AS (SELECT * FROM {_INNER_SQL} WHERE ErrorType IS NOT NULL),
+seg AS (SELECT Process, Purpose, count(*) AS total FROM e GROUP BY Process, Purpose),
+typ AS (SELECT DISTINCT ErrorType FROM e),
+n AS (SELECT Process, Purpose, ErrorType, count(*) AS n FROM e GROUP BY Process, Purpose, ErrorType)
+SELECT seg.Process, seg.Purpose, typ.ErrorType, coalesce(n.n, 0)::BIGINT AS n, seg.total::BIGINT AS total,
+       (100.0 * coalesce(n.n, 0) / seg.total)::DOUBLE AS pct
+FROM seg CROSS JOIN typ
+LEFT JOIN n ON n.Process = seg.Process AND n.Purpose = seg.Purpose AND n.ErrorType = typ.ErrorType
+"""
+
+PURPOSE_ERROR_MIX_SQL = """
+WITH j AS (SELECT m.Purpose, c.ErrorType FROM formula_cells c LEFT JOIN workbook_meta m ON c.WB = m.WB
+           WHERE m.Purpose IS NOT NULL AND c.ErrorType IS NOT NULL),
+pur AS (SELECT Purpose, count(*) FILTER (WHERE ErrorType IN ('#DIV/0!', '#N/A', '#NAME?', '#NULL!', '#NUM!',
+                                                            '#REF!', '#VALUE!')) AS listed
+        FROM j GROUP BY Purpose),
+typ AS (SELECT * FROM (VALUES ('#DIV/0!'), ('#N/A'), ('#NAME?'), ('#NULL!'), ('#NUM!'), ('#REF!'), ('#VALUE!')) t(ErrorType)),
+n AS (SELECT Purpose, ErrorType, count(*) AS n FROM j GROUP BY Purpose, ErrorType)
+SELECT pur.Purpose, typ.ErrorType, coalesce(n.n, 0)::BIGINT AS n,
+       (coalesce(n.n, 0)::DOUBLE / nullif(pur.listed, 0))::DOUBLE AS share
+FROM pur CROSS JOIN typ LEFT JOIN n ON n.Purpose = pur.Purpose AND n.ErrorType = typ.ErrorType
+"""
+
+SEGMENT_COMPLEXITY_SQL = f"""
+WITH s AS (SELECT Process, Purpose,
+                  round_even(avg({_SQL_LEN})::DOUBLE * 10, 0) / 10 AS avg_len,
+                  round_even(quantile_cont({_SQL_LEN}, 0.9)::DOUBLE * 10, 0) / 10 AS p90_len,
+                  round_even(avg({_SQL_OPS})::DOUBLE * 10, 0) / 10 AS avg_ops,
+                  round_even(quantile_cont({_SQL_OPS}, 0.9)::DOUBLE * 10, 0) / 10 AS p90_ops
+           FROM {_LEFT_SQL} WHERE FormulaA1 IS NOT NULL GROUP BY Process, Purpose)
+SELECT Process, Purpose, avg_len::DOUBLE AS avg_len, p90_len::DOUBLE AS p90_len, avg_ops::DOUBLE AS avg_ops,
+       p90_ops::DOUBLE AS p90_ops
+FROM s ORDER BY p90_len DESC NULLS LAST, Process, Purpose LIMIT 20
+"""
+
+SEGMENT_VOLATILE_RATES_SQL = " UNION ALL ".join(
+    f"SELECT Process, Purpose, '{f}' AS func, "
+    f"count(*) FILTER (WHERE regexp_matches(FormulaA1, '(?i)\\b{f}{SQL_WHITE_SPACE}*\\('))::BIGINT AS n_cells, "
+    f"(count(*) FILTER (WHERE regexp_matches(FormulaA1, '(?i)\\b{f}{SQL_WHITE_SPACE}*\\('))::DOUBLE / count(*))::DOUBLE"
+    f" AS rate FROM {_LEFT_SQL} GROUP BY Process, Purpose" for f in VOLATILE)
+
+SEGMENT_SMELL_SUMMARY_SQL = f"""
+SELECT Process, Purpose, count(ADDR)::BIGINT AS total, count(ErrorType)::BIGINT AS errors,
+       count(DISTINCT FormulaR1C1)::BIGINT AS unique,
+       count(*) FILTER (WHERE contains(FormulaA1, '$'))::BIGINT AS vol_count,
+       (count(ErrorType)::DOUBLE / nullif(count(ADDR), 0))::DOUBLE AS error_rate,
+       (1 - count(DISTINCT FormulaR1C1)::DOUBLE / nullif(count(ADDR), 0))::DOUBLE AS dup_ratio,
+       ((count(*) FILTER (WHERE contains(FormulaA1, '$')))::DOUBLE / nullif(count(ADDR), 0))::DOUBLE AS pct_abs_refs
+FROM {_LEFT_SQL} GROUP BY Process, Purpose
+"""
+
+SEGMENT_SMELL_TOP_SQL = (f"SELECT * FROM ({SEGMENT_SMELL_SUMMARY_SQL}) "
+                         "ORDER BY error_rate DESC NULLS LAST, Process, Purpose LIMIT 15")
+
+SEGMENT_DUPLICATION_SQL = f"""
+SELECT Process, Purpose, count(FormulaR1C1)::BIGINT AS total, count(DISTINCT FormulaR1C1)::BIGINT AS unique,
+       (1 - count(DISTINCT FormulaR1C1)::DOUBLE / nullif(count(FormulaR1C1), 0))::DOUBLE AS duplication_ratio
+FROM {_INNER_SQL} GROUP BY Process, Purpose
+"""
+
+SEGMENT_DUPLICATION_STATS_SQL = stats.describe_sql(
+    f"SELECT duplication_ratio::DOUBLE AS v FROM ({SEGMENT_DUPLICATION_SQL}) WHERE duplication_ratio IS NOT NULL",
+    (0.25, 0.5, 0.75))
+
+HIGH_DUPLICATION_SEGMENTS_SQL = f"SELECT * FROM ({SEGMENT_DUPLICATION_SQL}) WHERE duplication_ratio > 0.9"
+
+SEGMENT_VOLATILE_ABS_SQL = f"""
+SELECT Process, Purpose, count(WB)::BIGINT AS total,
+       {_r4x100(f"avg(CASE WHEN {_SQL_VOLATILE_WORD} THEN 1.0 ELSE 0.0 END)")} AS volatile_pct,
+       {_r4x100("avg(CASE WHEN coalesce(contains(ADDR, '$'), false) THEN 1.0 ELSE 0.0 END)")} AS abs_ref_pct
+FROM {_INNER_SQL} GROUP BY Process, Purpose
+"""
+
+SEGMENT_VOLATILE_ABS_FORMULA_SQL = f"""
+SELECT Process, Purpose, count(WB)::BIGINT AS total,
+       {_r4x100(f"avg(CASE WHEN {_SQL_VOLATILE_WORD} THEN 1.0 ELSE 0.0 END)")} AS volatile_pct,
+       {_r4x100("avg(CASE WHEN coalesce(contains(FormulaA1, '$'), false) THEN 1.0 ELSE 0.0 END)")} AS abs_ref_pct
+FROM {_INNER_SQL} GROUP BY Process, Purpose
+"""
+
+_INNER_ANY_SQL = ("(SELECT c.*, m.Process, m.Purpose FROM formula_cells c JOIN workbook_meta m ON c.WB = m.WB)")
+
+LENGTH_BINS_BY_PURPOSE_SQL = f"""
+WITH b AS (SELECT Purpose, {_SQL_LEN} AS len FROM {_INNER_ANY_SQL} WHERE Purpose IS NOT NULL)
+SELECT ((ceil(len / 20) * 20 - 20)::BIGINT::VARCHAR || '-' || (ceil(len / 20) * 20 - 1)::BIGINT::VARCHAR) AS len_bin,
+       Purpose, count(*)::BIGINT AS n
+FROM b WHERE len > 0 AND len <= 200 GROUP BY 1, Purpose
+"""
+
+LENGTH_BINS_LEFT_CLOSED_SQL = f"""
+WITH b AS (SELECT Purpose, {_SQL_LEN} AS len FROM {_INNER_ANY_SQL} WHERE Purpose IS NOT NULL AND FormulaA1 IS NOT NULL)
+SELECT CASE WHEN len >= 200 THEN '200+'
+            ELSE (floor(len / 20) * 20)::BIGINT::VARCHAR || '-' || (floor(len / 20) * 20 + 19)::BIGINT::VARCHAR
+       END AS len_bin, Purpose, count(*)::BIGINT AS n
+FROM b GROUP BY 1, Purpose
+"""
+
+OP_BINS_BY_PROCESS_SQL = f"""
+WITH b AS (SELECT Process, {_SQL_OPS} AS ops FROM {_INNER_ANY_SQL} WHERE Process IS NOT NULL AND FormulaA1 IS NOT NULL)
+SELECT CASE WHEN ops <= 2 THEN '0-2' WHEN ops <= 5 THEN '3-5' ELSE '>5' END AS op_bin, Process, count(*)::BIGINT AS n
+FROM b WHERE ops <= 100 GROUP BY 1, Process
+"""
