@@ -48,3 +48,15 @@ def process_map_ingest(spark: SparkSession, files: DataFrame, out_dir: str) -> D
     files without it or unreadable are reported in ``<out_dir>/quarantine``."""
     paths = ingest(spark, files, out_dir, ["WB", "Process"], sheet="Sheet1")
     return spark.read.parquet(paths["mapping"])
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+
+MAPPING_UNIQUENESS_CHECK_SQL = """
+SELECT 'workbook_meta' AS mapping, WB, count(*)::BIGINT AS n_rows,
+       count(DISTINCT (Process, Purpose)) > 1 AS conflicting
+FROM workbook_meta GROUP BY WB HAVING count(*) > 1
+UNION ALL
+SELECT 'workbook_process_map', WB, count(*)::BIGINT, count(DISTINCT (Process,)) > 1
+FROM workbook_process_map GROUP BY WB HAVING count(*) > 1
+"""

@@ -122,3 +122,80 @@ def validation_checks(cells: DataFrame, meta: DataFrame) -> DataFrame:
     co-occurrence grid has fifteen names."""
     return validation_checks_from(segment.segment_duplication(cells, meta),
                                   usage.formula_function_cooccurrence(cells, meta))
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+
+_SEGMENT_ROWS_SQL = ("(SELECT c.*, m.Process, m.Purpose FROM formula_cells c JOIN workbook_meta m ON c.WB = m.WB "
+                     "WHERE m.Process IS NOT NULL AND m.Purpose IS NOT NULL)")
+
+SEGMENT_ERROR_RATE_SQL = f"""
+SELECT Process, Purpose, (count(ErrorType)::DOUBLE / count(*))::DOUBLE AS error_rate
+FROM {_SEGMENT_ROWS_SQL} GROUP BY Process, Purpose
+"""
+
+
+def _segment_risk_sql(volatile_scale: int) -> str:
+    return f"""
+WITH s AS (
+  SELECT Process, Purpose, (count(ErrorType)::DOUBLE / count(*))::DOUBLE AS error_rate,
+         (1 - count(DISTINCT FormulaR1C1)::DOUBLE / nullif(count(FormulaR1C1), 0))::DOUBLE AS duplication_ratio,
+         (round_even((count(*) FILTER (WHERE coalesce(regexp_matches(FormulaA1,
+              '(?i)\\b(NOW|TODAY|RAND|RANDBETWEEN)\\b'), false)))::DOUBLE / count(*) * 10000, 0) / 10000
+          * {volatile_scale})::DOUBLE AS volatile_pct
+  FROM {_SEGMENT_ROWS_SQL} GROUP BY Process, Purpose)
+SELECT *, (0.4 * error_rate + 0.3 * duplication_ratio + 0.3 * volatile_pct)::DOUBLE AS risk_score
+FROM s ORDER BY risk_score DESC NULLS LAST, Process, Purpose
+"""
+
+
+SEGMENT_RISK_SQL = _segment_risk_sql(1)
+
+SEGMENT_RISK_LITERAL_SQL = _segment_risk_sql(100)
+
+RISK_HOTSPOTS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY risk_score DESC NULLS LAST, Process, Purpose))::INTEGER AS rank,
+       Process, Purpose, error_rate, duplication_ratio, volatile_pct, risk_score
+FROM ({SEGMENT_RISK_SQL}) ORDER BY rank LIMIT 5
+"""
+
+
+def _pct_sql(e: str) -> str:
+    return f"printf('%.1f%%', round_even(({e}) * 1000, 0) / 10)"
+
+
+HOTSPOT_COMMENTARY_SQL = f"""
+SELECT rank, Process, Purpose,
+       '**' || rank || '. ' || Process || ' - ' || Purpose || '**' || chr(10)
+       || '- Error rate: ' || {_pct_sql('error_rate')} || ' (Industry avg: 8.2%)' || chr(10)
+       || '- Formula duplication: ' || {_pct_sql('duplication_ratio')} || chr(10)
+       || '- Volatile functions: ' || {_pct_sql('volatile_pct')} AS text
+FROM ({RISK_HOTSPOTS_SQL})
+"""
+
+RECOMMENDATIONS_SQL = f"""
+WITH r AS ({SEGMENT_RISK_SQL}),
+v AS (SELECT count(*) FILTER (WHERE func = 'VLOOKUP') > 0 AS has_vlookup FROM ({usage.TOP_FUNCTIONS_SQL}))
+SELECT Process, Purpose,
+       concat_ws('; ',
+           CASE WHEN error_rate > 0.15 THEN 'Error-prone (' || {_pct_sql('error_rate')} || ' errors)' END,
+           CASE WHEN duplication_ratio > 0.7 THEN 'High duplication (' || {_pct_sql('duplication_ratio')} || ')' END,
+           CASE WHEN volatile_pct > 0.25 THEN 'Volatile functions (' || {_pct_sql('volatile_pct')} || ')' END
+       ) AS "Pain Points",
+       concat_ws(chr(10) || '- ',
+           CASE WHEN error_rate > 0.15 THEN 'Compile-time dependency checking' END,
+           CASE WHEN duplication_ratio > 0.7 THEN 'DRY components with parametrized templates' END,
+           CASE WHEN volatile_pct > 0.25 THEN 'Deterministic execution engine' END,
+           CASE WHEN has_vlookup AND risk_score > 0.6 THEN 'Type-safe joins with schema validation' END
+       ) AS "Proposed DSL Features"
+FROM r CROSS JOIN v
+"""
+
+VALIDATION_CHECKS_SQL = f"""
+SELECT 'duplication_ratio_not_null' AS check_name, count(*) FILTER (WHERE duplication_ratio IS NULL)::BIGINT AS observed,
+       count(*) FILTER (WHERE duplication_ratio IS NULL) = 0 AS passed
+FROM ({segment.SEGMENT_DUPLICATION_SQL})
+UNION ALL
+SELECT 'cooccurrence_functions_15', count(DISTINCT func_a)::BIGINT, count(DISTINCT func_a) = 15
+FROM ({usage.FORMULA_FUNCTION_COOCCURRENCE_SQL})
+"""

@@ -53,3 +53,26 @@ def formula_function_cooccurrence(cells: DataFrame, meta: DataFrame, k: int = 15
     frame = spark.createDataFrame([(a, b) for a in top for b in top], "func_a string, func_b string")
     return (frame.join(F.broadcast(both), (frame.func_a == both.a) & (frame.func_b == both.b), "left")
             .select("func_a", "func_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+
+_NAMES_SQL = """
+SELECT list_distinct(regexp_extract_all(c.FormulaA1, '([A-Z_]+)\\(', 1)) AS names
+FROM formula_cells c JOIN workbook_meta m ON c.WB = m.WB
+"""
+
+TOP_FUNCTIONS_SQL = f"""
+SELECT func, count(*)::BIGINT AS n_formulas FROM (SELECT unnest(names) AS func FROM ({_NAMES_SQL}))
+GROUP BY func ORDER BY n_formulas DESC, func LIMIT 15
+"""
+
+FORMULA_FUNCTION_COOCCURRENCE_SQL = f"""
+WITH top AS (SELECT func FROM ({TOP_FUNCTIONS_SQL})),
+rows AS (SELECT row_number() OVER () AS id, names FROM ({_NAMES_SQL})),
+hits AS (SELECT DISTINCT id, func FROM (SELECT id, unnest(names) AS func FROM rows) WHERE func IN (SELECT func FROM top)),
+pairs AS (SELECT a.func AS func_a, b.func AS func_b, count(*) AS n FROM hits a JOIN hits b
+          ON a.id = b.id AND a.func <> b.func GROUP BY 1, 2)
+SELECT ta.func AS func_a, tb.func AS func_b, coalesce(pairs.n, 0)::BIGINT AS n
+FROM top ta CROSS JOIN top tb LEFT JOIN pairs ON pairs.func_a = ta.func AND pairs.func_b = tb.func
+"""
