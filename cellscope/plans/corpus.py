@@ -161,7 +161,7 @@ def stored_feature_check(cells: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB, over views named after the tables) stating what each analysis
 # returns. Patterns are written in RE2.
 
-WS_SQL = SQL_WHITE_SPACE
+_WS = SQL_WHITE_SPACE
 
 _CELL_COLUMNS_SQL = ("WB", "WS", "ADDR", "FormulaA1", "FormulaR1C1", "ErrorType", "lenA1", "op_count")
 _LEN_SQL = "length(FormulaA1)"
@@ -169,7 +169,7 @@ _OPS_SQL = "(length(FormulaA1) - length(regexp_replace(FormulaA1, '[-+*/^]', '',
 
 
 def _calls_sql(name: str) -> str:
-    return f"regexp_extract_all(FormulaA1, '(?i)\\b{name}{WS_SQL}*\\(')"
+    return f"regexp_extract_all(FormulaA1, '(?i)\\b{name}{_WS}*\\(')"
 
 
 CORPUS_SHAPE_SQL = """
@@ -212,8 +212,8 @@ FUNCTION_USAGE_SQL = "SELECT func, occurrences FROM (" + " UNION ALL ".join(
     for f in FUNC_TOKENS) + ") ORDER BY occurrences DESC, func"
 
 VOLATILE_PREVALENCE_SQL = " UNION ALL ".join(
-    f"SELECT '{f}' AS func, count(*) FILTER (WHERE regexp_matches(FormulaA1, '(?i)\\b{f}{WS_SQL}*\\('))::BIGINT AS n_cells, "
-    f"(count(*) FILTER (WHERE regexp_matches(FormulaA1, '(?i)\\b{f}{WS_SQL}*\\(')))::DOUBLE / count(*) AS fraction "
+    f"SELECT '{f}' AS func, count(*) FILTER (WHERE regexp_matches(FormulaA1, '(?i)\\b{f}{_WS}*\\('))::BIGINT AS n_cells, "
+    f"(count(*) FILTER (WHERE regexp_matches(FormulaA1, '(?i)\\b{f}{_WS}*\\(')))::DOUBLE / count(*) AS fraction "
     f"FROM formula_cells" for f in VOLATILE)
 
 OP_COUNT_STATS_SQL = stats.describe_sql(_OPS_VALUES_SQL, (0.5, 0.9, 0.99))

@@ -11,10 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.functions import features as fx
 from cellscope.operators import stats
 from cellscope.plans import grain as gr
-from cellscope.plans import process, risk, segment, usage, workbook
+from cellscope.plans import process, risk, segment, usage, workbook, worksheet
+from cellscope.schema import HIGH_DUPLICATION
 from cellscope.session import checkpoint_dir
 from cellscope.sources import sinks
 
@@ -76,7 +76,7 @@ def risk_report(spark: SparkSession, cells: DataFrame, meta: DataFrame, out_dir:
         "volume_stats": ("parquet", segment.segment_volume_stats(cells, meta)),
         "error_prone_workbooks": ("json", workbook.top_error_workbooks(cells, meta)),
         "duplication_stats": ("parquet", duplication),
-        "high_duplication_pairs": ("csv", duplication.where(F.col("duplication_ratio") > 0.9)),
+        "high_duplication_pairs": ("csv", duplication.where(F.col("duplication_ratio") > HIGH_DUPLICATION)),
         "volatile_abs_references": ("parquet", segment.segment_volatile_abs_from(
             base.groupBy("WB").agg(*[F.sum(c).alias(c) for c in ("rows", "volatile", "abs_addr")]), meta)),
         "hotspot_commentary": ("markdown", risk.commentary_from(risk.hotspots_from(scores))),
@@ -98,3 +98,23 @@ def risk_report(spark: SparkSession, cells: DataFrame, meta: DataFrame, out_dir:
                 sinks.write_markdown(df, path, "Top 5 Risk Hotspots")
             written[name] = (kind, path, count)
     return _summary(spark, written)
+
+
+# Reference SQL (DuckDB, over views named after the tables): the row count of each output.
+
+EXPLORATION_REPORT_SQL = f"""
+SELECT 'wb_summary' AS output, (SELECT count(*) FROM ({workbook.WORKBOOK_SUMMARY_SQL}))::BIGINT AS n_rows
+UNION ALL SELECT 'top_error_ws', (SELECT count(*) FROM ({worksheet.TOP_ERROR_WORKSHEETS_SQL}))::BIGINT
+UNION ALL SELECT 'process_summary', (SELECT count(*) FROM ({process.PROCESS_SUMMARY_SQL}))::BIGINT
+UNION ALL SELECT 'proc_purpose_smell_summary', (SELECT count(*) FROM ({segment.SEGMENT_SMELL_SUMMARY_SQL}))::BIGINT
+"""
+
+RISK_REPORT_SQL = f"""
+SELECT 'volume_stats' AS output, (SELECT count(*) FROM ({segment.SEGMENT_VOLUME_STATS_SQL}))::BIGINT AS n_rows
+UNION ALL SELECT 'error_prone_workbooks', (SELECT count(*) FROM ({workbook.TOP_ERROR_WORKBOOKS_SQL}))::BIGINT
+UNION ALL SELECT 'duplication_stats', (SELECT count(*) FROM ({segment.SEGMENT_DUPLICATION_SQL}))::BIGINT
+UNION ALL SELECT 'high_duplication_pairs', (SELECT count(*) FROM ({segment.HIGH_DUPLICATION_SEGMENTS_SQL}))::BIGINT
+UNION ALL SELECT 'volatile_abs_references', (SELECT count(*) FROM ({segment.SEGMENT_VOLATILE_ABS_SQL}))::BIGINT
+UNION ALL SELECT 'hotspot_commentary', (SELECT count(*) FROM ({risk.HOTSPOT_COMMENTARY_SQL}))::BIGINT
+UNION ALL SELECT 'dsl_recommendations', (SELECT count(*) FROM ({risk.RECOMMENDATIONS_SQL}))::BIGINT
+"""
