@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spreadsheet files travel to Python workers in Arrow batches; bound a batch by bytes
+    # as well as rows, so a batch of large files stays small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
 }
 
 

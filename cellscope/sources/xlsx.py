@@ -145,23 +145,27 @@ def current_files(files: DataFrame) -> DataFrame:
     return files.join(keep, "path", "left_semi")
 
 
-def decode(files: DataFrame, columns, sheet: str = None) -> DataFrame:
-    """``path, <columns>..., error``: one row per data row of each file, or one row with
-    the reason in ``error`` (and NULL columns) for a file that cannot be read."""
-    columns = list(columns)
+def decode(files: DataFrame, columns, sheet: str = None, keep=()) -> DataFrame:
+    """``path, <keep>..., <columns>..., error``: one row per data row of each file, or one
+    row with the reason in ``error`` (and NULL columns) for a file that cannot be read.
+    ``keep`` names file columns (such as ``modificationTime``) carried to every row."""
+    columns, keep = list(columns), list(keep)
     # Send this module's code with the task, so executors need no installed copy.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    schema = "path string, " + ", ".join(f"`{c}` string" for c in columns) + ", error string"
+    kept_types = {f.name: f.dataType.simpleString() for f in files.schema.fields if f.name in keep}
+    schema = ", ".join(["path string"] + [f"`{k}` {kept_types[k]}" for k in keep]
+                       + [f"`{c}` string" for c in columns] + ["error string"])
 
     def run(batches):
         for pdf in batches:
             out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
+            for i, (path, content) in enumerate(zip(pdf["path"], pdf["content"])):
+                extra = tuple(pdf[k].iloc[i] for k in keep)
                 try:
                     for row in table_rows(bytes(content), columns, sheet):
-                        out.append((path, *row, None))
+                        out.append((path, *extra, *row, None))
                 except SpreadsheetError as e:
-                    out.append((path, *([None] * len(columns)), str(e)))
-            yield pd.DataFrame(out, columns=["path", *columns, "error"])
+                    out.append((path, *extra, *([None] * len(columns)), str(e)))
+            yield pd.DataFrame(out, columns=["path", *keep, *columns, "error"])
 
-    return files.select("path", "content").mapInPandas(run, schema)
+    return files.select("path", *keep, "content").mapInPandas(run, schema)
