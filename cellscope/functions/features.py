@@ -73,16 +73,18 @@ def function_names(t="FormulaA1") -> Column:
 
 
 def called_names(names, t="FormulaA1") -> Column:
-    """Upper-cased names of every call to one of ``names``, one entry per call; empty for
-    NULL. One regular expression finds the calls of all names in a single pass; calls of
-    different names cannot overlap, so each count equals that of its own pattern."""
+    """Every call to one of ``names``, one entry per call, each name as written (any
+    case); empty for NULL. One regular expression finds the calls of all names in a
+    single pass; calls of different names cannot overlap, so each count equals that of
+    its own pattern. Callers explode the entries and compare ``upper(entry)``, which
+    stays in generated code, unlike a lambda over the array."""
     found = F.regexp_extract_all(_c(t), F.lit(call_pattern(names)), 1)
-    return F.coalesce(F.transform(found, lambda x: F.upper(x)), F.array().cast("array<string>"))
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
-def count_of(arr: Column, name: str) -> Column:
-    """How often ``name`` occurs in an array column."""
-    return F.size(F.filter(arr, lambda x: x == F.lit(name)))
+def is_called(name: str, t="FormulaA1") -> Column:
+    """Whether the formula calls ``name`` at least once; NULL formulas are false."""
+    return F.coalesce(_c(t).rlike(call_pattern([name])), F.lit(False))
 
 
 def calls(name: str, t="FormulaA1") -> Column:
@@ -116,8 +118,3 @@ def operator_band(ops: Column) -> Column:
     return (F.when((ops >= 0) & (ops <= 2), F.lit("0-2"))
             .when((ops >= 3) & (ops <= 5), F.lit("3-5"))
             .when((ops >= 6) & (ops <= 100), F.lit(">5")))
-
-
-def volatile_called(t="FormulaA1", names=VOLATILE) -> Column:
-    """Upper-cased distinct volatile names called (with a bracket) in the formula."""
-    return F.array_distinct(called_names(names, t))

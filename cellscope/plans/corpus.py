@@ -75,20 +75,22 @@ def length_density(cells: DataFrame, points: int = 200) -> DataFrame:
 
 def function_usage(cells: DataFrame, names=FUNC_TOKENS) -> DataFrame:
     """``func, occurrences``: calls of each function summed over all formulas, zeros
-    kept, most used first."""
-    called = cells.select(fx.called_names(names).alias("c"))
-    sums = called.agg(*[F.sum(fx.count_of(F.col("c"), n)).alias(n) for n in names])
+    kept, most used first. One regex pass lists each formula's calls; one global
+    aggregate, combined in each task first, counts them by upper-cased name."""
+    called = cells.select(F.explode(fx.called_names(names)).alias("call"))
+    sums = called.agg(*[F.count_if(F.upper("call") == n).alias(n) for n in names])
     return (sums.unpivot([], list(names), "func", "occurrences")
-            .select("func", F.coalesce(F.col("occurrences"), F.lit(0)).cast("bigint").alias("occurrences"))
+            .select("func", F.col("occurrences").cast("bigint"))
             .orderBy(F.desc("occurrences"), "func"))
 
 
 def volatile_prevalence(cells: DataFrame, names=VOLATILE) -> DataFrame:
     """``func, n_cells, fraction``: cells calling each volatile function, and their share
-    of all rows."""
-    called = cells.select(fx.volatile_called(names=names).alias("c"))
-    counts = called.agg(F.count("*").alias("_rows"),
-                        *[F.count_if(F.array_contains("c", n)).alias(n) for n in names])
+    of all rows. The whole-word test runs first; only the few cells passing it are
+    searched for each function's call."""
+    flagged = cells.select(fx.is_volatile().alias("w"), "FormulaA1")
+    counts = flagged.agg(F.count("*").alias("_rows"),
+                         *[F.count_if(F.col("w") & fx.is_called(n)).alias(n) for n in names])
     return (counts.unpivot(["_rows"], list(names), "func", "n_cells")
             .select("func", F.col("n_cells").cast("bigint"),
                     F.try_divide(F.col("n_cells"), F.col("_rows")).cast("double").alias("fraction")))

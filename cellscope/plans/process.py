@@ -35,9 +35,12 @@ def process_function_rates(cells: DataFrame, process_map: DataFrame, names=FUNC_
     """``Process, func, occurrences, rate``: calls of each function per process, and calls
     per cell with an address."""
     names = list(names)
-    called = cells.select("WB", "ADDR", fx.called_names(names).alias("c"))
-    grain = workbook_grain(called, addr=F.count("ADDR"),
-                           **{n: F.sum(fx.count_of(F.col("c"), n)) for n in names})
+    # One row per call, and one row for a cell without calls; the first row of each cell
+    # carries its address count.
+    called = cells.select("WB", "ADDR", F.posexplode_outer(fx.called_names(names)).alias("pos", "call"))
+    first = F.coalesce(F.col("pos") == 0, F.lit(True))
+    grain = workbook_grain(called, addr=F.count_if(first & F.col("ADDR").isNotNull()),
+                           **{n: F.count_if(F.upper(F.col("call")) == n) for n in names})
     per = rollup(grain, _process_labels(process_map), ["Process"], ["addr"] + names)
     return (per.unpivot(["Process", "addr"], names, "func", "occurrences")
             .select("Process", "func", F.coalesce(F.col("occurrences"), F.lit(0)).cast("bigint").alias("occurrences"),

@@ -64,9 +64,10 @@ def risk_report(spark: SparkSession, cells: DataFrame, meta: DataFrame, out_dir:
     anything when a check fails."""
     checkpoint_dir(spark)
     base = gr.formula_grain(cells, ["rows", "errors", "volatile", "r1c1", "abs_addr"]).checkpoint()
-    top = usage.top_function_names(cells, meta)
+    sets = usage.name_sets(cells, meta).checkpoint()
+    top = [r["func"] for r in usage.top_functions_from(sets).collect()]
     duplication = segment.segment_duplication_from(base, meta).checkpoint()
-    cooccurrence = usage.formula_function_cooccurrence(cells, meta, top=top)
+    cooccurrence = usage.cooccurrence_from(sets, top)
     checks = risk.validation_checks_from(duplication, cooccurrence).collect()
     failed = [r["check_name"] for r in checks if not r["passed"]]
     if failed:

@@ -97,8 +97,8 @@ def segment_volatile_rates(cells: DataFrame, meta: DataFrame, names=VOLATILE) ->
     """``Process, Purpose, func, n_cells, rate``: cells calling each volatile function, and
     their share of the segment's rows."""
     names = list(names)
-    called = cells.select("WB", fx.volatile_called(names=names).alias("c"))
-    grain = workbook_grain(called, rows=F.count("*"), **{n: F.count_if(F.array_contains("c", n)) for n in names})
+    flagged = cells.select("WB", "FormulaA1", fx.is_volatile().alias("w"))
+    grain = workbook_grain(flagged, rows=F.count("*"), **{n: F.count_if(F.col("w") & fx.is_called(n)) for n in names})
     per = rollup(grain, segment_labels(meta), SEG, ["rows"] + names)
     return (per.unpivot([*SEG, "rows"], names, "func", "n_cells")
             .select(*SEG, "func", F.col("n_cells").cast("bigint"), ratio(F.col("n_cells"), F.col("rows")).alias("rate")))

@@ -7,54 +7,71 @@ from pyspark.sql import functions as F
 from cellscope.functions import features as fx
 from cellscope.operators import labels as lb
 from cellscope.operators import stats
+from cellscope.session import checkpoint_dir
 
 
-def _name_sets(cells: DataFrame, meta: DataFrame, names_col) -> DataFrame:
-    """``names, w``: each distinct set of names per workbook with its weight: the number of
-    cells with that set, times the workbook's rows in the mapping. Grouping by workbook
-    and set first leaves few rows, even for the hot workbook."""
-    sets = (cells.where(F.col("WB").isNotNull()).select("WB", names_col.alias("names"))
+def name_sets(cells: DataFrame, meta: DataFrame) -> DataFrame:
+    """``names, w``: each distinct set of discovered names with its weight, the number of
+    mapped cells naming exactly that set (a workbook listed k times in the mapping counts
+    k times). Cells are grouped by workbook and set before the join, so even the hot
+    workbook reaches it as a few rows, and then by set alone."""
+    sets = (cells.where(F.col("WB").isNotNull()).select("WB", fx.function_names().alias("names"))
             .where(F.size("names") > 0).groupBy("WB", "names").agg(F.count("*").alias("c")))
     joined = lb.attach(sets, lb.multiplicity(meta))
-    return joined.select("names", (F.col("c") * F.col("k")).alias("w"))
+    return joined.groupBy("names").agg(F.sum(F.col("c") * F.col("k")).alias("w"))
 
 
-def top_functions(cells: DataFrame, meta: DataFrame, k: int = 15) -> DataFrame:
-    """``func, n_formulas``: the k names found in most formulas of mapped workbooks, each
-    counted once per formula."""
-    sets = _name_sets(cells, meta, fx.function_names())
+def top_functions_from(sets: DataFrame, k: int = 15) -> DataFrame:
+    """The k names in most formulas, from a name-set grain."""
     counts = (sets.select(F.explode("names").alias("func"), "w").groupBy("func")
               .agg(F.sum("w").cast("bigint").alias("n_formulas")))
     return stats.top_k(counts, k, F.desc("n_formulas"), "func")
 
 
+def top_functions(cells: DataFrame, meta: DataFrame, k: int = 15) -> DataFrame:
+    """``func, n_formulas``: the k names found in most formulas of mapped workbooks, each
+    counted once per formula."""
+    return top_functions_from(name_sets(cells, meta), k)
+
+
 def top_function_names(cells: DataFrame, meta: DataFrame, k: int = 15) -> list:
     """The names of ``top_functions``, most used first (at most k)."""
     return [r["func"] for r in top_functions(cells, meta, k).collect()]
 
 
-def formula_function_cooccurrence(cells: DataFrame, meta: DataFrame, k: int = 15, top=None) -> DataFrame:
-    """``func_a, func_b, n``: formulas naming both of two top names, for every ordered
-    pair of the k top names; the diagonal is 0 and n(a, b) = n(b, a).
+def cooccurrence_from(sets: DataFrame, top) -> DataFrame:
+    """The full grid of ordered pairs of ``top`` names with the weight of the formulas
+    naming both; the diagonal is 0.
 
-    Each formula keeps only its top names (at most k), so it yields at most
-    k * (k - 1) / 2 pairs however long it is."""
-    spark = cells.sparkSession
-    top = top_function_names(cells, meta, k) if top is None else list(top)
+    Each set keeps only its top names (at most len(top)), so a formula yields a bounded
+    number of pairs however long it is; the pairs of a set come from exploding it twice."""
+    spark = sets.sparkSession
+    top = list(top)
     if not top:
         return spark.createDataFrame([], "func_a string, func_b string, n bigint")
     vocab = F.array(*[F.lit(n) for n in top])
-    sets = _name_sets(cells, meta, F.array_intersect(fx.function_names(), vocab)).where(F.size("names") >= 2)
-    pairs = F.flatten(F.transform("names", lambda x, i: F.transform(
-        F.slice("names", i + 2, F.size("names") - i - 1), lambda y: F.struct(x.alias("a"), y.alias("b")))))
-    counts = (sets.select(F.explode(pairs).alias("p"), "w")
-              .groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.sum("w").alias("n")))
-    both = counts.unionByName(counts.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
+    kept = (sets.select(F.array_intersect("names", vocab).alias("names"), "w")
+            .where(F.size("names") >= 2).groupBy("names").agg(F.sum("w").alias("w")))
+    pairs = (kept.select("names", "w", F.explode("names").alias("a"))
+             .select("a", "w", F.explode("names").alias("b")).where(F.col("a") != F.col("b"))
+             .groupBy("a", "b").agg(F.sum("w").alias("n")))
     frame = spark.createDataFrame([(a, b) for a in top for b in top], "func_a string, func_b string")
-    return (frame.join(F.broadcast(both), (frame.func_a == both.a) & (frame.func_b == both.b), "left")
+    return (frame.join(F.broadcast(pairs), (frame.func_a == pairs.a) & (frame.func_b == pairs.b), "left")
             .select("func_a", "func_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 
+def formula_function_cooccurrence(cells: DataFrame, meta: DataFrame, k: int = 15, top=None) -> DataFrame:
+    """``func_a, func_b, n``: formulas naming both of two top names, for every ordered
+    pair of the k top names; the diagonal is 0 and n(a, b) = n(b, a).
+
+    The name-set grain is checkpointed, so the cells are searched for names once for both
+    the top list and the pairs."""
+    checkpoint_dir(cells.sparkSession)
+    sets = name_sets(cells, meta).checkpoint()
+    top = [r["func"] for r in top_functions_from(sets, k).collect()] if top is None else list(top)
+    return cooccurrence_from(sets, top)
+
+
 # Reference SQL (DuckDB, over views named after the tables).
 
 _NAMES_SQL = """

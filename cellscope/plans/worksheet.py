@@ -46,8 +46,9 @@ def worksheet_duplication_density(cells: DataFrame, points: int = 200) -> DataFr
 
 def worksheet_function_presence(cells: DataFrame, names=TOP_FUNCS) -> DataFrame:
     """``WB, WS`` and one flag per function: whether any formula of the sheet calls it."""
-    called = _sheets(cells).select("WB", "WS", fx.called_names(names).alias("c"))
-    return called.groupBy("WB", "WS").agg(*[F.bool_or(F.array_contains("c", n)).alias(n) for n in names])
+    called = _sheets(cells).select("WB", "WS", F.explode_outer(fx.called_names(names)).alias("call"))
+    return called.groupBy("WB", "WS").agg(
+        *[F.coalesce(F.bool_or(F.upper("call") == n), F.lit(False)).alias(n) for n in names])
 
 
 def worksheet_function_cooccurrence(cells: DataFrame, names=TOP_FUNCS) -> DataFrame:

@@ -31,7 +31,8 @@ def _one(spark, formula, expr):
 ])
 def test_call_counts(spark, formula, name, n):
     assert _one(spark, formula, fx.calls(name)) == n
-    assert _one(spark, formula, fx.count_of(fx.called_names([name, "COUNTIF", "COUNT", "IF", "SUM"]), name)) == n
+    calls = _cells(spark, [formula]).select(F.explode(fx.called_names([name, "COUNTIF", "COUNT", "IF", "SUM"])))
+    assert [r[0].upper() for r in calls.collect()].count(name) == n
 
 
 @pytest.mark.parametrize("formula,expected", [
@@ -43,8 +44,9 @@ def test_volatile_words(spark, formula, expected):
 
 
 def test_volatile_calls_need_a_bracket_and_the_whole_name(spark):
-    got = _cells(spark, ['="pay now"', "=RANDBETWEEN(1,9)+rand ()"]).select(fx.volatile_called().alias("c"))
-    assert [sorted(r["c"]) for r in got.collect()] == [[], ["RAND", "RANDBETWEEN"]]
+    got = _cells(spark, ['="pay now"', "=RANDBETWEEN(1,9)+rand ()"]).select(
+        *[fx.is_called(n).alias(n) for n in ("NOW", "RAND", "RANDBETWEEN")])
+    assert [tuple(r) for r in got.collect()] == [(False, False, False), (False, True, True)]
 
 
 @pytest.mark.parametrize("formula,expected", [
