@@ -8,7 +8,7 @@ drop out of means) and false, zero or an empty list for calls, volatility and na
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellscope.functions.patterns import FUNCTION_NAME, OPERATOR_CHARS, VOLATILE_WORD, call_pattern
+from cellscope.functions.patterns import FUNCTION_NAME, OPERATOR_CLASS, VOLATILE_WORD, call_pattern
 from cellscope.schema import VOLATILE
 
 
@@ -22,10 +22,9 @@ def formula_length(t="FormulaA1") -> Column:
 
 
 def operator_count(t="FormulaA1") -> Column:
-    """Number of + - * / ^ characters; NULL for NULL. Deleting the signs and comparing
-    lengths costs one pass over the text, unlike a regular expression."""
-    t = _c(t)
-    return F.length(t) - F.length(F.translate(t, OPERATOR_CHARS, ""))
+    """Number of + - * / ^ characters; NULL for NULL. A one-character class needs no
+    backtracking, so the count is one linear pass over the text."""
+    return F.regexp_count(_c(t), F.lit(OPERATOR_CLASS))
 
 
 def has_dollar(t="FormulaA1") -> Column:

@@ -15,7 +15,7 @@ def call_pattern(names) -> str:
 
 
 # Any arithmetic sign: + - * / ^ (unary and exponent signs included, & and comparisons not).
-OPERATOR_CHARS = "+-*/^"
+OPERATOR_CLASS = r"[-+*/^]"
 
 # Whole-word volatile function names, with or without a bracket ("pay now" matches).
 VOLATILE_WORD = r"(?iU)\b(NOW|TODAY|RAND|RANDBETWEEN)\b"

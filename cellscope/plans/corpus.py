@@ -46,8 +46,14 @@ def error_distribution(cells: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("count")).orderBy(F.desc("count"), "ErrorType"))
 
 
+def _formulas(cells: DataFrame) -> DataFrame:
+    """Cells with a formula; every formula feature is non-NULL exactly there. Filtering
+    on the stored column reaches the Parquet scan and computes no feature twice."""
+    return cells.where(F.col("FormulaA1").isNotNull())
+
+
 def _lengths(cells: DataFrame) -> DataFrame:
-    return cells.select(fx.formula_length().alias("len")).where(F.col("len").isNotNull())
+    return _formulas(cells).select(fx.formula_length().alias("len"))
 
 
 def length_quantiles(cells: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
@@ -97,7 +103,7 @@ def volatile_prevalence(cells: DataFrame, names=VOLATILE) -> DataFrame:
 
 
 def _ops(cells: DataFrame) -> DataFrame:
-    return cells.select(fx.operator_count().alias("ops")).where(F.col("ops").isNotNull())
+    return _formulas(cells).select(fx.operator_count().alias("ops"))
 
 
 def op_count_stats(cells: DataFrame, percentiles=(0.5, 0.9, 0.99)) -> DataFrame:
@@ -114,7 +120,7 @@ def op_count_histogram(cells: DataFrame, top: int = 19) -> DataFrame:
 def error_rate_by_length(cells: DataFrame, width: int = 20) -> DataFrame:
     """``len_bucket, total, errors, err_rate`` per length bucket of ``width`` characters."""
     length = fx.formula_length()
-    return (cells.where(length.isNotNull())
+    return (_formulas(cells)
             .groupBy(fx.length_bucket(length, width).alias("len_bucket"))
             .agg(F.count("ADDR").alias("total"), F.count("ErrorType").alias("errors"))
             .withColumn("err_rate", F.try_divide(F.col("errors"), F.col("total")).cast("double")))

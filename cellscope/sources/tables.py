@@ -22,9 +22,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every task slot when its scan yields fewer partitions than the
+    session runs at once (a few large files); unchanged otherwise.
+
+    The analyses run regular expressions over every formula, so idle cores cost more than
+    one exchange of the scanned columns. A cluster reading many files gets far more scan
+    partitions than slots, and nothing changes there."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
+def read_cells(spark: SparkSession, tables_dir: str, spread_small: bool = True) -> DataFrame:
     """Formula cells: WB, WS, ADDR, FormulaA1, FormulaR1C1, ErrorType, lenA1, op_count."""
-    return read_table(spark, tables_dir, CELLS)
+    cells = read_table(spark, tables_dir, CELLS)
+    return spread(cells) if spread_small else cells
 
 
 def read_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
