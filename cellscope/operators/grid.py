@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.session import checkpoint_dir
+
 MAX_GRID_COLUMNS = 10_000
 
 
@@ -24,6 +26,11 @@ def fill_grid(df: DataFrame, row_keys, column: str, value: str, fill=None,
     (column, value) pairs, at most one per vocabulary entry, and expands them against the
     vocabulary, so no join multiplies tables."""
     row_keys = list(row_keys)
+    if columns is None:
+        # The vocabulary needs one pass over df; checkpointing the (small, aggregated)
+        # long table first keeps that pass from computing df a second time.
+        checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
     cols = observed_values(df, column, max_values) if columns is None else list(columns)
     vtype = df.schema[value].dataType.simpleString()
     ctype = df.schema[column].dataType.simpleString()

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.session import checkpoint_dir
+
 SKETCH_ACCURACY = 100_000
 
 
@@ -138,26 +140,35 @@ def bin_index(v, lo: float, hi: float, bins: int):
     return (fixed + 1).cast("int")
 
 
+def weighted_values(df: DataFrame, column: str) -> DataFrame:
+    """``v, w``: each distinct non-NULL value of a column as a double, with its count."""
+    v = F.col(column).cast("double")
+    return df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count("*").alias("w"))
+
+
 def histogram(df: DataFrame, column: str, bins: int, lo: float = None, hi: float = None) -> DataFrame:
     """``bin, lo, hi, n`` for ``bins`` equal-width bins, empty bins included.
 
     Without ``lo`` and ``hi`` the bins span the smallest to the largest value, widened by
     0.5 each way when those are equal. With them, values outside ``[lo, hi]`` are left
-    out. No rows when there is no value."""
+    out. No rows when there is no value. Values are counted once per distinct value, and
+    that small table is checkpointed, so the range and the counts take one pass over the
+    input."""
     spark = df.sparkSession
-    v = F.col(column).cast("double")
-    values = df.where(v.isNotNull()).select(v.alias("v"))
     schema = "bin int, lo double, hi double, n bigint"
+    weighted = weighted_values(df, column)
     if lo is None or hi is None:
-        got = values.agg(F.min("v"), F.max("v")).first()
+        checkpoint_dir(spark)
+        weighted = weighted.checkpoint()
+        got = weighted.agg(F.min("v"), F.max("v")).first()
         if got[0] is None:
             return spark.createDataFrame([], schema)
         lo, hi = float(got[0]), float(got[1])
         if lo == hi:
             lo, hi = lo - 0.5, hi + 0.5
     else:
-        values = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-    counts = values.groupBy(bin_index(F.col("v"), lo, hi, bins).alias("bin")).agg(F.count("*").alias("n"))
+        weighted = weighted.where((F.col("v") >= lo) & (F.col("v") <= hi))
+    counts = weighted.groupBy(bin_index(F.col("v"), lo, hi, bins).alias("bin")).agg(F.sum("w").alias("n"))
     step, _ = _edges(lo, hi, bins)
     frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (frame.join(F.broadcast(counts), "bin", "left")
@@ -172,27 +183,31 @@ def density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     the smallest to the largest value, bandwidth ``std * n^(-1/5)``. No rows when there
     are fewer than two values or they do not vary.
 
-    Equal values are counted once with their weight, then every distinct value adds its
-    kernel to each grid point; partial aggregation keeps one row per grid point and
-    partition before the shuffle."""
+    Equal values are counted once with their weight (a checkpointed table, so the input is
+    read once), then every distinct value adds its kernel to each grid point; partial
+    aggregation keeps one row per grid point and task before the shuffle."""
     spark = df.sparkSession
     schema = "x double, density double"
-    v = F.col(column).cast("double")
-    values = df.where(v.isNotNull()).select(v.alias("v"))
-    got = values.agg(F.count("v"), F.stddev_samp("v"), F.min("v"), F.max("v")).first()
-    n, std, mn, mx = got
-    if n is None or n < 2 or std is None or std == 0:
+    checkpoint_dir(spark)
+    weighted = weighted_values(df, column).checkpoint()
+    got = weighted.agg(F.sum("w"), F.sum(F.col("v") * F.col("w")), F.min("v"), F.max("v")).first()
+    n, total, mn, mx = got
+    if n is None or n < 2:
+        return spark.createDataFrame([], schema)
+    mean = total / n
+    square = weighted.agg(F.sum(F.col("w") * F.pow(F.col("v") - F.lit(mean), 2))).first()[0]
+    std = math.sqrt(square / (n - 1))
+    if std == 0:
         return spark.createDataFrame([], schema)
     h = std * n ** (-0.2)
     step = (mx - mn) / (points - 1)
-    grid = [mn + j * step for j in range(points - 1)] + [mx]
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    weighted = values.groupBy("v").agg(F.count("*").alias("w"))
-    xs = F.array(*[F.lit(float(x)) for x in grid])
-    kernels = F.transform(xs, lambda x: F.col("w") * F.exp(-0.5 * F.pow((x - F.col("v")) / F.lit(h), 2)))
-    sums = (weighted.select(F.posexplode(kernels).alias("j", "k"))
-            .groupBy("j").agg(F.sum("k").alias("s")))
-    return sums.select(xs[F.col("j")].alias("x"), (F.col("s") * F.lit(norm)).alias("density"))
+    j = F.col("j")
+    x = F.when(j == points - 1, F.lit(float(mx))).otherwise(F.lit(float(mn)) + j.cast("double") * F.lit(step))
+    kernel = F.col("w") * F.exp(F.lit(-0.5) * F.pow((F.col("x") - F.col("v")) / F.lit(h), 2))
+    sums = (weighted.select("v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
+            .select(x.alias("x"), kernel.alias("k")).groupBy("x").agg(F.sum("k").alias("s")))
+    return sums.select("x", (F.col("s") * F.lit(norm)).alias("density"))
 
 
 def null_profile(df: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     # Spreadsheet files travel to Python workers in Arrow batches; bound a batch by bytes
     # as well as rows, so a batch of large files stays small.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # Intermediate grains are checkpointed; remove their files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

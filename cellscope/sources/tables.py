@@ -35,8 +35,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots)
 
 
-def read_cells(spark: SparkSession, tables_dir: str, spread_small: bool = True) -> DataFrame:
-    """Formula cells: WB, WS, ADDR, FormulaA1, FormulaR1C1, ErrorType, lenA1, op_count."""
+def read_cells(spark: SparkSession, tables_dir: str, spread_small: bool = False) -> DataFrame:
+    """Formula cells: WB, WS, ADDR, FormulaA1, FormulaR1C1, ErrorType, lenA1, op_count.
+    With ``spread_small``, a scan of few partitions is spread over all task slots, which
+    pays off for analyses that run regular expressions over every formula."""
     cells = read_table(spark, tables_dir, CELLS)
     return spread(cells) if spread_small else cells
 
