@@ -359,6 +359,14 @@ def mapping_uniqueness_check(spark, d):
     return mapping.mapping_uniqueness_check(_meta(spark, d), _process_map(spark, d))
 
 
+def mapping_coverage(spark, d):
+    return mapping.mapping_coverage(_cells(spark, d), _meta(spark, d), _process_map(spark, d))
+
+
+def mapping_disagreement(spark, d):
+    return mapping.mapping_disagreement(_cells(spark, d), _meta(spark, d), _process_map(spark, d))
+
+
 def mapping_ingest(spark, d):
     return mapping.mapping_ingest(spark, tb.read_meta_files(spark, d), output_dir(spark, "mapping_ingest"))
 

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.operators import labels as lb
 from cellscope.sources import sinks, xlsx
 
 
@@ -21,6 +22,44 @@ def mapping_uniqueness_check(meta: DataFrame, process_map: DataFrame) -> DataFra
         repeats(process_map, "workbook_process_map", ["Process"]))
 
 
+def mapping_coverage(cells: DataFrame, meta: DataFrame, process_map: DataFrame) -> DataFrame:
+    """``mapping, workbooks, unmapped_workbooks, cells, unmapped_cells, unmapped_cell_share``:
+    for each mapping, the workbooks of the cells (and their cells) that it does not list.
+    Inner-joined analyses leave those cells out, so this says how much of the corpus they
+    cover. Cells are counted per workbook first; only that small table meets the
+    mappings."""
+    per_wb = cells.where(F.col("WB").isNotNull()).groupBy("WB").agg(F.count("*").alias("n"))
+
+    def coverage(dim: DataFrame, name: str) -> DataFrame:
+        listed = lb.mapped_workbooks(dim).withColumn("_listed", F.lit(True))
+        joined = per_wb.join(lb.maybe_broadcast(listed), "WB", "left")
+        unmapped = F.col("_listed").isNull()
+        return joined.agg(
+            F.count("*").alias("workbooks"), F.count_if(unmapped).alias("unmapped_workbooks"),
+            F.sum("n").cast("bigint").alias("cells"),
+            F.coalesce(F.sum(F.when(unmapped, F.col("n"))), F.lit(0)).cast("bigint").alias("unmapped_cells"),
+        ).select(F.lit(name).alias("mapping"), "workbooks", "unmapped_workbooks", "cells", "unmapped_cells",
+                 F.try_divide(F.col("unmapped_cells"), F.col("cells")).cast("double").alias("unmapped_cell_share"))
+
+    return coverage(meta, "workbook_meta").unionByName(coverage(process_map, "workbook_process_map"))
+
+
+def mapping_disagreement(cells: DataFrame, meta: DataFrame, process_map: DataFrame) -> DataFrame:
+    """``WB, meta_processes, map_processes, n_cells``: workbooks listed in both mappings
+    whose sets of non-NULL Process texts differ (exact text: case and blanks matter),
+    with the workbook's cell count (0 when it has no cells), most cells first."""
+    def processes(dim: DataFrame, name: str) -> DataFrame:
+        return dim.where(F.col("WB").isNotNull()).groupBy("WB").agg(
+            F.array_sort(F.collect_set("Process")).alias(name))
+
+    both = processes(meta, "meta_processes").join(processes(process_map, "map_processes"), "WB")
+    differ = both.where(F.col("meta_processes") != F.col("map_processes"))
+    per_wb = cells.where(F.col("WB").isNotNull()).groupBy("WB").agg(F.count("*").alias("n_cells"))
+    return (differ.join(per_wb, "WB", "left")
+            .select("WB", "meta_processes", "map_processes", F.coalesce(F.col("n_cells"), F.lit(0)).alias("n_cells"))
+            .orderBy(F.desc("n_cells"), "WB"))
+
+
 def ingest(spark: SparkSession, files: DataFrame, out_dir: str, columns, sheet: str = None) -> dict:
     """Decode the current mapping files once and write two tables under ``out_dir``:
     ``mapping`` (path and columns of every row with a WB) and ``quarantine`` (path and
@@ -60,3 +99,20 @@ UNION ALL
 SELECT 'workbook_process_map', WB, count(*)::BIGINT, count(DISTINCT (Process,)) > 1
 FROM workbook_process_map GROUP BY WB HAVING count(*) > 1
 """
+
+MAPPING_COVERAGE_SQL = " UNION ALL ".join(f"""
+SELECT '{m}' AS mapping, count(*)::BIGINT AS workbooks, count(*) FILTER (WHERE l.WB IS NULL)::BIGINT AS unmapped_workbooks,
+       sum(w.n)::BIGINT AS cells, coalesce(sum(w.n) FILTER (WHERE l.WB IS NULL), 0)::BIGINT AS unmapped_cells,
+       (coalesce(sum(w.n) FILTER (WHERE l.WB IS NULL), 0)::DOUBLE / nullif(sum(w.n), 0))::DOUBLE AS unmapped_cell_share
+FROM (SELECT WB, count(*) AS n FROM formula_cells WHERE WB IS NOT NULL GROUP BY WB) w
+LEFT JOIN (SELECT DISTINCT WB FROM {m}) l ON w.WB = l.WB""" for m in ("workbook_meta", "workbook_process_map"))
+
+MAPPING_DISAGREEMENT_SQL = """
+WITH a AS (SELECT WB, list_sort(list_distinct(list(Process))) AS meta_processes FROM workbook_meta GROUP BY WB),
+b AS (SELECT WB, list_sort(list_distinct(list(Process))) AS map_processes FROM workbook_process_map GROUP BY WB),
+c AS (SELECT WB, count(*) AS n FROM formula_cells WHERE WB IS NOT NULL GROUP BY WB)
+SELECT a.WB, a.meta_processes, b.map_processes, coalesce(c.n, 0)::BIGINT AS n_cells
+FROM a JOIN b ON a.WB = b.WB LEFT JOIN c ON c.WB = a.WB
+WHERE a.meta_processes <> b.map_processes
+ORDER BY n_cells DESC, a.WB
+"""

@@ -17,6 +17,8 @@ CASES = [
     (jobs.recommendations, risk.RECOMMENDATIONS_SQL, False),
     (jobs.validation_checks, risk.VALIDATION_CHECKS_SQL, False),
     (jobs.mapping_uniqueness_check, mapping.MAPPING_UNIQUENESS_CHECK_SQL, False),
+    (jobs.mapping_coverage, mapping.MAPPING_COVERAGE_SQL, False),
+    (jobs.mapping_disagreement, mapping.MAPPING_DISAGREEMENT_SQL, True),
 ]
 
 
