@@ -6,9 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cellscope.plans import reports
+from cellscope.plans import process, reports, risk, segment, workbook, worksheet
 from cellscope.sources import tables as tb
-from conftest import assert_matches_sql, data_dir
+from conftest import assert_matches_sql, assert_same_rows, data_dir, sql_rows
 
 
 def _inputs(spark, d):
@@ -22,8 +22,10 @@ def test_exploration_report(spark, folder, tmp_path):
     out = str(tmp_path / "exploration")
     result = reports.exploration_report(spark, cells, process_map, meta, out)
     assert_matches_sql(result, d, reports.EXPLORATION_REPORT_SQL)
-    for name in ("wb_summary", "top_error_ws", "process_summary", "proc_purpose_smell_summary"):
-        assert spark.read.parquet(os.path.join(out, name)).count() > 0
+    for name, sql in (("wb_summary", workbook.WORKBOOK_SUMMARY_SQL), ("top_error_ws", worksheet.TOP_ERROR_WORKSHEETS_SQL),
+                      ("process_summary", process.PROCESS_SUMMARY_SQL),
+                      ("proc_purpose_smell_summary", segment.SEGMENT_SMELL_SUMMARY_SQL)):
+        assert_matches_sql(spark.read.parquet(os.path.join(out, name)), d, sql)
     again = reports.exploration_report(spark, cells, process_map, meta, out)
     assert sorted(again.collect()) == sorted(result.collect())
 
@@ -36,6 +38,13 @@ def test_risk_report(spark, folder, tmp_path):
     result = reports.risk_report(spark, cells, meta, out)
     assert_matches_sql(result, d, reports.RISK_REPORT_SQL)
     counts = {r["output"]: r["n_rows"] for r in result.collect()}
+    for name, sql in (("volume_stats", segment.SEGMENT_VOLUME_STATS_SQL),
+                      ("duplication_stats", segment.SEGMENT_DUPLICATION_SQL),
+                      ("volatile_abs_references", segment.SEGMENT_VOLATILE_ABS_SQL),
+                      ("dsl_recommendations", risk.RECOMMENDATIONS_SQL)):
+        assert_matches_sql(spark.read.parquet(os.path.join(out, name)), d, sql)
+    jsonl = spark.read.json(os.path.join(out, "error_prone_workbooks")).select("WB", "count", "size")
+    assert_same_rows([tuple(r) for r in jsonl.collect()], sql_rows(d, workbook.TOP_ERROR_WORKBOOKS_SQL)[1])
     assert spark.read.json(os.path.join(out, "error_prone_workbooks")).count() == counts["error_prone_workbooks"]
     csv = spark.read.option("header", True).csv(os.path.join(out, "high_duplication_pairs"))
     assert csv.count() == counts["high_duplication_pairs"]
