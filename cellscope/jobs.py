@@ -2,10 +2,11 @@
 ``tables_dir`` (one Parquet table per name, as ``sources.tables`` describes) and returns
 the result as a DataFrame.
 
-Jobs whose result is a saved output also write it, replacing an earlier copy whole, under
-the run's output folder (``session.output_dir``); they return the saved result. The
-result is checkpointed once to the shared checkpoint folder, so writing and returning it
-do not compute it twice.
+Jobs whose result is a saved output also write it into a new run folder of the job
+(``session.new_run``) and mark the run complete, so the latest complete run replaces
+earlier ones for readers (``sinks.latest_run``); they return the saved result. The result
+is checkpointed once to the shared checkpoint folder, so writing and returning it do not
+compute it twice.
 """
 
 import os
@@ -13,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cellscope.plans import corpus, mapping, process, reports, risk, segment, usage, workbook, worksheet
-from cellscope.session import checkpoint_dir, output_dir
+from cellscope.session import checkpoint_dir, new_run
 from cellscope.sources import sinks
 from cellscope.sources import tables as tb
 
@@ -39,7 +40,8 @@ def _saved(spark: SparkSession, df: DataFrame, job: str, name: str, kind: str =
     """Write ``df`` as output ``name`` of ``job`` and return it from its checkpoint."""
     checkpoint_dir(spark)
     result = df.checkpoint()
-    path = os.path.join(output_dir(spark, job), name)
+    run = new_run(spark, job)
+    path = os.path.join(run, name)
     if kind == "parquet":
         sinks.write_table(result, path)
     elif kind == "csv":
@@ -50,6 +52,7 @@ def _saved(spark: SparkSession, df: DataFrame, job: str, name: str, kind: str =
         sinks.write_markdown(result, path, "Top 5 Risk Hotspots")
     else:
         raise ValueError(f"unknown output kind {kind}")
+    sinks.mark_complete(spark, run)
     return result
 
 
@@ -368,11 +371,11 @@ def mapping_disagreement(spark, d):
 
 
 def mapping_ingest(spark, d):
-    return mapping.mapping_ingest(spark, tb.read_meta_files(spark, d), output_dir(spark, "mapping_ingest"))
+    return mapping.mapping_ingest(spark, tb.read_meta_files(spark, d), new_run(spark, "mapping_ingest"))
 
 
 def process_map_ingest(spark, d):
-    return mapping.process_map_ingest(spark, tb.read_meta_files(spark, d), output_dir(spark, "process_map_ingest"))
+    return mapping.process_map_ingest(spark, tb.read_meta_files(spark, d), new_run(spark, "process_map_ingest"))
 
 
 # Report jobs
@@ -380,8 +383,8 @@ def process_map_ingest(spark, d):
 
 def exploration_report(spark, d):
     return reports.exploration_report(spark, _cells(spark, d), _process_map(spark, d), _meta(spark, d),
-                                      output_dir(spark, "exploration_report"))
+                                      new_run(spark, "exploration_report"))
 
 
 def risk_report(spark, d):
-    return reports.risk_report(spark, _text_cells(spark, d), _meta(spark, d), output_dir(spark, "risk_report"))
+    return reports.risk_report(spark, _text_cells(spark, d), _meta(spark, d), new_run(spark, "risk_report"))

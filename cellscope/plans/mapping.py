@@ -61,7 +61,8 @@ def mapping_disagreement(cells: DataFrame, meta: DataFrame, process_map: DataFra
 
 
 def ingest(spark: SparkSession, files: DataFrame, out_dir: str, columns, sheet: str = None) -> dict:
-    """Decode the current mapping files once and write two tables under ``out_dir``:
+    """Decode the current mapping files once and write two tables under ``out_dir`` (a new
+    folder, such as a run folder of ``session.new_run``), then mark it complete:
     ``mapping`` (path and columns of every row with a WB) and ``quarantine`` (path and
     reason of every file that gave no rows because it could not be read)."""
     decoded = xlsx.decode(xlsx.current_files(files), columns, sheet).persist()
@@ -70,6 +71,7 @@ def ingest(spark: SparkSession, files: DataFrame, out_dir: str, columns, sheet:
         bad = decoded.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
         mapping_path = sinks.write_table(rows, os.path.join(out_dir, "mapping"))
         quarantine_path = sinks.write_table(bad, os.path.join(out_dir, "quarantine"))
+        sinks.mark_complete(spark, out_dir)
     finally:
         decoded.unpersist()
     return {"mapping": mapping_path, "quarantine": quarantine_path}

@@ -1,7 +1,8 @@
 """Batch jobs that compute a set of analyses and save them.
 
-Each job writes its outputs under one folder, replacing earlier outputs whole, and
-returns ``output, n_rows`` for every table it wrote. Shared intermediate grains are
+Each job writes its outputs into one new folder (a run folder of ``session.new_run``),
+marks it complete when every output is written, and returns ``output, n_rows`` for every
+table it wrote; the latest complete run replaces earlier ones for readers. Shared intermediate grains are
 checkpointed to the cluster's shared checkpoint folder, so the cell table is scanned
 once per grain and a lost executor costs a recomputation of its own partitions only.
 """
@@ -45,6 +46,7 @@ def exploration_report(spark: SparkSession, cells: DataFrame, process_map: DataF
     for name, df in (("wb_summary", wb_summary), ("top_error_ws", top_ws), ("process_summary", proc),
                      ("proc_purpose_smell_summary", smell)):
         written[name] = ("parquet", sinks.write_table(df, os.path.join(out_dir, name)), None)
+    sinks.mark_complete(spark, out_dir)
     return _summary(spark, written)
 
 
@@ -98,6 +100,7 @@ def risk_report(spark: SparkSession, cells: DataFrame, meta: DataFrame, out_dir:
             else:
                 sinks.write_markdown(df, path, "Top 5 Risk Hotspots")
             written[name] = (kind, path, count)
+    sinks.mark_complete(spark, out_dir)
     return _summary(spark, written)
 
 

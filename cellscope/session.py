@@ -1,5 +1,6 @@
 """Spark session settings and the shared folder for intermediate and saved tables."""
 
+import datetime
 import os
 import tempfile
 import uuid
@@ -55,11 +56,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return made
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """Where a job writes its tables when no folder is given: the setting
-    ``spark.cellscope.output.dir`` if present, otherwise a new folder for this run
-    beside the checkpoints."""
-    base = spark.conf.get("spark.cellscope.output.dir", None)
-    if base:
-        return os.path.join(base.rstrip("/"), job)
-    return os.path.join(checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+def job_root(spark: SparkSession, job: str) -> str:
+    """The folder holding the runs of a job: under the setting ``spark.cellscope.output.dir``
+    when present, otherwise under the checkpoint folder."""
+    base = spark.conf.get("spark.cellscope.output.dir", None) or os.path.join(checkpoint_dir(spark), "outputs")
+    return os.path.join(base.rstrip("/"), job)
+
+
+def new_run(spark: SparkSession, job: str) -> str:
+    """A new run folder of a job, named by the UTC time it was made and a random suffix,
+    so that names sort by time and no run ever writes into another's folder."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return os.path.join(job_root(spark, job), f"run-{stamp}-{uuid.uuid4().hex[:8]}")

@@ -1,24 +1,36 @@
-"""Writers of the saved outputs. Every writer replaces an earlier output whole."""
+"""Writers of the saved outputs.
 
-from pyspark.sql import DataFrame
+Saved outputs are immutable: a writer never replaces or removes an existing path, and
+fails if its target exists. A job writes all outputs of one run into a new run folder
+(``session.new_run``) and marks the run complete last; readers take the latest complete
+run (``latest_run``). A rerun so replaces the earlier outputs whole for every reader,
+while nothing is deleted; old runs are left to the storage's retention.
+"""
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMPLETE = "_COMPLETE"
+
 
 def write_table(df: DataFrame, path: str) -> str:
     """Parquet table."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """CSV with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.option("header", True).csv(path)
     return path
 
 
 def write_json_lines(df: DataFrame, path: str) -> str:
     """JSON Lines, one object per row."""
-    df.write.mode("overwrite").json(path)
+    df.write.json(path)
     return path
 
 
@@ -32,5 +44,22 @@ def write_markdown(blocks: DataFrame, path: str, title: str, order: str = "rank"
     lines = (blocks.select(F.col(order).cast("double").alias("_o"), F.col(text).alias("_t"))
              .unionByName(blocks.sparkSession.createDataFrame([(float("-inf"), f"# {title}")], "_o double, _t string"))
              .coalesce(1).sortWithinPartitions("_o").select(F.col("_t").alias("value")))
-    lines.write.mode("overwrite").option("lineSep", "\n\n").text(path)
+    lines.write.option("lineSep", "\n\n").text(path)
     return path
+
+
+def mark_complete(spark: SparkSession, run_dir: str) -> str:
+    """Mark a run folder complete; written after all of the run's outputs."""
+    run = os.path.basename(os.path.normpath(run_dir))
+    spark.createDataFrame([(run,)], "value string").coalesce(1).write.text(os.path.join(run_dir, COMPLETE))
+    return run_dir
+
+
+def latest_run(spark: SparkSession, job_dir: str):
+    """The newest complete run folder under ``job_dir``, or None when there is none. Run
+    folder names sort by the time they were made."""
+    try:
+        newest = spark.read.text(os.path.join(job_dir, "*", COMPLETE)).agg(F.max("value")).first()[0]
+    except AnalysisException:
+        return None
+    return None if newest is None else os.path.join(job_dir, newest)
