@@ -69,14 +69,20 @@ def length_quantiles_approx(cells: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int
     return arr.select(*[F.col("p")[i].cast("double").alias(f"p{int(round(q * 100))}") for i, q in enumerate(qs)])
 
 
-def length_histogram(cells: DataFrame, bins: int = 80) -> DataFrame:
-    """``bin, lo, hi, n`` of formula lengths in equal-width bins over all cells."""
-    return stats.histogram(_lengths(cells), "len", bins)
+def _maybe_sampled(cells: DataFrame, sample_rows, seed: int) -> DataFrame:
+    return cells if sample_rows is None else formula_sample(cells, sample_rows, seed)
 
 
-def length_density(cells: DataFrame, points: int = 200) -> DataFrame:
-    """Gaussian kernel density of formula length, ``x, density``."""
-    return stats.density(_lengths(cells), "len", points)
+def length_histogram(cells: DataFrame, bins: int = 80, sample_rows: int = None, seed: int = 42) -> DataFrame:
+    """``bin, lo, hi, n`` of formula lengths in equal-width bins over all cells, or over a
+    random sample of about ``sample_rows`` cells when given (for a quick chart)."""
+    return stats.histogram(_lengths(_maybe_sampled(cells, sample_rows, seed)), "len", bins)
+
+
+def length_density(cells: DataFrame, points: int = 200, sample_rows: int = None, seed: int = 42) -> DataFrame:
+    """Gaussian kernel density of formula length, ``x, density``; over a random sample of
+    about ``sample_rows`` cells when given."""
+    return stats.density(_lengths(_maybe_sampled(cells, sample_rows, seed)), "len", points)
 
 
 def function_usage(cells: DataFrame, names=FUNC_TOKENS) -> DataFrame:
@@ -111,10 +117,11 @@ def op_count_stats(cells: DataFrame, percentiles=(0.5, 0.9, 0.99)) -> DataFrame:
     return stats.describe(_ops(cells), "ops", percentiles)
 
 
-def op_count_histogram(cells: DataFrame, top: int = 19) -> DataFrame:
+def op_count_histogram(cells: DataFrame, top: int = 19, sample_rows: int = None, seed: int = 42) -> DataFrame:
     """Operator counts on the edges 0, 1, ..., top: bin i covers [i-1, i), the last
-    [top-1, top] closed; larger counts are left out."""
-    return stats.histogram(_ops(cells), "ops", top, lo=0.0, hi=float(top))
+    [top-1, top] closed; larger counts are left out. Over a random sample of about
+    ``sample_rows`` cells when given."""
+    return stats.histogram(_ops(_maybe_sampled(cells, sample_rows, seed)), "ops", top, lo=0.0, hi=float(top))
 
 
 def error_rate_by_length(cells: DataFrame, width: int = 20) -> DataFrame:

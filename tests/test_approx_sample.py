@@ -71,3 +71,13 @@ def test_sample_size_rows_and_repeatability(spark, folder):
 def test_sample_keeps_everything_below_target(spark):
     cells = spark.read.parquet(f"{data_dir('sf0.001')}/formula_cells.parquet")
     assert corpus.formula_sample(cells, 10 ** 9).count() == cells.count()
+
+
+def test_sampled_histograms_count_the_sample(spark):
+    cells = spark.read.parquet(f"{data_dir('sf0.01')}/formula_cells.parquet")
+    sample = corpus.formula_sample(cells, 2000, seed=3)
+    formulas = sample.where(F.col("FormulaA1").isNotNull()).count()
+    hist = corpus.length_histogram(cells, sample_rows=2000, seed=3)
+    assert hist.count() == 80 and hist.agg(F.sum("n")).first()[0] == formulas
+    ops = corpus.op_count_histogram(cells, sample_rows=2000, seed=3).agg(F.sum("n")).first()[0]
+    assert 0 < ops <= formulas
