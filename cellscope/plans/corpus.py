@@ -160,16 +160,22 @@ def formula_features(cells: DataFrame, width: int = 20) -> DataFrame:
 
 def stored_feature_check(cells: DataFrame) -> DataFrame:
     """Stored ``lenA1`` and ``op_count`` against the values derived from the formula:
-    rows missing a value, rows disagreeing, and values set on a NULL formula."""
+    rows missing a value, rows disagreeing, and values set on a NULL formula. A table
+    without one of the stored columns has no row for it (the analyses derive both)."""
     t = F.col("FormulaA1")
     checks = []
     for stored, derived in (("lenA1", fx.formula_length()), ("op_count", fx.operator_count())):
+        if stored not in cells.columns:
+            continue
         s = F.col(stored)
         checks.append(F.struct(
             F.lit(stored).alias("column_name"), F.count("*").alias("n_rows"),
             F.count_if(s.isNull() & t.isNotNull()).alias("n_missing"),
             F.count_if(s.isNotNull() & t.isNotNull() & (s != derived)).alias("n_mismatch"),
             F.count_if(s.isNotNull() & t.isNull()).alias("n_orphan")))
+    if not checks:
+        return cells.sparkSession.createDataFrame(
+            [], "column_name string, n_rows bigint, n_missing bigint, n_mismatch bigint, n_orphan bigint")
     return cells.agg(F.array(*checks).alias("a")).select(F.inline("a"))
 
 

@@ -93,3 +93,11 @@ def test_rounding_is_half_to_even_after_scaling(spark):
     df = spark.createDataFrame([(0.00015, 0.0625, 0.125)], "a double, b double, c double")
     row = df.select(stats.rint_round(F.col("a"), 4), risk.percent_text(F.col("b")), stats.rint_round(F.col("c"), 2)).first()
     assert tuple(row) == (0.0001, "6.2%", 0.12)
+
+
+def test_stored_feature_check_without_stored_columns(spark):
+    cells = _cells(spark, ["=1+2", None])
+    assert corpus.stored_feature_check(cells).count() == 0
+    with_len = cells.withColumn("lenA1", F.lit(4))
+    row = corpus.stored_feature_check(with_len).first()
+    assert (row["column_name"], row["n_rows"], row["n_missing"], row["n_mismatch"], row["n_orphan"]) == ("lenA1", 2, 0, 0, 1)
