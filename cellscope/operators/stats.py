@@ -5,7 +5,9 @@ Quantiles are exact (linear interpolation at position ``q * (n - 1)``) without h
 all values in one task. A first pass computes count, mean, deviation, extremes and a
 quantile sketch; the sketch's rank guarantee brackets each wanted order statistic
 between two observed values, and a second pass counts the values below each bracket
-and gathers only those inside it, about ``6 n / accuracy`` values per quantile.
+and gathers only those inside it once they are few; wider brackets are narrowed by
+sketching again inside them, so no more than ``GATHER_LIMIT`` values per quantile ever
+reach one task or the driver.
 """
 
 import math
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from cellscope.session import checkpoint_dir
 
 SKETCH_ACCURACY = 100_000
+GATHER_LIMIT = 1_000_000
 
 
 def rint_round(c, decimals: int):
@@ -36,67 +39,108 @@ def _values(df: DataFrame, column: str) -> DataFrame:
     return df.where(v.isNotNull()).select(v.alias("v"))
 
 
-def _bracket_fractions(q, n, widen):
-    pos = q * (n - 1)
-    lo, hi = math.floor(pos), math.ceil(pos)
-    margin = widen * (3.0 / SKETCH_ACCURACY + 2.0 / n)
-    return max(0.0, lo / n - margin), min(1.0, (hi + 1) / n + margin)
-
-
-def _at_rank(rank, below, lo_value, eq_lo, inner, hi_value):
-    """Value at 0-based ``rank`` in the sorted run that starts at rank ``below``: eq_lo
-    copies of lo_value, the inner values, then copies of hi_value."""
-    i = rank - below
-    if i < eq_lo:
-        return lo_value
-    i -= eq_lo
-    if i < len(inner):
-        return inner[i]
-    return hi_value
-
-
-def exact_quantiles(values: DataFrame, n: int, qs) -> list:
-    """Exact quantiles of column ``v`` of ``values`` (n non-NULL doubles)."""
-    if n == 0:
-        return [None] * len(qs)
-    result = [None] * len(qs)
-    todo = list(range(len(qs)))
-    widen = 1.0
-    for attempt in range(6):
-        fracs = []
-        for i in todo:
-            fracs.extend(_bracket_fractions(qs[i], n, widen))
-        if attempt == 5:
-            fracs = [0.0 if j % 2 == 0 else 1.0 for j in range(len(fracs))]
-        approx = values.agg(F.percentile_approx("v", fracs, SKETCH_ACCURACY)).first()[0]
-        v = F.col("v")
-        aggs = []
-        for j in range(len(todo)):
-            a_lo, a_hi = float(approx[2 * j]), float(approx[2 * j + 1])
-            aggs += [F.count_if(v < a_lo), F.count_if(v == a_lo),
-                     F.array_sort(F.collect_list(F.when((v > a_lo) & (v < a_hi), v))),
+def _inside(v, lo, hi):
+    """Values strictly between the window bounds; None is an open end."""
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (v > F.lit(lo))
+    if hi is not None:
+        cond = cond & (v < F.lit(hi))
+    return cond
+
+
+class _Rank:
+    """One wanted order statistic (0-based ``rank``) and the open window of values known
+    to hold it: ``below`` values lie at or under ``lo``, ``size`` values inside."""
+
+    def __init__(self, rank, n):
+        self.rank = rank
+        self.lo = self.hi = None
+        self.below, self.size = 0, n
+        self.widen = 1.0
+        self.value = None
+
+    def fractions(self):
+        """Fractions of the window's values that bracket the rank, with room for the
+        sketch's rank error (at most size / SKETCH_ACCURACY)."""
+        if self.widen > SKETCH_ACCURACY:
+            return 0.0, 1.0
+        margin = self.widen * (3.0 / SKETCH_ACCURACY + 2.0 / self.size)
+        at = (self.rank - self.below) / self.size
+        return max(0.0, at - margin), min(1.0, at + 1.0 / self.size + margin)
+
+    def gather_bound(self):
+        """Most values strictly inside the sketch's bracket, by its rank guarantee."""
+        f_lo, f_hi = self.fractions()
+        return (f_hi - f_lo + 6.0 / SKETCH_ACCURACY) * self.size + 2
+
+
+def _order_statistics(values: DataFrame, n: int, ranks: list) -> dict:
+    """The value at each 0-based rank of column ``v`` of ``values`` (n non-NULL doubles).
+
+    Each round sketches the values inside every open window, then counts globally how
+    many values lie under, on and strictly between the sketch's two bracketing values.
+    The values strictly between are gathered only once the sketch's guarantee bounds
+    them by ``GATHER_LIMIT``; otherwise they become the next, narrower window. Every
+    round shrinks a window about ``SKETCH_ACCURACY / 6`` times, so a few rounds suffice
+    at any size, and ties never need gathering. A round whose bracket misses its rank
+    widens it; the widest bracket is the window's own extremes, which always holds the
+    rank and drops at least those two values, so the rounds end."""
+    targets = [_Rank(r, n) for r in ranks]
+    v = F.col("v")
+    while True:
+        todo = [t for t in targets if t.value is None]
+        if not todo:
+            break
+        sketch = values.agg(*[F.percentile_approx(F.when(_inside(v, t.lo, t.hi), v), list(t.fractions()),
+                                                  SKETCH_ACCURACY) for t in todo]).first()
+        aggs, gathers = [], []
+        for j, t in enumerate(todo):
+            a_lo, a_hi = float(sketch[j][0]), float(sketch[j][1])
+            gather = t.gather_bound() <= GATHER_LIMIT
+            gathers.append(gather)
+            aggs += [F.count_if(v < a_lo), F.count_if(v == a_lo), F.count_if((v > a_lo) & (v < a_hi)),
                      F.count_if(v == a_hi)]
+            if gather:
+                aggs.append(F.array_sort(F.collect_list(F.when((v > a_lo) & (v < a_hi), v))))
         row = values.agg(*aggs).first()
-        still = []
-        for j, i in enumerate(todo):
-            a_lo, a_hi = float(approx[2 * j]), float(approx[2 * j + 1])
-            below, eq_lo, inner, eq_hi = row[4 * j: 4 * j + 4]
+        k = 0
+        for j, t in enumerate(todo):
+            a_lo, a_hi = float(sketch[j][0]), float(sketch[j][1])
+            below, eq_lo, n_inner, eq_hi = row[k:k + 4]
+            inner = row[k + 4] if gathers[j] else None
+            k += 5 if gathers[j] else 4
             if a_hi == a_lo:
                 eq_hi = 0
-            end = below + eq_lo + len(inner) + eq_hi
-            pos = qs[i] * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            if below <= lo and hi < end:
-                x_lo = _at_rank(lo, below, a_lo, eq_lo, inner, a_hi)
-                x_hi = _at_rank(hi, below, a_lo, eq_lo, inner, a_hi)
-                result[i] = x_lo + (pos - lo) * (x_hi - x_lo)
+            end = below + eq_lo + n_inner + eq_hi
+            if not below <= t.rank < end:
+                t.widen *= 8.0
+            elif t.rank < below + eq_lo:
+                t.value = a_lo
+            elif t.rank >= end - eq_hi:
+                t.value = a_hi
+            elif inner is not None:
+                t.value = inner[t.rank - below - eq_lo]
             else:
-                still.append(i)
-        if not still:
-            return result
-        todo = still
-        widen *= 8.0
-    return result
+                t.lo, t.hi = a_lo, a_hi
+                t.below, t.size = below + eq_lo, n_inner
+                t.widen = 1.0
+    return {t.rank: t.value for t in targets}
+
+
+def exact_quantiles(values: DataFrame, n: int, qs) -> list:
+    """Exact quantiles of column ``v`` of ``values`` (n non-NULL doubles), interpolated
+    linearly between the order statistics at ``floor`` and ``ceil`` of ``q * (n - 1)``."""
+    if n == 0:
+        return [None] * len(qs)
+    positions = [q * (n - 1) for q in qs]
+    ranks = sorted({r for p in positions for r in (math.floor(p), math.ceil(p))})
+    at = _order_statistics(values, n, ranks)
+    out = []
+    for p in positions:
+        x_lo, x_hi = at[math.floor(p)], at[math.ceil(p)]
+        out.append(x_lo + (p - math.floor(p)) * (x_hi - x_lo))
+    return out
 
 
 def describe(df: DataFrame, column: str, percentiles=(0.25, 0.5, 0.75), decimals=None,
