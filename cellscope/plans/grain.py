@@ -34,6 +34,28 @@ def formula_grain(cells: DataFrame, counters, keys=("WB", "FormulaR1C1")) -> Dat
             .agg(*[COUNTERS[c]().alias(c) for c in counters]))
 
 
+def formula_name_grain(cells: DataFrame, counters) -> DataFrame:
+    """One row per non-NULL workbook, R1C1 formula and set of discovered function names
+    (``names``), with the named counters.
+
+    Analyses that need both the (workbook, R1C1 formula) grain and the function-name sets
+    build both from this one scan of the cells (``split_formula_name_grain``). The names
+    come from the A1 text, which shares its calls with the R1C1 text, so an R1C1 formula
+    nearly always keeps one name set and this grain stays about as small as the formula
+    grain."""
+    return formula_grain(cells, counters, keys=("WB", "FormulaR1C1", fx.function_names().alias("names")))
+
+
+def split_formula_name_grain(grain: DataFrame, counters):
+    """``(formulas, sets)`` from a ``formula_name_grain`` that counts ``rows``: the
+    (workbook, R1C1 formula) grain with the counters summed, and ``WB, names, c``, the
+    cells of each workbook naming exactly each non-empty set of names."""
+    formulas = grain.groupBy("WB", "FormulaR1C1").agg(*[F.sum(c).alias(c) for c in counters])
+    sets = (grain.where(F.size("names") > 0).groupBy("WB", "names")
+            .agg(F.sum("rows").alias("c")))
+    return formulas, sets
+
+
 def workbook_grain(cells: DataFrame, **aggs) -> DataFrame:
     """One row per non-NULL workbook with the given aggregate columns."""
     return cells.where(F.col("WB").isNotNull()).groupBy("WB").agg(*[e.alias(n) for n, e in aggs.items()])

@@ -60,13 +60,16 @@ def risk_report(spark: SparkSession, cells: DataFrame, meta: DataFrame, out_dir:
     ``volatile_abs_references``, ``hotspot_commentary`` (Markdown) and
     ``dsl_recommendations`` under ``out_dir``.
 
-    The formula grain (workbook, R1C1 formula) carrying rows, errors, volatile cells,
-    absolute addresses and R1C1 counts is built once and checkpointed; duplication,
-    volatility and risk all derive from it. Stops with ``ValidationError`` before writing
-    anything when a check fails."""
+    One scan of the cells builds a (workbook, R1C1 formula, function names) grain carrying
+    rows, errors, volatile cells, absolute addresses and R1C1 counts, checkpointed; the
+    formula grain behind duplication, volatility and risk and the name sets behind the
+    function checks and advice both derive from it. Stops with ``ValidationError`` before
+    writing anything when a check fails."""
     checkpoint_dir(spark)
-    base = gr.formula_grain(cells, ["rows", "errors", "volatile", "r1c1", "abs_addr"]).checkpoint()
-    sets = usage.name_sets(cells, meta).checkpoint()
+    counters = ["rows", "errors", "volatile", "r1c1", "abs_addr"]
+    formulas, wb_sets = gr.split_formula_name_grain(gr.formula_name_grain(cells, counters).checkpoint(), counters)
+    base = formulas.checkpoint()
+    sets = usage.name_sets_from(wb_sets, meta).checkpoint()
     top = [r["func"] for r in usage.top_functions_from(sets).collect()]
     duplication = segment.segment_duplication_from(base, meta).checkpoint()
     cooccurrence = usage.cooccurrence_from(sets, top)

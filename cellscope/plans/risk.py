@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from cellscope.operators import stats
 from cellscope.plans import segment, usage
-from cellscope.plans.grain import formula_grain, one_minus_ratio, ratio, rollup, workbook_grain
+from cellscope.plans.grain import (formula_grain, formula_name_grain, one_minus_ratio, ratio, rollup,
+                                   split_formula_name_grain, workbook_grain)
 from cellscope.schema import DSL_ADVICE, INDUSTRY_ERROR_RATE, RISK_WEIGHTS, RULE_THRESHOLDS
+from cellscope.session import checkpoint_dir
 
 SEG = segment.SEG
 
@@ -103,9 +105,21 @@ def recommendations(cells: DataFrame, meta: DataFrame, volatile_scale: float = 1
     """``Process, Purpose, Pain Points, Proposed DSL Features`` for every scored segment:
     the rules that fire on its error rate, duplication and volatility, joined with ``; ``
     and ``\\n- ``; the VLOOKUP advice applies to risky segments when VLOOKUP is among the
-    top function names of the corpus. Empty strings when no rule fires."""
-    top = usage.top_function_names(cells, meta)
-    return recommendations_from(segment_risk(cells, meta, volatile_scale), "VLOOKUP" in top)
+    top function names of the corpus. Empty strings when no rule fires.
+
+    The risk counters and the function-name sets come from one checkpointed scan of the
+    cells."""
+    formulas, sets = _formulas_and_name_sets(cells, meta, ["rows", "errors", "volatile", "r1c1"])
+    top = [r["func"] for r in usage.top_functions_from(sets).collect()]
+    return recommendations_from(segment_risk_from(formulas, meta, volatile_scale), "VLOOKUP" in top)
+
+
+def _formulas_and_name_sets(cells: DataFrame, meta: DataFrame, counters):
+    """The (workbook, R1C1 formula) grain with ``counters`` and the checkpointed name sets
+    of mapped cells, both from one checkpointed scan of the cells."""
+    checkpoint_dir(cells.sparkSession)
+    formulas, wb_sets = split_formula_name_grain(formula_name_grain(cells, counters).checkpoint(), counters)
+    return formulas, usage.name_sets_from(wb_sets, meta).checkpoint()
 
 
 def validation_checks_from(duplication: DataFrame, cooccurrence: DataFrame, expected: int = 15) -> DataFrame:
@@ -119,9 +133,10 @@ def validation_checks_from(duplication: DataFrame, cooccurrence: DataFrame, expe
 
 def validation_checks(cells: DataFrame, meta: DataFrame) -> DataFrame:
     """``check_name, observed, passed``: no segment has a missing duplication ratio, and the
-    co-occurrence grid has fifteen names."""
-    return validation_checks_from(segment.segment_duplication(cells, meta),
-                                  usage.formula_function_cooccurrence(cells, meta))
+    co-occurrence grid has fifteen names. Both inputs come from one scan of the cells."""
+    formulas, sets = _formulas_and_name_sets(cells, meta, ["rows", "r1c1"])
+    top = [r["func"] for r in usage.top_functions_from(sets).collect()]
+    return validation_checks_from(segment.segment_duplication_from(formulas, meta), usage.cooccurrence_from(sets, top))
 
 
 # Reference SQL (DuckDB, over views named after the tables).

@@ -10,15 +10,25 @@ from cellscope.operators import stats
 from cellscope.session import checkpoint_dir
 
 
+def workbook_name_sets(cells: DataFrame) -> DataFrame:
+    """``WB, names, c``: the cells of each workbook naming exactly each non-empty set of
+    discovered names."""
+    return (cells.where(F.col("WB").isNotNull()).select("WB", fx.function_names().alias("names"))
+            .where(F.size("names") > 0).groupBy("WB", "names").agg(F.count("*").alias("c")))
+
+
+def name_sets_from(sets: DataFrame, meta: DataFrame) -> DataFrame:
+    """``names, w`` from a ``workbook_name_sets`` grain and the mapping."""
+    joined = lb.attach(sets, lb.multiplicity(meta))
+    return joined.groupBy("names").agg(F.sum(F.col("c") * F.col("k")).alias("w"))
+
+
 def name_sets(cells: DataFrame, meta: DataFrame) -> DataFrame:
     """``names, w``: each distinct set of discovered names with its weight, the number of
     mapped cells naming exactly that set (a workbook listed k times in the mapping counts
     k times). Cells are grouped by workbook and set before the join, so even the hot
     workbook reaches it as a few rows, and then by set alone."""
-    sets = (cells.where(F.col("WB").isNotNull()).select("WB", fx.function_names().alias("names"))
-            .where(F.size("names") > 0).groupBy("WB", "names").agg(F.count("*").alias("c")))
-    joined = lb.attach(sets, lb.multiplicity(meta))
-    return joined.groupBy("names").agg(F.sum(F.col("c") * F.col("k")).alias("w"))
+    return name_sets_from(workbook_name_sets(cells), meta)
 
 
 def top_functions_from(sets: DataFrame, k: int = 15) -> DataFrame:
@@ -34,11 +44,6 @@ def top_functions(cells: DataFrame, meta: DataFrame, k: int = 15) -> DataFrame:
     return top_functions_from(name_sets(cells, meta), k)
 
 
-def top_function_names(cells: DataFrame, meta: DataFrame, k: int = 15) -> list:
-    """The names of ``top_functions``, most used first (at most k)."""
-    return [r["func"] for r in top_functions(cells, meta, k).collect()]
-
-
 def cooccurrence_from(sets: DataFrame, top) -> DataFrame:
     """The full grid of ordered pairs of ``top`` names with the weight of the formulas
     naming both; the diagonal is 0.
