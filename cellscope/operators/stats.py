@@ -20,6 +20,10 @@ from cellscope.session import checkpoint_dir
 SKETCH_ACCURACY = 100_000
 GATHER_LIMIT = 1_000_000
 
+# Bandwidths beyond which a Gaussian kernel term is exactly 0.0 in double precision:
+# exp(-0.5 * 40^2) = exp(-800) lies below the smallest positive double (about exp(-745)).
+KERNEL_REACH = 40.0
+
 
 def rint_round(c, decimals: int):
     """Round half to even after scaling, as numpy does: ``rint(x * 10^d) / 10^d``."""
@@ -228,8 +232,11 @@ def density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     are fewer than two values or they do not vary.
 
     Equal values are counted once with their weight (a checkpointed table, so the input is
-    read once), then every distinct value adds its kernel to each grid point; partial
-    aggregation keeps one row per grid point and task before the shuffle."""
+    read once), then every distinct value adds its kernel to the grid points within
+    ``KERNEL_REACH`` bandwidths of it; further out the kernel is exactly 0.0 in double
+    precision, so the sums are the same as over the whole grid, while a large sample
+    (narrow bandwidth) touches only a few points per value. Partial aggregation keeps one
+    row per grid point and task before the shuffle; points no value reaches get 0."""
     spark = df.sparkSession
     schema = "x double, density double"
     checkpoint_dir(spark)
@@ -248,10 +255,19 @@ def density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     j = F.col("j")
     x = F.when(j == points - 1, F.lit(float(mx))).otherwise(F.lit(float(mn)) + j.cast("double") * F.lit(step))
-    kernel = F.col("w") * F.exp(F.lit(-0.5) * F.pow((F.col("x") - F.col("v")) / F.lit(h), 2))
-    sums = (weighted.select("v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
-            .select(x.alias("x"), kernel.alias("k")).groupBy("x").agg(F.sum("k").alias("s")))
-    return sums.select("x", (F.col("s") * F.lit(norm)).alias("density"))
+    kernel = F.col("w") * F.exp(F.lit(-0.5) * F.pow((x - F.col("v")) / F.lit(h), 2))
+    # Grid indices within reach of v, widened by one each way against rounding; an empty
+    # range gives no rows (a descending sequence would give some).
+    reach = KERNEL_REACH * h
+    first = F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(reach + mn)) / F.lit(step)).cast("int") - 1)
+    last = F.least(F.lit(points - 1), F.floor((F.col("v") + F.lit(reach - mn)) / F.lit(step)).cast("int") + 1)
+    near = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    sums = (weighted.select("v", "w", F.explode(near).alias("j"))
+            .groupBy("j").agg(F.sum(kernel).alias("s")))
+    grid = spark.range(points).select(F.col("id").cast("int").alias("j"))
+    # At most one row per grid point, so the sums are small by construction.
+    return (grid.join(F.broadcast(sums), "j", "left")
+            .select(x.alias("x"), (F.coalesce(F.col("s"), F.lit(0.0)) * F.lit(norm)).alias("density")))
 
 
 def null_profile(df: DataFrame) -> DataFrame:
