@@ -1,10 +1,12 @@
 """Physical plans: no Python in the analyses, checked broadcasts of the mappings, one
 scan of the cells for the risk score, and filters pushed into the Parquet scan."""
 
+import re
+
 import pytest
 
 from cellscope import jobs
-from cellscope.plans import process, risk, segment, worksheet
+from cellscope.plans import process, risk, segment, workbook, worksheet
 from cellscope.sources import tables as tb
 from conftest import data_dir
 
@@ -38,3 +40,12 @@ def test_filters_reach_the_scan(spark):
     text = _plan(worksheet.top_error_worksheets(tb.read_cells(spark, data_dir("sf0.01"))))
     assert "IsNotNull(ErrorType)" in text.split("PushedFilters:")[1].split("]")[0]
     assert "ReadSchema: struct<WB:string,WS:string,ErrorType:string>" in text
+
+
+@pytest.mark.parametrize("fn,keys", [(workbook.workbook_unique_formulas, "WB#\\d+, FormulaR1C1#\\d+"),
+                                     (worksheet.worksheet_duplication, "WB#\\d+, WS#\\d+, FormulaR1C1#\\d+")])
+def test_distinct_counts_shuffle_by_formula_first(spark, fn, keys):
+    """A workbook holding a large share of the cells is spread over tasks by its formulas
+    before the per-group count; only one partial row per group and task moves after."""
+    plan = _plan(fn(tb.read_cells(spark, data_dir("sf0.01"))))
+    assert re.search(r"Exchange hashpartitioning\(" + keys + ",", plan)
