@@ -77,6 +77,25 @@ def rollup(grain: DataFrame, label_rows: DataFrame, keys, sums, distinct: str =
                                         F.count(distinct).alias("unique"))
 
 
+def rollup_texts(cells: DataFrame, label_rows: DataFrame, keys, counter: str, text: str,
+                 broadcast_rows: int = lb.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``rollup`` of the (workbook, ``text``) grain with one counter, for a text that is
+    nearly unique per cell (A1 formulas, whose references change from cell to cell), where
+    that grain is about as large as the cells.
+
+    When the labels are proven small they are attached to the cells in each task
+    (broadcast), and the cells are aggregated once per (labels, text): one shuffle of the
+    text instead of two. Otherwise the cells are first aggregated per (workbook, text), so
+    a hot workbook reaches the shuffle join as one row per distinct text."""
+    keys = list(keys)
+    if not lb.has_at_most(label_rows, broadcast_rows, lb.DEFAULT_BROADCAST_BYTES):
+        return rollup(formula_grain(cells, [counter], keys=("WB", text)), label_rows, keys, [counter], text,
+                      broadcast_rows)
+    joined = cells.where(F.col("WB").isNotNull()).join(F.broadcast(label_rows), "WB", "inner")
+    per_value = joined.groupBy(*keys, text).agg(COUNTERS[counter]().alias(counter))
+    return per_value.groupBy(*keys).agg(F.sum(counter).cast("bigint").alias(counter), F.count(text).alias("unique"))
+
+
 def ratio(num, den):
     return F.try_divide(num, den).cast("double")
 

@@ -9,7 +9,7 @@ from cellscope.functions import features as fx
 from cellscope.functions.patterns import SQL_WHITE_SPACE
 from cellscope.operators import grid, stats
 from cellscope.operators import labels as lb
-from cellscope.plans.grain import formula_grain, one_minus_ratio, ratio, rollup, workbook_grain
+from cellscope.plans.grain import formula_grain, one_minus_ratio, ratio, rollup, rollup_texts, workbook_grain
 from cellscope.schema import ERRS, HIGH_DUPLICATION, SEGMENT, VOLATILE
 
 SEG = list(SEGMENT)
@@ -29,8 +29,7 @@ def segment_volume_matrix(cells: DataFrame, meta: DataFrame) -> DataFrame:
 def segment_volume_stats(cells: DataFrame, meta: DataFrame) -> DataFrame:
     """``Process, Purpose, total_formulas, unique_formulas, pct_total``: formulas,
     distinct A1 texts and the share of all formulas (0 to 100) per segment."""
-    grain = formula_grain(cells, ["a1"], keys=("WB", "FormulaA1"))
-    per = rollup(grain, segment_labels(meta), SEG, ["a1"], "FormulaA1")
+    per = rollup_texts(cells, segment_labels(meta), SEG, "a1", "FormulaA1")
     everything = Window.partitionBy()
     return per.select(*SEG, F.col("a1").alias("total_formulas"), F.col("unique").alias("unique_formulas"),
                       (F.lit(100.0) * F.try_divide(F.col("a1"), F.sum("a1").over(everything))).cast("double")

@@ -47,3 +47,19 @@ def test_advice_and_checks_scan_the_cells_once(spark):
         result = fn(tb.read_cells(spark, d), tb.read_meta(spark, d))
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert "formula_cells.parquet" not in plan
+
+
+def test_text_rollup_paths_agree(spark):
+    cells = spark.createDataFrame(CELLS, SCHEMA)
+    # Made-up labels: b.xlsx is listed twice, one row has a NULL purpose.
+    meta = spark.createDataFrame([("a.xlsx", "Finance", "Budget"), ("b.xlsx", "Sales", "Forecast"),
+                                  ("b.xlsx", "Sales", "Forecast"), ("c.xlsx", "Sales", None)],
+                                 "WB string, Process string, Purpose string")
+    label_rows = meta.where("Process IS NOT NULL AND Purpose IS NOT NULL")
+    keys = ["Process", "Purpose"]
+    cols = [*keys, "a1", "unique"]
+    broadcast = gr.rollup_texts(cells, label_rows, keys, "a1", "FormulaA1")
+    shuffled = gr.rollup_texts(cells, label_rows, keys, "a1", "FormulaA1", broadcast_rows=0)
+    got = [tuple(r) for r in broadcast.select(*cols).collect()]
+    assert_same_rows(got, [tuple(r) for r in shuffled.select(*cols).collect()])
+    assert_same_rows(got, [("Finance", "Budget", 7, 6), ("Sales", "Forecast", 2, 1)])
