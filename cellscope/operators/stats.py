@@ -256,14 +256,21 @@ def density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     j = F.col("j")
     x = F.when(j == points - 1, F.lit(float(mx))).otherwise(F.lit(float(mn)) + j.cast("double") * F.lit(step))
     kernel = F.col("w") * F.exp(F.lit(-0.5) * F.pow((x - F.col("v")) / F.lit(h), 2))
-    # Grid indices within reach of v, widened by one each way against rounding; an empty
-    # range gives no rows (a descending sequence would give some).
     reach = KERNEL_REACH * h
-    first = F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(reach + mn)) / F.lit(step)).cast("int") - 1)
-    last = F.least(F.lit(points - 1), F.floor((F.col("v") + F.lit(reach - mn)) / F.lit(step)).cast("int") + 1)
-    near = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    whole = reach >= mx - mn
+    if whole:
+        # Every value reaches every grid point, so every point gets a sum.
+        near = F.sequence(F.lit(0), F.lit(points - 1))
+    else:
+        # Grid indices within reach of v, widened by one each way against rounding; an
+        # empty range gives no rows (a descending sequence would give some).
+        first = F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(reach + mn)) / F.lit(step)).cast("int") - 1)
+        last = F.least(F.lit(points - 1), F.floor((F.col("v") + F.lit(reach - mn)) / F.lit(step)).cast("int") + 1)
+        near = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
     sums = (weighted.select("v", "w", F.explode(near).alias("j"))
             .groupBy("j").agg(F.sum(kernel).alias("s")))
+    if whole:
+        return sums.select(x.alias("x"), (F.col("s") * F.lit(norm)).alias("density"))
     grid = spark.range(points).select(F.col("id").cast("int").alias("j"))
     # At most one row per grid point, so the sums are small by construction.
     return (grid.join(F.broadcast(sums), "j", "left")
