@@ -1,5 +1,6 @@
 """Physical plans: no Python in the analyses, checked broadcasts of the mappings, one
-scan of the cells for the risk score, and filters pushed into the Parquet scan."""
+scan of the cells for the risk score, filters pushed into the Parquet scan, and distinct
+counts that spread a large workbook over tasks by formula."""
 
 import re
 
