@@ -19,6 +19,9 @@ ROCKS_DB = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    # Executors close a partition's database once its changes are in the checkpoint folder, so
+    # that only the partitions being worked on take local disk and memory.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 FINGERPRINT = "doc_id long, text_sha256 string, locator string"
 
@@ -91,7 +94,7 @@ def _unequal(documents: DataFrame, hits: DataFrame) -> DataFrame:
     of the same digest. Only documents that share a digest are read in full."""
     texts = documents.select(F.col("doc_id").cast("long"), normal_text(F.col("text")).alias("text"))
     asked = hits.select("doc_id", "text_sha256", "keep_id").distinct()
-    full = texts.join(asked, "doc_id")
+    full = texts.join(asked, "doc_id").checkpoint()
     kept = full.where("doc_id = keep_id").select("text_sha256", F.col("text").alias("kept_text"))
     return (full.where("doc_id <> keep_id").join(kept, "text_sha256").where("text <> kept_text")
             .select("doc_id", "text_sha256", F.lit(True).alias("unequal")).distinct())
