@@ -1,13 +1,13 @@
 """Near-duplicate groups of documents by b-bit MinHash.
 
-Each distinct set of word runs gets 128 minima. Bands of four minima route likely pairs
-together; the minima themselves are then reduced to one bit each, and the bits that two
-sets share estimate their similarity after correction for chance agreement. Pairs that
-pass are compared on their full sets, and documents connected by confirmed links form a
-group.
+Each distinct set of word runs gets 128 minima, and bands of four minima route likely pairs
+together. Sets that share a band with another get 2,048 minima, of which one bit each is kept
+and packed; the bits that two sets share estimate their similarity after correction for
+chance agreement. Pairs that pass are compared on their full sets, and documents connected
+by confirmed links form a group.
 
-Large groups are never expanded into all pairs: a band's members are first compared with one
-pivot each time, and only members still unconnected are compared further."""
+Large groups are never expanded into all pairs: a band's members are first compared with the
+smallest of them, and only members still unconnected after that are compared further."""
 
 from collections.abc import Iterator
 
@@ -20,75 +20,84 @@ from cellscope.llm.words import mix, shingles, text_blocks, word_hashes
 from cellscope.session import checkpoint_dir
 
 BANDS, ROWS = 32, 4
-MINIMA = BANDS * ROWS
-FACTORS = (np.random.default_rng(11).integers(0, 1 << 31, MINIMA, np.uint32) << np.uint32(1)) | np.uint32(1)
-#: Rounds with one pivot per band before the members left over are compared with each other.
-PIVOT_ROUNDS = 3
-SIGNATURE = "doc_id long, n_shingles long, low long, high long, bits_low long, bits_high long, bands array<long>"
+BITS = 2048
+FACTORS = (np.random.default_rng(11).integers(0, 1 << 31, BITS, np.uint32) << np.uint32(1)) | np.uint32(1)
+SIGNATURE = "doc_id long, n_shingles long, low long, high long, bands array<long>"
+SETS = "doc_id long, runs array<long>, bits array<long>"
 
 
-def least_agreement(similarity: float) -> int:
-    """Equal bits, of 128, below which a pair cannot have the similarity.
+def most_different_bits(similarity: float, bits: int = BITS) -> int:
+    """Of so many bits, those in which two sets of the similarity differ at most.
 
-    Bits agree with chance 1/2 where the minima differ, so a pair with similarity s agrees
-    in a share (1 + s) / 2; six standard deviations less leave about one link in a billion
+    Bits agree with chance 1/2 where the minima differ, so a pair with similarity s differs in
+    a share (1 - s) / 2; five standard deviations more leave one such pair in three million
     behind."""
-    share = (1 + similarity) / 2
-    return int(MINIMA * share - 6 * np.sqrt(MINIMA * share * (1 - share)))
+    share = (1 - similarity) / 2
+    return int(bits * share + 5 * np.sqrt(bits * share * (1 - share)))
+
+
+def _minima(runs: np.ndarray, starts: np.ndarray, number: int) -> np.ndarray:
+    """The smallest value of ``number`` hash functions over each text's runs."""
+    one, two = runs.astype(np.uint32), (runs >> np.uint64(32)).astype(np.uint32)
+    value, out = np.empty_like(one), np.zeros((number, len(starts)), np.uint32)
+    for i, factor in enumerate(FACTORS[:number]):
+        np.multiply(two, factor, out=value)
+        np.add(value, one, out=value)
+        np.minimum.reduceat(value, starts, out=out[i])
+    return out
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    """An Arrow list for each row of 64-bit values."""
+    places = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(places), pa.array(np.ascontiguousarray(values).reshape(-1).view(np.int64)))
 
 
 def signatures(size: int):
-    """Function from batches of ``doc_id, text`` to rows of ``SIGNATURE``."""
+    """Function from batches of ``doc_id, text`` to rows of ``SIGNATURE``: a key of the set and its
+    bands."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
                 runs, bounds = shingles(*word_hashes(data, offsets), size)
                 count = np.diff(bounds)
                 filled = np.flatnonzero(count)
-                minima = np.zeros((MINIMA, len(count)), np.uint32)
-                totals = np.zeros((2, len(count)), np.uint64)
+                totals, bands = np.zeros((2, len(count)), np.uint64), np.zeros((len(count), BANDS), np.uint64)
                 if len(filled):
                     starts = bounds[:-1][filled]
-                    one, two = runs.astype(np.uint32), (runs >> np.uint64(32)).astype(np.uint32)
-                    value = np.empty_like(one)
-                    for i, factor in enumerate(FACTORS):
-                        np.multiply(two, factor, out=value)
-                        np.add(value, one, out=value)
-                        minima[i, filled] = np.minimum.reduceat(value, starts)
-                    totals[0, filled] = np.add.reduceat(runs, starts)
-                    totals[1, filled] = np.add.reduceat(mix(runs), starts)
-                wide = minima.astype(np.uint64).reshape(BANDS, ROWS, -1)
-                bands = np.zeros((BANDS, len(count)), np.uint64)
-                for i in range(ROWS):
-                    bands = mix(bands * np.uint64(31) + wide[:, i] + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None])
-                low_bits = ((minima * np.uint32(0x9E3779B1)) >> np.uint32(31)).astype(np.uint8)
-                packed = np.ascontiguousarray(np.packbits(low_bits.T, axis=1)).view(np.int64)
+                    totals[:, filled] = np.add.reduceat(runs, starts), np.add.reduceat(mix(runs), starts)
+                    minima = _minima(runs, starts, BANDS * ROWS).T.reshape(-1, BANDS, ROWS).astype(np.uint64)
+                    band = np.arange(1, BANDS + 1, dtype=np.uint64)
+                    for i in range(ROWS):
+                        band = mix(band * np.uint64(31) + minima[:, :, i])
+                    bands[filled] = band
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(rows.start, len(count)), "n_shingles": count.astype(np.int64),
-                    "low": totals[0].view(np.int64), "high": totals[1].view(np.int64),
-                    "bits_low": packed[:, 0], "bits_high": packed[:, 1],
-                    "bands": pa.ListArray.from_arrays(pa.array(np.arange(len(count) + 1, dtype=np.int32) * BANDS),
-                                                      pa.array(np.ascontiguousarray(bands.T).reshape(-1).view(np.int64)))})
+                    "low": totals[0].view(np.int64), "high": totals[1].view(np.int64), "bands": _lists(bands)})
     return sign
 
 
 def shingle_sets(size: int):
-    """Function from batches of ``doc_id, text`` to ``doc_id`` and the sorted set of its runs."""
+    """Function from batches of ``doc_id, text`` to rows of ``SETS``: the sorted set and its packed
+    bits. Texts without words are left out."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
                 runs, bounds = shingles(*word_hashes(data, offsets), size)
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(rows.start, len(bounds) - 1), "runs": pa.ListArray.from_arrays(
-                    pa.array(bounds.astype(np.int32)), pa.array(runs.view(np.int64)))})
+                filled = np.flatnonzero(np.diff(bounds))
+                if not len(filled):
+                    continue
+                low = _minima(runs, bounds[:-1][filled], BITS) * np.uint32(0x9E3779B1) >> np.uint32(31)
+                packed = np.ascontiguousarray(np.packbits(low.astype(np.uint8).T, axis=1)).view(np.int64)
+                places = pa.array(np.r_[bounds[:-1][filled], len(runs)].astype(np.int32))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id").slice(rows.start, len(bounds) - 1).take(pa.array(filled)),
+                    "runs": pa.ListArray.from_arrays(places, pa.array(runs.view(np.int64))), "bits": _lists(packed)})
     return sets
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets have the similarity, from the texts of just the
-    documents that occur in a pair."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (documents.join(asked, "doc_id", "left_semi").select("doc_id", "text")
-            .mapInArrow(shingle_sets(size), "doc_id long, runs array<long>").dropDuplicates(["doc_id"]).checkpoint())
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets have the similarity."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("one")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("two")), "b")
             .select("a", "b", F.size(F.array_intersect("one", "two")).cast("long").alias("common"),
@@ -133,40 +142,37 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: float = 0.8
     signed = documents.mapInArrow(signatures(size), SIGNATURE).checkpoint()
     key = ["low", "high", "n_shingles"]
     classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
-               .agg(F.min("doc_id").alias("class_id"), F.first("bits_low").alias("bits_low"), F.first("bits_high").alias("bits_high"),
-                    F.first("bands").alias("bands")).checkpoint())
-    entries = classes.select("class_id", "n_shingles", "bits_low", "bits_high", F.explode("bands").alias("band"))
+               .agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")).checkpoint())
+    entries = classes.select("class_id", "n_shingles", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     entries = entries.join(shared, "band").checkpoint()
-    near = (f"bit_count(x.bits_low ^ y.bits_low) + bit_count(x.bits_high ^ y.bits_high) <= {MINIMA - least_agreement(similarity)}"
-            f" and least(x.n_shingles, y.n_shingles) * 100 >= greatest(x.n_shingles, y.n_shingles) * {percent}")
-    member = F.struct("label", "class_id", "n_shingles", "bits_low", "bits_high")
-    links, groups = None, None
-    for turn in range(PIVOT_ROUNDS + 1):
-        if groups is None:
-            left = entries.withColumn("label", F.col("class_id"))
-        else:
-            left = (entries.join(groups, entries["class_id"] == groups["node"], "left")
-                    .withColumn("label", F.coalesce("component", "class_id")).drop("node", "component"))
-            mixed = left.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("band")
-            left = left.join(mixed, "band").checkpoint()
-        if turn < PIVOT_ROUNDS:
-            order = F.col("class_id") if not turn else F.xxhash64("class_id", "band", F.lit(turn))
-            pivots = left.groupBy("band").agg(F.min_by(member, order).alias("p")).select("band", "p.*")
-        else:
-            pivots = left
-        pairs = (left.alias("x").join(pivots.alias("y"), "band").where("x.label <> y.label").where(near)
-                 .select(F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b")).distinct().checkpoint())
-        if not pairs.isEmpty():
-            found = _confirmed(pairs, documents, size, percent)
-            links = found if links is None else links.unionByName(found)
-            groups = components(links).checkpoint()
-        elif turn and turn < PIVOT_ROUNDS and left.isEmpty():
-            break
+    asked = entries.select(F.col("class_id").alias("doc_id")).distinct()
+    sets = (documents.join(asked, "doc_id", "left_semi").select("doc_id", "text")
+            .mapInArrow(shingle_sets(size), SETS).dropDuplicates(["doc_id"]).checkpoint())
+    different = [f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(BITS // 64)]
+    near = (f"{' + '.join(different[:8])} <= {most_different_bits(similarity, 512)}"
+            f" and {' + '.join(different)} <= {most_different_bits(similarity)}")
+    close = f"least(x.n_shingles, y.n_shingles) * 100 >= greatest(x.n_shingles, y.n_shingles) * {percent}"
+    bits = sets.select("doc_id", "bits")
+    first = entries.groupBy("band").agg(F.min(F.struct("class_id", "n_shingles")).alias("first")).select("band", "first.*")
+    pairs = (entries.alias("y").join(first.alias("x"), "band").where("x.class_id < y.class_id").where(close)
+             .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).checkpoint().distinct())
+    pairs = (pairs.join(bits.alias("x"), F.col("a") == F.col("x.doc_id")).join(bits.alias("y"), F.col("b") == F.col("y.doc_id"))
+             .where(near).select("a", "b").checkpoint())
+    links = _confirmed(pairs, sets, percent)
+    groups = components(links)
+    # Bands whose members are not yet all in one group may hold further links between groups.
+    entries = (entries.join(groups, entries["class_id"] == groups["node"], "left")
+               .withColumn("label", F.coalesce("component", "class_id")).drop("node", "component").checkpoint())
+    mixed = entries.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("band")
+    left = (entries.join(mixed, "band").join(classes.select("class_id", "bands"), "class_id")
+            .join(bits, F.col("class_id") == F.col("doc_id")))
+    once = "array_intersect(x.bands, y.bands)[0] = x.band"  # of all bands that a pair shares, the first counts
+    unlinked = f"x.band = y.band and x.class_id < y.class_id and x.label <> y.label and {close} and {near} and {once}"
+    pairs = (left.alias("x").join(left.alias("y"), F.expr(unlinked))
+             .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).checkpoint())
+    groups = components(links.unionByName(_confirmed(pairs, sets, percent))).checkpoint()
     result = signed.select("doc_id", *key).join(classes.select("class_id", *key), key, "left")
-    if groups is None:
-        result = result.withColumn("component_id", F.coalesce("class_id", "doc_id"))
-    else:
-        result = (result.join(groups, F.col("class_id") == F.col("node"), "left")
-                  .withColumn("component_id", F.coalesce("component", "class_id", "doc_id")))
+    result = (result.join(groups, F.col("class_id") == F.col("node"), "left")
+              .withColumn("component_id", F.coalesce("component", "class_id", "doc_id")))
     return result.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
