@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, token_counts, toxicity
+from cellscope.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, pitman_yor, repeated_passages, token_counts, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,6 +21,11 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    return repeated_passages.remove_repeats(table(spark, tables_dir, "documents"), length=50)
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold an item of the benchmark, whole or in pieces."""
     return decontamination.contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
@@ -55,6 +60,11 @@ def token_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.length_histogram(token_counts.token_counts(table(spark, tables_dir, "documents")))
 
 
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, by a model learned from six sevenths of them."""
+    return pitman_yor.score(table(spark, tables_dir, "documents"), fold(7) == 2)
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document goes into a mix of 1.5 times all words."""
     return mixing.mix(table(spark, tables_dir, "documents"))
