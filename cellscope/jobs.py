@@ -23,11 +23,6 @@ def _cells(spark, d):
     return tb.read_cells(spark, d)
 
 
-def _text_cells(spark, d):
-    """The cells for analyses that search every formula with a regular expression."""
-    return tb.read_cells(spark, d, spread_small=True)
-
-
 def _meta(spark, d):
     return tb.read_meta(spark, d)
 
@@ -96,19 +91,19 @@ def length_density(spark, d):
 
 
 def function_usage(spark, d):
-    return corpus.function_usage(_text_cells(spark, d))
+    return corpus.function_usage(_cells(spark, d))
 
 
 def volatile_prevalence(spark, d):
-    return corpus.volatile_prevalence(_text_cells(spark, d))
+    return corpus.volatile_prevalence(_cells(spark, d))
 
 
 def op_count_stats(spark, d):
-    return corpus.op_count_stats(_text_cells(spark, d))
+    return corpus.op_count_stats(_cells(spark, d))
 
 
 def op_count_histogram(spark, d):
-    return corpus.op_count_histogram(_text_cells(spark, d))
+    return corpus.op_count_histogram(_cells(spark, d))
 
 
 def error_rate_by_length(spark, d):
@@ -124,11 +119,11 @@ def formula_sample(spark, d):
 
 
 def formula_features(spark, d):
-    return corpus.formula_features(_text_cells(spark, d))
+    return corpus.formula_features(_cells(spark, d))
 
 
 def stored_feature_check(spark, d):
-    return corpus.stored_feature_check(_text_cells(spark, d))
+    return corpus.stored_feature_check(_cells(spark, d))
 
 
 # Worksheets
@@ -155,11 +150,11 @@ def worksheet_duplication_density(spark, d):
 
 
 def worksheet_function_presence(spark, d):
-    return worksheet.worksheet_function_presence(_text_cells(spark, d))
+    return worksheet.worksheet_function_presence(_cells(spark, d))
 
 
 def worksheet_function_cooccurrence(spark, d):
-    return worksheet.worksheet_function_cooccurrence(_text_cells(spark, d))
+    return worksheet.worksheet_function_cooccurrence(_cells(spark, d))
 
 
 # Workbooks
@@ -231,7 +226,7 @@ def process_summary(spark, d):
 
 
 def process_function_rates(spark, d):
-    return process.process_function_rates(_text_cells(spark, d), _process_map(spark, d))
+    return process.process_function_rates(_cells(spark, d), _process_map(spark, d))
 
 
 def process_abs_refs(spark, d):
@@ -263,11 +258,11 @@ def purpose_error_mix(spark, d):
 
 
 def segment_complexity(spark, d):
-    return segment.segment_complexity(_text_cells(spark, d), _meta(spark, d))
+    return segment.segment_complexity(_cells(spark, d), _meta(spark, d))
 
 
 def segment_volatile_rates(spark, d):
-    return segment.segment_volatile_rates(_text_cells(spark, d), _meta(spark, d))
+    return segment.segment_volatile_rates(_cells(spark, d), _meta(spark, d))
 
 
 def segment_smell_summary(spark, d):
@@ -294,12 +289,12 @@ def high_duplication_segments(spark, d):
 
 
 def segment_volatile_abs(spark, d):
-    return _saved(spark, segment.segment_volatile_abs(_text_cells(spark, d), _meta(spark, d)),
+    return _saved(spark, segment.segment_volatile_abs(_cells(spark, d), _meta(spark, d)),
                   "segment_volatile_abs", "volatile_abs_references")
 
 
 def segment_volatile_abs_formula(spark, d):
-    return segment.segment_volatile_abs_formula(_text_cells(spark, d), _meta(spark, d))
+    return segment.segment_volatile_abs_formula(_cells(spark, d), _meta(spark, d))
 
 
 def length_bins_by_purpose(spark, d):
@@ -311,18 +306,18 @@ def length_bins_left_closed(spark, d):
 
 
 def op_bins_by_process(spark, d):
-    return segment.op_bins_by_process(_text_cells(spark, d), _meta(spark, d))
+    return segment.op_bins_by_process(_cells(spark, d), _meta(spark, d))
 
 
 # Function discovery, risk and advice
 
 
 def top_functions(spark, d):
-    return usage.top_functions(_text_cells(spark, d), _meta(spark, d))
+    return usage.top_functions(_cells(spark, d), _meta(spark, d))
 
 
 def formula_function_cooccurrence(spark, d):
-    return usage.formula_function_cooccurrence(_text_cells(spark, d), _meta(spark, d))
+    return usage.formula_function_cooccurrence(_cells(spark, d), _meta(spark, d))
 
 
 def segment_error_rate(spark, d):
@@ -330,29 +325,29 @@ def segment_error_rate(spark, d):
 
 
 def segment_risk(spark, d):
-    return risk.segment_risk(_text_cells(spark, d), _meta(spark, d))
+    return risk.segment_risk(_cells(spark, d), _meta(spark, d))
 
 
 def segment_risk_literal(spark, d):
-    return risk.segment_risk_literal(_text_cells(spark, d), _meta(spark, d))
+    return risk.segment_risk_literal(_cells(spark, d), _meta(spark, d))
 
 
 def risk_hotspots(spark, d):
-    return risk.risk_hotspots(_text_cells(spark, d), _meta(spark, d))
+    return risk.risk_hotspots(_cells(spark, d), _meta(spark, d))
 
 
 def hotspot_commentary(spark, d):
-    return _saved(spark, risk.hotspot_commentary(_text_cells(spark, d), _meta(spark, d)),
+    return _saved(spark, risk.hotspot_commentary(_cells(spark, d), _meta(spark, d)),
                   "hotspot_commentary", "hotspot_commentary", "markdown")
 
 
 def recommendations(spark, d):
-    return _saved(spark, risk.recommendations(_text_cells(spark, d), _meta(spark, d)),
+    return _saved(spark, risk.recommendations(_cells(spark, d), _meta(spark, d)),
                   "recommendations", "dsl_recommendations")
 
 
 def validation_checks(spark, d):
-    return risk.validation_checks(_text_cells(spark, d), _meta(spark, d))
+    return risk.validation_checks(_cells(spark, d), _meta(spark, d))
 
 
 # Mappings
@@ -378,6 +373,10 @@ def process_map_ingest(spark, d):
     return mapping.process_map_ingest(spark, tb.read_meta_files(spark, d), new_run(spark, "process_map_ingest"))
 
 
+def mapping_quarantine(spark, d):
+    return mapping.mapping_quarantine(tb.read_meta_files(spark, d))
+
+
 # Report jobs
 
 
@@ -387,4 +386,4 @@ def exploration_report(spark, d):
 
 
 def risk_report(spark, d):
-    return reports.risk_report(spark, _text_cells(spark, d), _meta(spark, d), new_run(spark, "risk_report"))
+    return reports.risk_report(spark, _cells(spark, d), _meta(spark, d), new_run(spark, "risk_report"))

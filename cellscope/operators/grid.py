@@ -1,55 +1,29 @@
-"""Reshaping: long tables to full grids and wide rows to long tables."""
+"""Full grids from long tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.session import checkpoint_dir
 
-MAX_GRID_COLUMNS = 10_000
 
+def fill_grid(df: DataFrame, row_keys, column: str, value: str, fill=None, columns=None) -> DataFrame:
+    """Every observed row key with every value of ``column`` (those in ``columns``, or all
+    non-NULL ones in ``df``): ``value`` where ``df`` has the pair, ``fill`` elsewhere.
 
-def observed_values(df: DataFrame, column: str, max_values: int = MAX_GRID_COLUMNS) -> list:
-    """Distinct non-NULL values of a label column, checked to be a small vocabulary."""
-    values = [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct()
-              .limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values")
-    return sorted(values)
-
-
-def fill_grid(df: DataFrame, row_keys, column: str, value: str, fill=None,
-              columns=None, max_values: int = MAX_GRID_COLUMNS) -> DataFrame:
-    """Every observed row key with every value of ``column``: ``value`` where ``df`` has
-    the pair, ``fill`` elsewhere.
-
-    ``df`` holds at most one row per (row keys, column). Each row key gathers its own
-    (column, value) pairs, at most one per vocabulary entry, and expands them against the
-    vocabulary, so no join multiplies tables."""
+    ``df`` is an aggregated table with at most one row per (row keys, column). Its labels stay
+    in Spark, in one array that every row key is expanded against, so there may be any
+    number of them."""
     row_keys = list(row_keys)
     if columns is None:
-        # The vocabulary needs one pass over df; checkpointing the (small, aggregated)
-        # long table first keeps that pass from computing df a second time.
+        # Keys, labels and values each read df; the checkpoint keeps it from being computed thrice.
         checkpoint_dir(df.sparkSession)
         df = df.checkpoint()
-    cols = observed_values(df, column, max_values) if columns is None else list(columns)
-    vtype = df.schema[value].dataType.simpleString()
-    ctype = df.schema[column].dataType.simpleString()
-    if not cols:
-        return df.select(*row_keys, column, value).limit(0)
-    per_row = df.groupBy(*row_keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(column), F.col(value)))).alias("_m"))
-    vocab = F.array(*[F.lit(c).cast(ctype) for c in cols])
-
-    def cell(c):
-        got = F.try_element_at(F.col("_m"), c)
-        if fill is not None:
-            got = F.coalesce(got, F.lit(fill).cast(vtype))
-        return F.struct(c.alias(column), got.cast(vtype).alias(value))
-
-    return (per_row.select(*row_keys, F.explode(F.transform(vocab, cell)).alias("_c"))
-            .select(*row_keys, F.col(f"_c.{column}").alias(column), F.col(f"_c.{value}").alias(value)))
-
-
-def to_long(row: DataFrame, ids, columns, name: str, value: str) -> DataFrame:
-    """Unpivot ``columns`` of each row into ``(name, value)`` rows."""
-    return row.unpivot(list(ids), list(columns), name, value)
+        labels = df.agg(F.sort_array(F.collect_set(column))).scalar()
+    else:
+        labels = F.array(*[F.lit(c) for c in columns]).cast(f"array<{df.schema[column].dataType.simpleString()}>")
+    cells = df.select(*row_keys).distinct().select(*row_keys, F.explode(labels).alias(column))
+    keys = [*row_keys, column]
+    found = df.select(*[F.col(k).alias(f"_{i}") for i, k in enumerate(keys)], F.col(value))
+    same = [F.col(k).eqNullSafe(F.col(f"_{i}")) for i, k in enumerate(keys)]
+    got = F.col(value) if fill is None else F.coalesce(value, F.lit(fill).cast(df.schema[value].dataType))
+    return cells.join(found, same, "left").select(*keys, got.alias(value))

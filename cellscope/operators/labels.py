@@ -1,46 +1,14 @@
 """Attaching workbook labels (process, purpose) to measures.
 
-The mappings have one row per workbook, so they grow with the corpus. They are broadcast
-only after a bounded check proves them small, in rows and in bytes (reading at most
-``max_rows + 1`` rows); otherwise the join is a shuffle join on WB. Analyses aggregate the cells to workbook
-grain (or workbook and formula grain) before the join, so the hot workbook reaches the
-join as one pre-aggregated row per key instead of millions of cells; adaptive skew-join
-handling splits what is left of it.
+The mappings have one row per workbook, so they grow with the corpus. Spark broadcasts them
+where their size allows, and otherwise joins by shuffle on WB, where adaptive skew-join
+handling splits a hot workbook. Most analyses aggregate the cells to workbook grain (or workbook
+and formula grain) before the join.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-# Bytes counted per value of a column that is not a string: a generous fixed width.
-_FIXED_VALUE_BYTES = 16
-
-
-def _row_bytes(df: DataFrame):
-    """The bytes of a row's values: the UTF-8 length of text and binary values, a fixed
-    width for other types."""
-    sizes = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
-             if f.dataType.typeName() in ("string", "binary") else F.lit(_FIXED_VALUE_BYTES)
-             for f in df.schema.fields]
-    return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
-
-
-def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = None) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows and, when given, at most ``max_bytes``
-    bytes of values, reading no more than one extra row."""
-    got = df.limit(max_rows + 1).agg(F.count("*").alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
-    return got["n"] <= max_rows and (max_bytes is None or (got["b"] or 0) <= max_bytes)
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``df`` with a broadcast hint if it provably has at most ``max_rows`` rows and
-    ``max_bytes`` bytes of values."""
-    return F.broadcast(df) if has_at_most(df, max_rows, max_bytes) else df
-
-
 def labels(dim: DataFrame, keys=("Process", "Purpose"), required=None) -> DataFrame:
     """Label rows ``WB, *keys`` of a mapping, without rows whose ``required`` labels are
     NULL (all of ``keys`` by default). Repeated rows stay: a workbook listed k times
@@ -57,10 +25,9 @@ def multiplicity(dim: DataFrame) -> DataFrame:
     return dim.where(F.col("WB").isNotNull()).groupBy("WB").agg(F.count("*").alias("k"))
 
 
-def attach(keyed: DataFrame, label_rows: DataFrame, how: str = "inner",
-           broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attach(keyed: DataFrame, label_rows: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows keyed by WB with label rows on WB."""
-    return keyed.join(maybe_broadcast(label_rows, broadcast_rows), "WB", how)
+    return keyed.join(label_rows, "WB", how)
 
 
 def mapped_workbooks(dim: DataFrame) -> DataFrame:

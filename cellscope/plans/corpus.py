@@ -1,6 +1,7 @@
 """Whole-corpus profile: shape, NULLs, cardinality, errors, lengths, function use,
 volatility, operator counts and the most frequent formulas."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,10 +142,20 @@ def top_formulas(cells: DataFrame, k: int = 20) -> DataFrame:
 
 
 def formula_sample(cells: DataFrame, n: int = SAMPLE_ROWS, seed: int = 42) -> DataFrame:
-    """About ``n`` rows: each row kept independently with probability min(1, n / rows)."""
+    """About ``n`` rows: each row kept independently with probability min(1, n / rows).
+
+    The choice hashes the seed with the row's place in its file, so it does not depend on
+    how a scan is split. Rows that do not come straight from files are told apart by their
+    values alone, and equal ones are kept or left together."""
     rows = cells.count()
-    fraction = 1.0 if rows == 0 else min(1.0, n / rows)
-    return cells.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if rows <= n:
+        return cells
+    place = ["_metadata.file_name", "_metadata.row_index"]
+    try:
+        cells.select(*place)
+    except AnalysisException:
+        place = cells.columns
+    return cells.where(F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(1 << 40)) < n / rows * (1 << 40))
 
 
 def formula_features(cells: DataFrame, width: int = 20) -> DataFrame:

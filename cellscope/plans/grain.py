@@ -61,15 +61,14 @@ def workbook_grain(cells: DataFrame, **aggs) -> DataFrame:
     return cells.where(F.col("WB").isNotNull()).groupBy("WB").agg(*[e.alias(n) for n, e in aggs.items()])
 
 
-def rollup(grain: DataFrame, label_rows: DataFrame, keys, sums, distinct: str = None,
-           broadcast_rows: int = lb.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def rollup(grain: DataFrame, label_rows: DataFrame, keys, sums, distinct: str = None) -> DataFrame:
     """Sum ``sums`` of a workbook grain per label group ``keys``; with ``distinct``, also
     count the distinct non-NULL values of that grain column per group as ``unique``.
 
     A workbook with k label rows contributes k times to the sums, as in a row-level
     join; repeats do not change distinct counts."""
     keys = list(keys)
-    joined = lb.attach(grain, label_rows, "inner", broadcast_rows)
+    joined = lb.attach(grain, label_rows)
     if distinct is None:
         return joined.groupBy(*keys).agg(*[F.sum(s).cast("bigint").alias(s) for s in sums])
     per_value = joined.groupBy(*keys, distinct).agg(*[F.sum(s).alias(s) for s in sums])
@@ -77,21 +76,13 @@ def rollup(grain: DataFrame, label_rows: DataFrame, keys, sums, distinct: str =
                                         F.count(distinct).alias("unique"))
 
 
-def rollup_texts(cells: DataFrame, label_rows: DataFrame, keys, counter: str, text: str,
-                 broadcast_rows: int = lb.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def rollup_texts(cells: DataFrame, label_rows: DataFrame, keys, counter: str, text: str) -> DataFrame:
     """``rollup`` of the (workbook, ``text``) grain with one counter, for a text that is
     nearly unique per cell (A1 formulas, whose references change from cell to cell), where
-    that grain is about as large as the cells.
-
-    When the labels are proven small they are attached to the cells in each task
-    (broadcast), and the cells are aggregated once per (labels, text): one shuffle of the
-    text instead of two. Otherwise the cells are first aggregated per (workbook, text), so
-    a hot workbook reaches the shuffle join as one row per distinct text."""
+    that grain is about as large as the cells: the labels are attached to the cells first,
+    which are then aggregated once per (labels, text)."""
     keys = list(keys)
-    if not lb.has_at_most(label_rows, broadcast_rows, lb.DEFAULT_BROADCAST_BYTES):
-        return rollup(formula_grain(cells, [counter], keys=("WB", text)), label_rows, keys, [counter], text,
-                      broadcast_rows)
-    joined = cells.where(F.col("WB").isNotNull()).join(F.broadcast(label_rows), "WB", "inner")
+    joined = lb.attach(cells.where(F.col("WB").isNotNull()), label_rows)
     per_value = joined.groupBy(*keys, text).agg(COUNTERS[counter]().alias(counter))
     return per_value.groupBy(*keys).agg(F.sum(counter).cast("bigint").alias(counter), F.count(text).alias("unique"))
 

@@ -32,7 +32,7 @@ def mapping_coverage(cells: DataFrame, meta: DataFrame, process_map: DataFrame)
 
     def coverage(dim: DataFrame, name: str) -> DataFrame:
         listed = lb.mapped_workbooks(dim).withColumn("_listed", F.lit(True))
-        joined = per_wb.join(lb.maybe_broadcast(listed), "WB", "left")
+        joined = per_wb.join(listed, "WB", "left")
         unmapped = F.col("_listed").isNull()
         return joined.agg(
             F.count("*").alias("workbooks"), F.count_if(unmapped).alias("unmapped_workbooks"),
@@ -118,3 +118,14 @@ FROM a JOIN b ON a.WB = b.WB LEFT JOIN c ON c.WB = a.WB
 WHERE a.meta_processes <> b.map_processes
 ORDER BY n_cells DESC, a.WB
 """
+
+
+def mapping_quarantine(files: DataFrame) -> DataFrame:
+    """``job, path, reason``: the current files that ``mapping_ingest`` (which needs the first sheet)
+    or ``process_map_ingest`` (which needs ``Sheet1``) cannot decode, one row per job and file."""
+    current = xlsx.current_files(files)
+
+    def failed(job: str, columns, sheet: str = None) -> DataFrame:
+        return (xlsx.decode(current, columns, sheet).where(F.col("error").isNotNull())
+                .select(F.lit(job).alias("job"), "path", F.col("error").alias("reason")))
+    return failed("mapping_ingest", ["WB"]).unionByName(failed("process_map_ingest", ["WB"], "Sheet1"))

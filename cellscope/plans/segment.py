@@ -39,8 +39,8 @@ def segment_volume_stats(cells: DataFrame, meta: DataFrame) -> DataFrame:
 def segment_volume_stats_matrix(cells: DataFrame, meta: DataFrame) -> DataFrame:
     """``Process, Purpose, total_formulas`` on the full process by purpose grid, NULL
     where a segment has no row."""
-    vol = segment_volume_stats(cells, meta).select(*SEG, "total_formulas")
-    return grid.fill_grid(vol, ["Process"], "Purpose", "total_formulas", fill=None)
+    per = rollup(workbook_grain(cells, a1=F.count("FormulaA1")), segment_labels(meta), SEG, ["a1"])
+    return grid.fill_grid(per.withColumnRenamed("a1", "total_formulas"), ["Process"], "Purpose", "total_formulas", fill=None)
 
 
 def segment_error_mix(cells: DataFrame, meta: DataFrame) -> DataFrame:

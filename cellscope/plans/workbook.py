@@ -84,7 +84,7 @@ def top_error_workbooks(cells: DataFrame, meta: DataFrame, k: int = 10) -> DataF
     both numbers are that count. Distinct (WB, error) pairs are formed first, so only
     they meet the mapping, as a semi-join."""
     pairs = (_books(cells).where(F.col("ErrorType").isNotNull()).select("WB", "ErrorType").distinct())
-    mapped = pairs.join(lb.maybe_broadcast(lb.mapped_workbooks(meta)), "WB", "left_semi")
+    mapped = pairs.join(lb.mapped_workbooks(meta), "WB", "left_semi")
     per = mapped.groupBy("WB").agg(F.count("*").alias("count")).withColumn("size", F.col("count"))
     return stats.top_k(per, k, F.desc("count"), "WB")
 

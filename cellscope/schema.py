@@ -43,8 +43,4 @@ INDUSTRY_ERROR_RATE = "8.2%"
 # Advice per function family, as quoted in the recommendations.
 DSL_ADVICE = {
     "VLOOKUP": "Type-safe joins with schema validation",
-    "INDEX-MATCH": "Native relationship navigation",
-    "INDIRECT": "Compile-time reference resolution",
-    "RAND": "Controlled random generators with seed management",
-    "TODAY/NOW": "Immutable timestamp injection",
 }

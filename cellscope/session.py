@@ -58,8 +58,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def job_root(spark: SparkSession, job: str) -> str:
     """The folder holding the runs of a job: under the setting ``spark.cellscope.output.dir``
-    when present, otherwise under the checkpoint folder."""
-    base = spark.conf.get("spark.cellscope.output.dir", None) or os.path.join(checkpoint_dir(spark), "outputs")
+    when present, otherwise under the folder that ``spark.checkpoint.dir`` names, which is the
+    same for every application (Spark keeps checkpoints in a new folder below it each time)."""
+    base = (spark.conf.get("spark.cellscope.output.dir", None)
+            or os.path.join(spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark), "outputs"))
     return os.path.join(base.rstrip("/"), job)
 
 

@@ -23,8 +23,8 @@ def write_table(df: DataFrame, path: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """CSV with a header row."""
-    df.write.option("header", True).csv(path)
+    """CSV with a header row; blanks at the ends of texts stay."""
+    df.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 

@@ -104,7 +104,11 @@ def read_sheet(content: bytes, sheet: str = None) -> list:
                 node = cell.find("m:is", NS)
                 value = _text(node) if node is not None else None
             elif kind == "s":
-                value = strings[int(v.text)] if v is not None and v.text is not None else None
+                value = None
+                if v is not None and v.text is not None:
+                    if not 0 <= int(v.text) < len(strings):
+                        raise SpreadsheetError(f"cell {ref} points to a missing shared string")
+                    value = strings[int(v.text)]
             elif kind == "b":
                 value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
             else:
@@ -161,11 +165,13 @@ def decode(files: DataFrame, columns, sheet: str = None, keep=()) -> DataFrame:
             out = []
             for i, (path, content) in enumerate(zip(pdf["path"], pdf["content"])):
                 extra = tuple(pdf[k].iloc[i] for k in keep)
+                had = len(out)
                 try:
                     for row in table_rows(bytes(content), columns, sheet):
                         out.append((path, *extra, *row, None))
-                except SpreadsheetError as e:
-                    out.append((path, *extra, *([None] * len(columns)), str(e)))
+                except Exception as e:  # a damaged file can fail in any part of its decoding
+                    del out[had:]
+                    out.append((path, *extra, *([None] * len(columns)), f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(out, columns=["path", *keep, *columns, "error"])
 
     return files.select("path", *keep, "content").mapInPandas(run, schema)

@@ -1,5 +1,4 @@
-"""The size proof behind broadcasting a mapping: it bounds rows and bytes, and a mapping
-over either bound joins by shuffle instead."""
+"""Labels are joined without a job beforehand, and Spark chooses how by their size."""
 
 from cellscope.operators import labels as lb
 
@@ -11,31 +10,11 @@ def _mapping(spark):
     return spark.createDataFrame(rows, "WB string, Process string, Purpose string")
 
 
-def test_row_bound(spark):
-    m = _mapping(spark)
-    assert lb.has_at_most(m, 4)
-    assert not lb.has_at_most(m, 3)
-
-
-def test_byte_bound(spark):
-    m = _mapping(spark)
-    text_bytes = sum(len(v.encode()) for r in m.collect() for v in r if v is not None)
-    assert lb.has_at_most(m, 10, text_bytes)
-    assert not lb.has_at_most(m, 10, text_bytes - 1)
-
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_large_mapping_joins_by_shuffle(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        cells = spark.createDataFrame([("a.xlsx", 3), ("b.xlsx", 5)], "WB string, n bigint")
-        m = lb.labels(_mapping(spark))
-        assert "BroadcastHashJoin" in _plan(lb.attach(cells, m))
-        shuffled = cells.join(lb.maybe_broadcast(m, max_rows=10, max_bytes=8), "WB")
-        assert "BroadcastHashJoin" not in _plan(shuffled)
-        assert sorted(r["n"] for r in shuffled.collect()) == [3, 5]
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_join_starts_no_job_and_follows_the_size(spark):
+    cells = spark.createDataFrame([("a.xlsx", 3), ("b.xlsx", 5)], "WB string, n bigint")
+    spark.sparkContext.setJobGroup("label-join", "building a join")
+    joined = lb.attach(cells, lb.labels(_mapping(spark)))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("label-join")
+    assert sorted(r["n"] for r in joined.collect()) == [3, 5]
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
