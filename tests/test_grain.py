@@ -58,8 +58,8 @@ def test_text_rollup_paths_agree(spark):
     label_rows = meta.where("Process IS NOT NULL AND Purpose IS NOT NULL")
     keys = ["Process", "Purpose"]
     cols = [*keys, "a1", "unique"]
-    broadcast = gr.rollup_texts(cells, label_rows, keys, "a1", "FormulaA1")
-    shuffled = gr.rollup_texts(cells, label_rows, keys, "a1", "FormulaA1", broadcast_rows=0)
-    got = [tuple(r) for r in broadcast.select(*cols).collect()]
-    assert_same_rows(got, [tuple(r) for r in shuffled.select(*cols).collect()])
+    labelled_first = gr.rollup_texts(cells, label_rows, keys, "a1", "FormulaA1")
+    grain_first = gr.rollup(gr.formula_grain(cells, ["a1"], keys=("WB", "FormulaA1")), label_rows, keys, ["a1"], "FormulaA1")
+    got = [tuple(r) for r in labelled_first.select(*cols).collect()]
+    assert_same_rows(got, [tuple(r) for r in grain_first.select(*cols).collect()])
     assert_same_rows(got, [("Finance", "Budget", 7, 6), ("Sales", "Forecast", 2, 1)])
