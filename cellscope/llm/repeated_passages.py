@@ -4,7 +4,7 @@ transforms.
 Every window of ``length`` bytes has an anchor, the smallest hashed run of bytes in it, so equal
 windows have equal anchors wherever they occur. Stretches of text around anchors that several
 documents share meet in buckets. There each shard's stretches have a Burrows-Wheeler
-transform of their own, over symbols of eight bytes; the transforms are merged by refining
+transform of their own, over symbols of 16 bytes; the transforms are merged by refining
 their interleaving one symbol at a time. Once the symbols cover the window's length, each
 interval of equal prefixes is a repeated string, and every document but the smallest in it
 loses those bytes."""
@@ -21,9 +21,9 @@ from cellscope.llm.words import mix, range_hashes, text_blocks
 from cellscope.session import checkpoint_dir
 
 ANCHOR_BYTES = 24
-SYMBOL = 8
-#: Text of about this size is in a bucket, and is merged at a time.
-BUCKET_BYTES, MERGE_BYTES = 2 << 20, 1 << 20
+SYMBOL = 16
+#: Text of about this size is in a bucket, and is merged at a time (so little that it stays in the processor's cache).
+BUCKET_BYTES, MERGE_BYTES = 2 << 20, 1 << 17
 ANCHORS = "bucket int, shard int, anchors binary, several binary"
 SHARED = "bucket int, shard int, shared binary"
 STRETCHES = "bucket int, shard int, anchors binary, numbers binary, docs binary, sizes binary, bytes binary"
@@ -60,7 +60,8 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Stretches:
     start[1:] &= (at[1:] != at[:-1]) | ~inside[:-1] | (text[1:] != text[:-1])
     first = np.flatnonzero(start)
     number = np.diff(np.r_[np.cumsum(inside)[first] - 1, inside.sum()])
-    return Stretches(first, number, text[first], runs[at[first]], range_hashes(data, first, first + number + length - 1))
+    # The smallest of many hashes is a small one; mixed again, anchors spread evenly over buckets.
+    return Stretches(first, number, text[first], mix(runs[at[first]]), range_hashes(data, first, first + number + length - 1))
 
 
 def _bucket(anchor: np.ndarray, buckets: int) -> np.ndarray:
@@ -95,10 +96,37 @@ def _anchors_of(docs: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stable(keys: np.ndarray) -> np.ndarray:
-    """Stable order of keys below 2 ** 32."""
-    packed = keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64)
+    """Stable order of keys from 0 on; packed with their places where both fit, which sorts faster."""
+    wide = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + wide > 64:
+        return np.argsort(keys, kind="stable")
+    packed = keys.astype(np.uint64) << np.uint64(wide) | np.arange(len(keys), dtype=np.uint64)
     packed.sort()
-    return (packed & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return (packed & np.uint64((1 << wide) - 1)).view(np.int64)
+
+
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before; the first does."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return new
+
+
+def _symbols(data: np.ndarray, n: int, size: int) -> np.ndarray:
+    """Numbers from 1 on, in byte order, of the ``size`` bytes from each of the first ``n`` places;
+    long symbols are numbered as pairs of overlapping halves."""
+    if size <= 4:
+        value = np.zeros(n, np.int64)
+        for i in range(size):
+            value = value << 8 | data[i:i + n]
+    else:
+        half = (size + 1) // 2
+        part = _symbols(data, n + size - half, half)
+        value = part[:n] * (int(part.max()) + 1) + part[size - half:]
+    order = _stable(value)
+    out = np.empty(n, np.int64)
+    out[order] = np.cumsum(_changes(value[order]))
+    return out
 
 
 def repeated_windows(data: np.ndarray, sizes: np.ndarray, shard: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,43 +137,37 @@ def repeated_windows(data: np.ndarray, sizes: np.ndarray, shard: np.ndarray, doc
     string = np.repeat(np.arange(len(sizes)), wide)
     offset = np.arange(len(string)) - start[string]
     padded = np.zeros(len(string) + SYMBOL, np.uint8)
-    real = offset < sizes[string]
+    real, inner = offset < sizes[string], offset >= SYMBOL
     padded[:len(string)][real] = data
-    symbol = np.zeros(len(string), np.uint64)
-    for i in range(SYMBOL):
-        symbol = symbol << np.uint64(8) | padded[i:i + len(string)]
-    lead = np.where(real, (symbol >> np.uint64(64 - 8 * (length % SYMBOL or SYMBOL))) + np.uint64(1), 0)
-    # Symbols in order as small numbers; 0 is the end of a string.
-    code = np.zeros(len(string), np.int64)
-    code[real] = np.unique(symbol[real], return_inverse=True)[1] + 1
-    lead = np.unique(lead, return_inverse=True)[1]
-    ends = np.flatnonzero(~real)
-    owner = shard[string]
-    own_code = np.unique(owner * (code.max() + 1) + code, return_inverse=True)[1]
+    ends = np.flatnonzero(~real)  # symbol 0
+    code = _symbols(padded, len(string), SYMBOL) * real
+    lead = _symbols(padded, len(string), length % SYMBOL or SYMBOL) * real
+    owner = np.unique(shard, return_inverse=True)[1][string]
+    own_code = owner * (int(code.max()) + 1) + code
     # Each shard's transform: sort its suffixes, symbol by symbol from the end of the strings.
-    order = np.arange(len(string))
+    order = ends
     for _ in range(-(-int(wide.max()) // SYMBOL)):
-        items = np.r_[ends, order[offset[order] >= SYMBOL] - SYMBOL]
+        items = np.r_[ends, order[inner[order]] - SYMBOL]
         order = items[_stable(own_code[items])]
-    before = np.where(offset[order] >= SYMBOL, code[order - SYMBOL], -1)
+    before = np.where(inner[order], code[order - SYMBOL], -1)
     # Merge them: only the interleaving of shards and the symbols before each suffix are used.
-    step = _stable(lead[order])
-    from_shard, group = owner[order][step], np.cumsum(np.r_[0, np.diff(lead[order][step]) != 0])
+    own_lead = lead[order]
+    step = _stable(own_lead)
+    from_shard, group = owner[order][step], np.cumsum(_changes(own_lead[step]))
     for _ in range((length - 1) // SYMBOL):
         slots = _stable(from_shard)
         symbols = np.empty_like(before)
         symbols[slots] = before
         going = np.flatnonzero(symbols >= 0)
         going = going[_stable(symbols[going])]
-        new = np.r_[True, (np.diff(symbols[going]) != 0) | (np.diff(group[going]) != 0)]
         from_shard = np.r_[owner[ends], from_shard[going]]
-        group = np.r_[np.zeros(len(ends), np.int64), np.cumsum(new)]
+        group = np.r_[np.zeros(len(ends), np.int64), np.cumsum(_changes(symbols[going], group[going]))]
     suffix = np.empty_like(order)
     suffix[_stable(from_shard)] = order
     whole = offset[suffix] + length <= sizes[string[suffix]]
     suffix, group = suffix[whole], group[whole]
     owner_doc = docs[string[suffix]]
-    starts = np.flatnonzero(np.r_[True, np.diff(group) != 0])
+    starts = np.flatnonzero(_changes(group))
     smallest = np.repeat(np.minimum.reduceat(owner_doc, starts), np.diff(np.r_[starts, len(group)]))
     found = suffix[smallest < owner_doc]
     return string[found], offset[found]
