@@ -22,8 +22,10 @@ from cellscope.session import checkpoint_dir
 
 ANCHOR_BYTES = 24
 SYMBOL = 16
-#: Text of about this size is in a bucket, and is merged at a time (so little that it stays in the processor's cache).
-BUCKET_BYTES, MERGE_BYTES = 2 << 20, 1 << 17
+#: Text of about this size is in a bucket.
+BUCKET_BYTES = 2 << 20
+#: Text of about this size is searched or merged at a time, so little that it stays in the processor's cache.
+PIECE_BYTES = 1 << 16
 ANCHORS = "bucket int, shard int, anchors binary, several binary"
 SHARED = "bucket int, shard int, shared binary"
 STRETCHES = "bucket int, shard int, anchors binary, numbers binary, docs binary, sizes binary, bytes binary"
@@ -45,23 +47,22 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Stretches:
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return Stretches(none, none, none, none.astype(np.uint64), none.astype(np.uint64))
-    places = np.arange(len(data) - ANCHOR_BYTES + 1)
-    runs = range_hashes(data, places, places + ANCHOR_BYTES)
+    number = len(data) - ANCHOR_BYTES + 1
+    runs = range_hashes(data, slice(number), slice(ANCHOR_BYTES, None))
     low = np.uint64((1 << max(20, int(len(data)).bit_length())) - 1)
-    least, have, want = (runs & ~low) | places.astype(np.uint64), 1, length - ANCHOR_BYTES + 1
+    least, have, want = (runs & ~low) | np.arange(number, dtype=np.uint64), 1, length - ANCHOR_BYTES + 1
     while have < want:
         step = min(have, want - have)
         least = np.minimum(least[:len(least) - step], least[step:])
         have += step
     at = (least & low).astype(np.int64)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(at)]
-    inside = np.arange(len(at)) + length <= offsets[1:][text]
+    inside = np.arange(length, len(data) + 1) <= np.repeat(offsets[1:], np.diff(offsets))[:len(at)]
     start = inside.copy()
-    start[1:] &= (at[1:] != at[:-1]) | ~inside[:-1] | (text[1:] != text[:-1])
+    start[1:] &= (at[1:] != at[:-1]) | ~inside[:-1]
     first = np.flatnonzero(start)
     number = np.diff(np.r_[np.cumsum(inside)[first] - 1, inside.sum()])
     # The smallest of many hashes is a small one; mixed again, anchors spread evenly over buckets.
-    return Stretches(first, number, text[first], mix(runs[at[first]]), range_hashes(data, first, first + number + length - 1))
+    return Stretches(first, number, np.searchsorted(offsets, first, "right") - 1, mix(runs[at[first]]), range_hashes(data, first, first + number + length - 1))
 
 
 def _bucket(anchor: np.ndarray, buckets: int) -> np.ndarray:
@@ -82,7 +83,7 @@ def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def _anchors_of(docs: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     """A shard's distinct anchors, sorted, and whether several of its documents have each."""
     ids, anchors, texts = docs.column("doc_id").to_numpy(), [], []
-    for rows, data, offsets in text_blocks(docs):
+    for rows, data, offsets in text_blocks(docs, limit=PIECE_BYTES):
         own = stretches(data, offsets, length)
         anchors.append(own.anchor)
         texts.append(ids[rows][own.text])
@@ -123,6 +124,8 @@ def _symbols(data: np.ndarray, n: int, size: int) -> np.ndarray:
         half = (size + 1) // 2
         part = _symbols(data, n + size - half, half)
         value = part[:n] * (int(part.max()) + 1) + part[size - half:]
+    if size <= 2:
+        return value + 1
     order = _stable(value)
     out = np.empty(n, np.int64)
     out[order] = np.cumsum(_changes(value[order]))
@@ -149,23 +152,22 @@ def repeated_windows(data: np.ndarray, sizes: np.ndarray, shard: np.ndarray, doc
     for _ in range(-(-int(wide.max()) // SYMBOL)):
         items = np.r_[ends, order[inner[order]] - SYMBOL]
         order = items[_stable(own_code[items])]
-    before = np.where(inner[order], code[order - SYMBOL], -1)
+    before = np.where(inner[order], code[order - SYMBOL], 0)
     # Merge them: only the interleaving of shards and the symbols before each suffix are used.
-    own_lead = lead[order]
-    step = _stable(own_lead)
-    from_shard, group = owner[order][step], np.cumsum(_changes(own_lead[step]))
-    for _ in range((length - 1) // SYMBOL):
-        slots = _stable(from_shard)
-        symbols = np.empty_like(before)
-        symbols[slots] = before
-        going = np.flatnonzero(symbols >= 0)
-        going = going[_stable(symbols[going])]
-        from_shard = np.r_[owner[ends], from_shard[going]]
-        group = np.r_[np.zeros(len(ends), np.int64), np.cumsum(_changes(symbols[going], group[going]))]
-    suffix = np.empty_like(order)
-    suffix[_stable(from_shard)] = order
-    whole = offset[suffix] + length <= sizes[string[suffix]]
-    suffix, group = suffix[whole], group[whole]
+    # Suffixes so many bytes into a whole window take part; each step goes back by one symbol.
+    into, windows = offset[order], (sizes - length + 1)[string[order]]
+    steps = range((length - 1) // SYMBOL * SYMBOL, -1, -SYMBOL)
+    rows = [np.flatnonzero((into >= step) & (into < step + windows)) for step in steps]
+    first = order[rows[0]]
+    merged = _stable(lead[first])
+    from_shard, group = owner[first][merged], np.cumsum(_changes(lead[first][merged]))
+    for own in rows[:-1]:
+        symbols = np.empty_like(own)
+        symbols[_stable(from_shard)] = before[own]
+        merged = _stable(symbols)
+        from_shard, group = from_shard[merged], np.cumsum(_changes(symbols[merged], group[merged]))
+    suffix = np.empty_like(from_shard)
+    suffix[_stable(from_shard)] = order[rows[-1]]
     owner_doc = docs[string[suffix]]
     starts = np.flatnonzero(_changes(group))
     smallest = np.repeat(np.minimum.reduceat(owner_doc, starts), np.diff(np.r_[starts, len(group)]))
@@ -213,7 +215,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         shared = known[np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=b - a).astype(bool)
                                        for x, a, b in zip(bits, bounds[:-1], bounds[1:])] or [np.zeros(0, bool)])]
         found, number = [], 0
-        for rows, data, offsets in text_blocks(docs):
+        for rows, data, offsets in text_blocks(docs, limit=PIECE_BYTES):
             own = stretches(data, offsets, length)
             at = np.minimum(np.searchsorted(shared, own.anchor), len(shared) - 1)
             keep = np.flatnonzero(shared[at] == own.anchor) if len(shared) else np.zeros(0, np.int64)
@@ -245,7 +247,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         start = np.cumsum(size) - size
         order = np.argsort(anchor, kind="stable")
         # Whole anchors at a time, up to a bounded size of text.
-        piece = (np.cumsum(size[order]) - size[order]) // MERGE_BYTES
+        piece = (np.cumsum(size[order]) - size[order]) // PIECE_BYTES
         first = np.flatnonzero(np.r_[True, np.diff(anchor[order]) != 0])
         piece = np.repeat(piece[first], np.diff(np.r_[first, len(order)]))
         windows = np.zeros(len(size), np.uint32)
@@ -262,7 +264,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         ids = with_ids(docs).column("doc_id").to_numpy()
         numbers = np.concatenate([np.frombuffer(x, np.uint32) for x in repeats.column("numbers").to_pylist()] or [np.zeros(0, np.uint32)])
         windows = np.concatenate([np.frombuffer(x, np.uint32) for x in repeats.column("windows").to_pylist()] or [np.zeros(0, np.uint32)])
-        blocks = [(rows, data, offsets, stretches(data, offsets, length)) for rows, data, offsets in text_blocks(docs)]
+        blocks = [(rows, data, offsets, stretches(data, offsets, length)) for rows, data, offsets in text_blocks(docs, limit=PIECE_BYTES)]
         key = np.concatenate([mix(x[3].anchor) ^ x[3].content for x in blocks] or [np.zeros(0, np.uint64)])
         doc = np.concatenate([ids[x[0]][x[3].text] for x in blocks] or [np.zeros(0, np.int64)])
         _, same = np.unique(key, return_inverse=True)
@@ -272,11 +274,13 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         mask = np.where(doc > smallest[same], np.uint32(0xFFFFFFFF), repeated[same])
         out, number = [], 0
         for rows, data, offsets, own in blocks:
-            count = own.windows
-            window = np.repeat(own.first - (np.cumsum(count) - count), count) + np.arange(count.sum())
-            nth = (window - np.repeat(own.first, count)).astype(np.uint32)
-            hit = window[(np.repeat(mask[number:number + len(count)], count) >> nth & 1).astype(bool)]
-            number += len(count)
+            own_mask = mask[number:number + len(own.first)]
+            number += len(own.first)
+            some = np.flatnonzero(own_mask)
+            first, count = own.first[some], own.windows[some]
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            removed = np.repeat(own_mask[some], count) >> nth.astype(np.uint32) & 1 > 0
+            hit = (np.repeat(first, count) + nth)[removed]
             edge = np.zeros(len(data) + length + 1, np.int32)
             edge[hit] += 1
             edge[hit + length] -= 1
