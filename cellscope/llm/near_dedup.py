@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.llm.steps import written
 from cellscope.llm.words import mix, shingles, text_blocks, word_hashes
 from cellscope.session import checkpoint_dir
 
@@ -97,33 +98,36 @@ def shingle_sets(size: int):
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets have the similarity."""
+    """The rows of pairs ``a, b`` whose full sets have the similarity."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("one")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("two")), "b")
-            .select("a", "b", F.size(F.array_intersect("one", "two")).cast("long").alias("common"),
+            .select(*pairs.columns, F.size(F.array_intersect("one", "two")).cast("long").alias("common"),
                     (F.size("one") + F.size("two")).cast("long").alias("total")))
-    return both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b").checkpoint()
+    return written(both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select(*pairs.columns))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number and hash sum of the edges, which tell whether a step changed them."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
 
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the undirected links ``a, b``; the component is its
     smallest node. Alternates linking each node's larger neighbours, then its smaller ones,
     to the smallest, until every node links straight to its component."""
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
-    state = None
-    while True:
+    edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    before, now = None, _fingerprint(edges)
+    while now != before:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         linked = edges.join(least, "u")
-        edges = (linked.select("u", F.col("m").alias("v"))
-                 .unionByName(linked.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct().checkpoint())
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                edges.select(F.col("v").alias("node"), F.col("v").alias("component"))).distinct()
-        state = now
+        edges = written(linked.select("u", F.col("m").alias("v"))
+                        .unionByName(linked.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct())
+        before, now = now, _fingerprint(edges)
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component"))).distinct()
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -139,40 +143,43 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: float = 0.8
     checkpoint_dir(documents.sparkSession)
     percent = round(100 * similarity)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    signed = documents.mapInArrow(signatures(size), SIGNATURE).checkpoint()
+    signed = written(documents.mapInArrow(signatures(size), SIGNATURE))
     key = ["low", "high", "n_shingles"]
-    classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
-               .agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")).checkpoint())
+    classes = written(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
+                      .agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")))
     entries = classes.select("class_id", "n_shingles", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    entries = entries.join(shared, "band").checkpoint()
+    entries = written(entries.join(shared, "band"))
     asked = entries.select(F.col("class_id").alias("doc_id")).distinct()
-    sets = (documents.join(asked, "doc_id", "left_semi").select("doc_id", "text")
-            .mapInArrow(shingle_sets(size), SETS).dropDuplicates(["doc_id"]).checkpoint())
+    sets = (documents.join(asked, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+            .mapInArrow(shingle_sets(size), SETS).checkpoint())
     different = [f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(BITS // 64)]
     near = (f"{' + '.join(different[:8])} <= {most_different_bits(similarity, 512)}"
             f" and {' + '.join(different)} <= {most_different_bits(similarity)}")
     close = f"least(x.n_shingles, y.n_shingles) * 100 >= greatest(x.n_shingles, y.n_shingles) * {percent}"
     bits = sets.select("doc_id", "bits")
     first = entries.groupBy("band").agg(F.min(F.struct("class_id", "n_shingles")).alias("first")).select("band", "first.*")
-    pairs = (entries.alias("y").join(first.alias("x"), "band").where("x.class_id < y.class_id").where(close)
-             .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).checkpoint().distinct())
-    pairs = (pairs.join(bits.alias("x"), F.col("a") == F.col("x.doc_id")).join(bits.alias("y"), F.col("b") == F.col("y.doc_id"))
-             .where(near).select("a", "b").checkpoint())
+    pairs = written(entries.alias("y").join(first.alias("x"), "band").where("x.class_id < y.class_id").where(close)
+                    .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).distinct())
+    pairs = written(pairs.join(bits.alias("x"), F.col("a") == F.col("x.doc_id")).join(bits.alias("y"), F.col("b") == F.col("y.doc_id"))
+                    .where(near).select("a", "b"))
     links = _confirmed(pairs, sets, percent)
-    groups = components(links)
+    groups = written(components(links))
     # Bands whose members are not yet all in one group may hold further links between groups.
-    entries = (entries.join(groups, entries["class_id"] == groups["node"], "left")
-               .withColumn("label", F.coalesce("component", "class_id")).drop("node", "component").checkpoint())
+    entries = written(entries.join(groups, entries["class_id"] == groups["node"], "left")
+                      .withColumn("label", F.coalesce("component", "class_id")).drop("node", "component"))
     mixed = entries.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("band")
     left = (entries.join(mixed, "band").join(classes.select("class_id", "bands"), "class_id")
             .join(bits, F.col("class_id") == F.col("doc_id")))
     once = "array_intersect(x.bands, y.bands)[0] = x.band"  # of all bands that a pair shares, the first counts
     unlinked = f"x.band = y.band and x.class_id < y.class_id and x.label <> y.label and {close} and {near} and {once}"
-    pairs = (left.alias("x").join(left.alias("y"), F.expr(unlinked))
-             .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).checkpoint())
-    groups = components(links.unionByName(_confirmed(pairs, sets, percent))).checkpoint()
+    pairs = written(left.alias("x").join(left.alias("y"), F.expr(unlinked))
+                    .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"),
+                            F.col("x.label").alias("one_group"), F.col("y.label").alias("other_group")))
+    joined = components(_confirmed(pairs, sets, percent).select(F.col("one_group").alias("a"), F.col("other_group").alias("b")))
+    joined = joined.select(F.col("node").alias("label"), F.col("component").alias("joined"))
     result = signed.select("doc_id", *key).join(classes.select("class_id", *key), key, "left")
     result = (result.join(groups, F.col("class_id") == F.col("node"), "left")
-              .withColumn("component_id", F.coalesce("component", "class_id", "doc_id")))
+              .withColumn("label", F.coalesce("component", "class_id")).join(joined, "label", "left")
+              .withColumn("component_id", F.coalesce("joined", "label", "doc_id")))
     return result.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))

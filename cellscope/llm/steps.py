@@ -1,0 +1,19 @@
+"""Intermediate tables of jobs with several steps."""
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from cellscope.session import checkpoint_dir
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept as a table in the shared checkpoint folder.
+
+    It cuts lineage as a checkpoint does and survives lost executors alike. Spark also knows the
+    table's size when it plans joins, and later steps read only the columns they use. Rows with
+    long arrays are better off in a checkpoint, which is read row by row."""
+    spark = rows.sparkSession
+    path = f"{checkpoint_dir(spark)}/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
