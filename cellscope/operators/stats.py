@@ -194,6 +194,18 @@ def weighted_values(df: DataFrame, column: str) -> DataFrame:
     return df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count("*").alias("w"))
 
 
+def describe_counts(df: DataFrame, column: str, percentiles=(0.25, 0.5, 0.75)) -> DataFrame:
+    """As ``describe`` for a column of small whole numbers, in one pass over the input: the
+    statistics come from the number of rows of each distinct value, of which there are few."""
+    v, w, n = F.col("v"), F.col("w"), F.col("count")
+    sums = weighted_values(df, column).agg(
+        F.coalesce(F.sum("w"), F.lit(0)).alias("count"), F.sum(v * w).alias("total"), F.sum(v * v * w).alias("squares"),
+        F.min("v").alias("min"), F.max("v").alias("max"), F.percentile(v, list(percentiles), w).alias("p"))
+    variance = F.try_divide(F.col("squares") - F.try_divide(F.col("total") * F.col("total"), n), n - 1)
+    return sums.select("count", F.try_divide(F.col("total"), n).alias("mean"), F.sqrt(variance).alias("std"), "min",
+                       *[F.col("p")[i].alias(f"p{int(round(q * 100))}") for i, q in enumerate(percentiles)], "max")
+
+
 def histogram(df: DataFrame, column: str, bins: int, lo: float = None, hi: float = None) -> DataFrame:
     """``bin, lo, hi, n`` for ``bins`` equal-width bins, empty bins included.
 

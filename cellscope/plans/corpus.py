@@ -115,7 +115,7 @@ def _ops(cells: DataFrame) -> DataFrame:
 
 def op_count_stats(cells: DataFrame, percentiles=(0.5, 0.9, 0.99)) -> DataFrame:
     """Summary statistics of the arithmetic operator count per formula."""
-    return stats.describe(_ops(cells), "ops", percentiles)
+    return stats.describe_counts(_ops(cells), "ops", percentiles)
 
 
 def op_count_histogram(cells: DataFrame, top: int = 19, sample_rows: int = None, seed: int = 42) -> DataFrame:

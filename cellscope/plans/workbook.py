@@ -45,11 +45,12 @@ def workbook_unique_formulas(cells: DataFrame) -> DataFrame:
     return _books(cells).groupBy("WB").agg(F.count_distinct("FormulaR1C1").alias("unique_r1c1"))
 
 
-def workbook_unique_formulas_approx(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As ``workbook_unique_formulas`` with a HyperLogLog estimate per workbook; no
-    shuffle of formula texts."""
-    return _books(cells).groupBy("WB").agg(
-        F.approx_count_distinct("FormulaR1C1", rsd).cast("bigint").alias("unique_r1c1"))
+def workbook_unique_formulas_approx(cells: DataFrame) -> DataFrame:
+    """As ``workbook_unique_formulas``, counting distinct 64-bit hashes, so that no formula text
+    is shuffled; only texts of one workbook with equal hashes make the count too small."""
+    text_hash = F.when(F.col("FormulaR1C1").isNotNull(), F.xxhash64("FormulaR1C1"))
+    return (_books(cells).select("WB", text_hash.alias("text_hash")).groupBy("WB")
+            .agg(F.count_distinct("text_hash").cast("bigint").alias("unique_r1c1")))
 
 
 def workbook_unique_formulas_stats(cells: DataFrame, decimals: int = 0) -> DataFrame:

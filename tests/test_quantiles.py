@@ -56,3 +56,12 @@ def test_gathered_values_stay_under_the_limit(spark, monkeypatch):
 
 def test_no_values(spark):
     assert stats.exact_quantiles(_values(spark, []), 0, [0.5]) == [None]
+
+
+@pytest.mark.parametrize("values", [[], [None], [3], [0, 0, 1, 2, 2, 2, 9, None], list(range(50)) * 3])
+def test_statistics_of_counts_equal_those_of_rows(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "ops int")
+    qs = (0.5, 0.9, 0.99)
+    got, want = stats.describe_counts(df, "ops", qs), stats.describe(df, "ops", qs)
+    assert got.dtypes == want.dtypes
+    assert list(got.first()) == [None if x is None else pytest.approx(x) for x in want.first()]
