@@ -191,6 +191,10 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     def with_ids(docs: pa.Table) -> pa.Table:
         return docs.set_column(docs.schema.get_field_index("doc_id"), "doc_id", docs.column("doc_id").fill_null(2 ** 63 - 1))
 
+    def in_order(docs: pa.Table) -> pa.Table:
+        # Stretches are numbered in two reads of a shard, and Spark may give its rows in another order each time.
+        return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
     def anchors(docs: pa.Table) -> pa.Table:
         found, several = _anchors_of(with_ids(docs), length)
         own, bounds = _by_bucket(found, buckets)
@@ -207,7 +211,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
                         ["bucket", "shard", "shared"])
 
     def send(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        docs = with_ids(docs)
+        docs = with_ids(in_order(docs))
         ids = docs.column("doc_id").to_numpy()
         known, _ = _anchors_of(docs, length)
         _, bounds = _by_bucket(known, buckets)
@@ -261,6 +265,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         return pa.table([sent.column("shard"), _cut(numbers[kept], cut), _cut(windows[kept], cut)], ["shard", "numbers", "windows"])
 
     def cut_out(docs: pa.Table, repeats: pa.Table) -> pa.Table:
+        docs = in_order(docs)
         ids = with_ids(docs).column("doc_id").to_numpy()
         numbers = np.concatenate([np.frombuffer(x, np.uint32) for x in repeats.column("numbers").to_pylist()] or [np.zeros(0, np.uint32)])
         windows = np.concatenate([np.frombuffer(x, np.uint32) for x in repeats.column("windows").to_pylist()] or [np.zeros(0, np.uint32)])

@@ -1,12 +1,15 @@
 """The training-data operators against brute-force versions, on small texts made up here."""
 
 import hashlib
+import itertools
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from cellscope.llm import (chat, decontamination, exact_dedup, language_id, mixing, near_dedup, pitman_yor,
                            repeated_passages, token_counts, toxicity)
@@ -72,6 +75,27 @@ def test_repeated_passages(spark, monkeypatch, shard):
     assert sorted(map(tuple, got)) == removed(texts)
 
 
+def test_repeated_passages_with_rows_in_another_order_at_each_read(spark, monkeypatch):
+    """Spark does not promise the order of a group's rows, so each step here gets its own."""
+    seeds = itertools.count()
+
+    def mixed(table, seed):
+        return table.take(np.random.default_rng(seed).permutation(table.num_rows))
+
+    def one(self, f, schema, apply=GroupedData.applyInArrow):
+        seed = next(seeds)
+        return apply(self, lambda rows: f(mixed(rows, seed)), schema)
+
+    def two(self, f, schema, apply=PandasCogroupedOps.applyInArrow):
+        seed = next(seeds)
+        return apply(self, lambda left, right: f(mixed(left, seed), mixed(right, seed)), schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", one)
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", two)
+    texts = random_texts(40, 3)
+    assert sorted(map(tuple, repeated_passages.remove_repeats(frame(spark, texts)).collect())) == removed(texts)
+
+
 def test_near_duplicates(spark):
     texts = random_texts(60, 4)
     texts += [t + " end" for t in texts[:20]] + texts[5:9]
