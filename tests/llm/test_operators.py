@@ -203,6 +203,23 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert judged.where("toxic = predicted").count() >= 0.95 * judged.count()
 
 
+def test_toxicity_threshold_holds_when_clean_texts_are_sampled(spark):
+    """Made up: "slur" stands for an insult, and "rude" is in half of the toxic texts but in more clean ones."""
+    rng = random.Random(2)
+    rows = []
+    for i in range(3000):
+        toxic = int(i % 10 == 0)
+        sign = ("slur" if i % 20 == 0 else "rude") if toxic else ("rude" if i % 10 < 3 else "calm")
+        own = [rng.choice(["house", "street", "window", "garden"]) for _ in range(10)]
+        own[rng.randrange(10)] = sign
+        rows.append((i, " ".join(own), "en", toxic))
+    all_rows = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    for most in (3000, 300):
+        model = toxicity.fit(all_rows.drop("toxic"), all_rows.select("doc_id", "toxic"), max_documents=most)
+        judged = toxicity.score(spark.createDataFrame([(1, "house slur street"), (2, "house rude street")], "doc_id long, text string"), model)
+        assert {r["doc_id"]: r["predicted"] for r in judged.collect()} == {1: 1, 2: 0}, most
+
+
 def test_language_model_counts_and_learns(spark):
     texts = [f"the cat {i % 3} sat on the mat" for i in range(200)]
     documents, held = frame(spark, texts), F.col("doc_id") % 5 == 0
