@@ -1,15 +1,17 @@
 """Hierarchical Pitman-Yor language model over words.
 
-Frequent words, as the word before, have a context restaurant each; all of them share one
-parent, the restaurant of single words, which also serves words after any other word. In a
-restaurant, customers are the words seen and tables the draws from its parent. The seating is
-sampled by Gibbs sweeps, and predictions use tables averaged over the sweeps.
+Every word of the training texts has a context restaurant for the words after it; all of them
+share one parent, the restaurant of single words. In a restaurant, customers are the words seen
+and tables the draws from its parent. The seating is sampled by Gibbs sweeps, and predictions
+use tables averaged over the sweeps.
 
-Work is split twice: shards of documents send their distinct words to buckets of words, a
-bucket seats all its words in every restaurant, and answers each shard with what it needs to
-score its documents."""
+Pairs of a context and a word are dealt over buckets by a hash of both, so that no frequent word
+weighs on one task. A bucket seats its pairs, and owners of words add up what all buckets have
+of a word, as context and as customer of the parent, and tell the buckets. Shards of documents
+then look up the pairs and words they need for their scores."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +19,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.shards import in_shards, text_bytes
-from cellscope.llm.words import text_blocks, word_hashes
+from cellscope.llm.words import PLACES, mix, text_blocks, word_hashes
 from cellscope.session import checkpoint_dir
 
 END = np.uint64(0x2545F4914F6CDD1D)
-#: A word has a context restaurant of its own from this share of all tokens on.
-CONTEXT_SHARE = 0.002
 DISCOUNT, STRENGTH = 0.7, 5.0
 SWEEPS, BURN_IN = 8, 3
 BUCKET_BYTES = 32 << 20
-ASKED = "bucket int, shard int, words binary, entries binary, contexts binary, counts binary"
-ANSWER = "bucket int, shard int, known binary, direct binary, parent binary, totals array<double>"
+COUNTED = "bucket int, before binary, word binary, seen binary"
+MERGED = "bucket int, owner int, before binary, word binary, seen binary, once binary"
+WORDS = "owner int, words binary, counts binary"
+SUMS = "owner int, bucket int, words binary, counts binary"
+SEATED = "owner int, bucket int, seats binary, customers double, tables double"
+FACTS = "bucket int, keys binary, facts binary"
+ASKED = "bucket int, shard int, keys binary"
+ANSWER = "bucket int, shard int, facts binary"
 SCORE = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _tokens(texts, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of all texts with an end after each text, the restaurant each is served in (0: the
-    parent), and the text of each."""
+def _tokens(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of all texts with an end after each text, the word before each, and the text of each."""
     words, text, first = [], [], 0
     for _, data, offsets in text_blocks(texts):
         own, bounds = word_hashes(data, offsets)
@@ -41,39 +46,34 @@ def _tokens(texts, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
         text.append(np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds) + 1))
         first += len(bounds) - 1
     words, text = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (words, text))
-    before = np.r_[END, words[:-1]] if len(words) else words
-    at = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
-    return words, np.where(contexts[at] == before, at + 1, 0), text.astype(np.int64)
+    return words, np.r_[END, words[:-1]] if len(words) else words, text.astype(np.int64)
 
 
-def _distinct(words: np.ndarray, served: np.ndarray, size: int):
-    """Distinct words, distinct (word, restaurant) entries as word index times ``size`` plus
-    restaurant, and the entry of each token."""
-    distinct, word = np.unique(words, return_inverse=True)
-    entries, entry = np.unique(word * size + served, return_inverse=True)
-    return distinct, entries, entry
+def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(before * PLACES[0] + words)
 
 
-def _bucket_bounds(distinct: np.ndarray, buckets: int) -> np.ndarray:
-    of = ((distinct >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    return np.searchsorted(of, np.arange(buckets + 1))
+def _bounds(distinct: np.ndarray, parts: int) -> np.ndarray:
+    """Bounds of the parts that sorted hashes fall into."""
+    of = ((distinct >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    return np.searchsorted(of, np.arange(parts + 1))
 
 
-def frequent_words(documents: DataFrame) -> np.ndarray:
-    """Hashes of words that make up ``CONTEXT_SHARE`` of the tokens, and the end. A word with that
-    share of all has it in some block of texts too, so blocks name only such words."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, _, _ = _tokens(batch, np.array([END]))
-            word, n = np.unique(words, return_counts=True)
-            often = n >= CONTEXT_SHARE * len(words)
-            yield pa.RecordBatch.from_pydict({"word": np.r_[word[often].view(np.int64), 0], "n": np.r_[n[often], 0].astype(np.int64),
-                                              "tokens": np.r_[np.zeros(often.sum(), np.int64), len(words)]})
-    found = documents.select("text").mapInArrow(count, "word long, n long, tokens long")
-    counts = found.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens")).checkpoint()
-    total = counts.agg(F.sum("tokens")).first()[0] or 0
-    often = counts.where(F.col("n") >= max(1, CONTEXT_SHARE * total)).select("word").toArrow().column("word").to_numpy()
-    return np.unique(np.r_[often.astype(np.int64).view(np.uint64), END])
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each part that is not empty."""
+    return pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:]) if a < b], pa.binary())
+
+
+def _filled(bounds: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(bounds)).astype(np.int32)
+
+
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in table.column(name).to_pylist())])
+
+
+def _same(value: int, n: int) -> pa.Array:
+    return pa.array(np.full(n, value, np.int32))
 
 
 def tables(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -91,103 +91,198 @@ def tables(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) ->
     return out
 
 
-def _seat(size: int, buckets: int):
-    """Function that seats a bucket's words and answers every shard."""
-    def seat(asked: pa.Table) -> pa.Table:
-        bucket = asked.column("bucket")[0].as_py()
-        part = lambda name, kind: [np.frombuffer(x, kind) for x in asked.column(name).to_pylist()]
-        words, contexts, counts = part("words", np.uint64), part("contexts", np.uint16), part("counts", np.uint32)
-        own = [np.repeat(w, e) for w, e in zip(words, part("entries", np.uint16))]
-        sizes = np.array([len(x) for x in own])
-        distinct, entries, entry = _distinct(np.concatenate(own), np.concatenate(contexts).astype(np.int64), size)
-        seen = np.bincount(entry, np.concatenate(counts), len(entries)).astype(np.int64)
-        word, served = entries // size, entries % size
-        known = np.bincount(word, seen, len(distinct))
-        rng = np.random.default_rng(bucket)
-        below = (served > 0) & (seen > 0)
-        direct = np.bincount(word[~below], seen[~below], len(distinct))
-        draws = np.where(below, 1.0, 0.0)
-        mean_draws, mean_customers, mean_tables = np.zeros(len(entries)), np.zeros(len(distinct)), np.zeros(len(distinct))
-        for sweep in range(SWEEPS):
-            customers = (direct + np.bincount(word[below], draws[below], len(distinct))).astype(np.int64)
-            # A bucket has a random part of all words, so its sums stand for 1 / buckets of the whole.
-            total = max(1.0, customers.sum() * buckets)
-            uniform = 1 / max(1, (known > 0).sum() * buckets)
-            own_tables = tables(customers, np.full(len(distinct), (STRENGTH + DISCOUNT * (known > 0).sum() * buckets) * uniform), rng)
-            chance = (np.maximum(customers - DISCOUNT * own_tables, 0) + (STRENGTH + DISCOUNT * own_tables.sum() * buckets) * uniform) / (STRENGTH + total)
-            in_context = np.bincount(served[below], draws[below], size) * buckets
-            draws[below] = tables(seen[below], ((STRENGTH + DISCOUNT * in_context[served]) * chance[word])[below], rng)
-            if sweep >= BURN_IN:
-                mean_draws += draws / (SWEEPS - BURN_IN)
-                mean_customers += customers / (SWEEPS - BURN_IN)
-                mean_tables += own_tables / (SWEEPS - BURN_IN)
-        totals = np.zeros(3 + 2 * size)
-        totals[:3] = (known > 0).sum(), mean_customers.sum(), mean_tables.sum()
-        totals[3:3 + size] = np.bincount(served, seen, size)
-        totals[3 + size:] = np.bincount(served, mean_draws, size)
-        answers = (known[word].astype(np.uint32), (seen - DISCOUNT * mean_draws).astype(np.float32) * (served > 0),
-                   (mean_customers - DISCOUNT * mean_tables)[word].astype(np.float32))
-        cut = np.cumsum(sizes)[:-1]
-        packed = [[x.tobytes() for x in np.split(values[entry], cut)] for values in answers]
-        nothing = [None] * len(sizes)
-        return pa.table([pa.array([bucket] * (len(sizes) + 1), pa.int32()), pa.array([*asked.column("shard").to_pylist(), -1], pa.int32()),
-                         *[pa.array([*x, None], pa.binary()) for x in packed], pa.array([*nothing, totals], pa.list_(pa.float64()))],
-                        ["bucket", "shard", "known", "direct", "parent", "totals"])
+def _count(buckets: int):
+    """Function that counts the pairs of each batch of texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, before, _ = _tokens(batch)
+            pairs, at, seen = np.unique(_pairs(before, words), return_index=True, return_counts=True)
+            bounds = _bounds(pairs, buckets)
+            yield pa.RecordBatch.from_arrays([pa.array(_filled(bounds)), _cut(before[at], bounds), _cut(words[at], bounds),
+                                              _cut(seen.astype(np.uint32), bounds)], ["bucket", "before", "word", "seen"])
+    return count
+
+
+def _merge(buckets: int):
+    """Function that adds up a bucket's pairs. Its first row has those seen several times, and the
+    hashes of those seen once, which have one table whatever the sweep. The others tell owners each
+    word's tokens, tokens after it, and tables of pairs seen once, as word and as context."""
+    def merge(counted: pa.Table) -> pa.Table:
+        bucket = counted.column("bucket")[0].as_py()
+        before, word = _joined(counted, "before", np.uint64), _joined(counted, "word", np.uint64)
+        pairs, at, which = np.unique(_pairs(before, word), return_index=True, return_inverse=True)
+        seen = np.bincount(which, _joined(counted, "seen", np.uint32), len(pairs)).astype(np.uint32)
+        before, word, once = before[at], word[at], seen == 1
+        words, index = np.unique(np.r_[word, before], return_inverse=True)
+        as_word, as_context = index[:len(word)], index[len(word):]
+        counts = np.stack([np.bincount(i, n, len(words)) for n in (seen, once) for i in (as_word, as_context)], 1).astype(np.uint32)
+        bounds = _bounds(words, buckets)
+        owners = _filled(bounds)
+        nothing = [None] * len(owners)
+        return pa.table([_same(bucket, len(owners) + 1), pa.array(np.r_[np.int32(-1), owners]), pa.array([before[~once].tobytes(), *nothing], pa.binary()),
+                         pa.array([word[~once].tobytes(), *_cut(words, bounds).to_pylist()], pa.binary()),
+                         pa.array([seen[~once].tobytes(), *_cut(counts, bounds).to_pylist()], pa.binary()),
+                         pa.array([pairs[once].tobytes(), *nothing], pa.binary())], ["bucket", "owner", "before", "word", "seen", "once"])
+    return merge
+
+
+def _own(merged: pa.Table) -> pa.Table:
+    """An owner's words with their counts from all buckets."""
+    words, which = np.unique(_joined(merged, "word", np.uint64), return_inverse=True)
+    parts = _joined(merged, "seen", np.uint32).reshape(-1, 4)
+    counts = np.stack([np.bincount(which, x, len(words)) for x in parts.T], 1)
+    return pa.table([_same(merged.column("owner")[0].as_py(), 1), pa.array([words.tobytes()], pa.binary()), pa.array([counts.tobytes()], pa.binary())],
+                    ["owner", "words", "counts"])
+
+
+def _draws(pairs: pa.Table, seats: pa.Table, sweep: int, whole: tuple[float, float, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tables of a bucket's pairs in a sweep (one each in the first), its distinct words, and the
+    places in them of all pairs' words and then contexts. ``whole`` has the number of words and the
+    parent's customers and tables, over all buckets."""
+    before, word, seen = (_joined(pairs, name, kind) for name, kind in (("before", np.uint64), ("word", np.uint64), ("seen", np.uint32)))
+    words, index = np.unique(np.r_[word, before], return_inverse=True)
+    if not sweep or not len(seen):
+        return np.ones(len(seen)), words, index
+    vocabulary, customers, all_tables = whole
+    parent, in_context = _joined(seats.sort_by("owner"), "seats", np.float32).reshape(-1, 2).T.astype(np.float64)
+    chance = (parent + (STRENGTH + DISCOUNT * all_tables) / vocabulary) / (STRENGTH + customers)
+    pull = (STRENGTH + DISCOUNT * in_context[index[len(word):]]) * chance[index[:len(word)]]
+    return tables(seen.astype(np.int64), pull, np.random.default_rng([pairs.column("bucket")[0].as_py(), sweep])), words, index
+
+
+def _seat(buckets: int, sweep: int, whole: tuple[float, float, float]):
+    """Function that seats a bucket's pairs and tells owners the tables of each word, as word and as context."""
+    def seat(pairs: pa.Table, seats: pa.Table) -> pa.Table:
+        draws, words, index = _draws(pairs, seats, sweep, whole)
+        counts = np.stack([np.bincount(i, draws, len(words)) for i in (index[:len(draws)], index[len(draws):])], 1).astype(np.uint32)
+        bounds = _bounds(words, buckets)
+        owners = _filled(bounds)
+        return pa.table([pa.array(owners), _same(pairs.column("bucket")[0].as_py(), len(owners)), _cut(words, bounds), _cut(counts, bounds)],
+                        ["owner", "bucket", "words", "counts"])
     return seat
 
 
+def _seat_parent(sweep: int, whole: tuple[float, float, float]):
+    """Function that seats an owner's words in the parent and answers every bucket; bucket -1 has all its words."""
+    def seat(own: pa.Table, sums: pa.Table) -> pa.Table:
+        owner, words = own.column("owner")[0].as_py(), _joined(own, "words", np.uint64)
+        _, _, customers, in_context = _joined(own, "counts", np.float64).reshape(-1, 4).T
+        at = np.searchsorted(words, _joined(sums, "words", np.uint64))
+        more = _joined(sums, "counts", np.uint32).reshape(-1, 2).T
+        customers, in_context = (x + np.bincount(at, n, len(words)) for x, n in zip((customers, in_context), more))
+        pull = np.full(len(words), (STRENGTH + DISCOUNT * whole[2]) / whole[0])
+        own_tables = tables(customers.astype(np.int64), pull, np.random.default_rng([owner, sweep, 1]))
+        seats = np.stack([customers - DISCOUNT * own_tables, in_context], 1).astype(np.float32)
+        cut = np.cumsum([0, *(len(x) // 8 for x in sums.column("words").to_pylist())])
+        n = sums.num_rows
+        return pa.table([_same(owner, n + 1), pa.array([*sums.column("bucket").to_pylist(), -1], pa.int32()),
+                         pa.array([*(seats[at[a:b]].tobytes() for a, b in zip(cut[:-1], cut[1:])), seats.tobytes()], pa.binary()),
+                         pa.array([0.0] * n + [customers.sum()]), pa.array([0.0] * n + [own_tables.sum()])],
+                        ["owner", "bucket", "seats", "customers", "tables"])
+    return seat
+
+
+def _facts(bucket: int, keys: np.ndarray, facts: np.ndarray) -> pa.Table:
+    return pa.table([_same(bucket, 1), pa.array([keys.tobytes()], pa.binary()), pa.array([facts.astype(np.float32).tobytes()], pa.binary())],
+                    ["bucket", "keys", "facts"])
+
+
 def score(documents: DataFrame, held_out: Column) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``, one row per input row.
 
-    The model learns from documents that are not ``held_out`` and scores all. A text is its
-    lower-cased words and an end; a null text is empty, so it has the end alone. ``n_known``
-    counts tokens that training has, ``base_score`` is the text's log10 probability by single words
-    with one added to each count, and ``score`` that by the model; the perplexity of a text is
-    10 to the power of ``-score / n_tokens``. Other columns are ignored, and an empty table
+    The model learns from documents that are not ``held_out`` and scores
+    all. A text is its lower-cased words and an end; a null text is empty, so it has the end alone.
+    ``n_known`` counts tokens that training has, ``base_score`` is the text's log10 probability by
+    single words with one added to each count, and ``score`` that by the model; the perplexity of a
+    text is 10 to the power of ``-score / n_tokens``. Other columns are ignored, and an empty table
     gives no rows."""
     checkpoint_dir(documents.sparkSession)
     total = text_bytes(documents)
     shards, buckets = in_shards(documents, total, held_out), total // BUCKET_BYTES + 1
-    contexts = frequent_words(documents.where(~held_out))
-    size = len(contexts) + 1
+    merged = (documents.where(~held_out).select("text").mapInArrow(_count(buckets), COUNTED)
+              .groupBy("bucket").applyInArrow(_merge(buckets), MERGED).checkpoint())
+    own = merged.where("owner >= 0").select("owner", "word", "seen").groupBy("owner").applyInArrow(_own, WORDS).checkpoint()
+    pairs = merged.where("owner = -1").drop("owner")
+    several = pairs.drop("once").groupBy("bucket")
+
+    def size(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            counts = _joined(batch, "counts", np.float64).reshape(-1, 4)
+            yield pa.RecordBatch.from_pydict({"words": [len(counts)], "tokens": [int(counts[:, 0].sum())]})
+
+    sums = own.select("counts").mapInArrow(size, "words long, tokens long").agg(F.sum("words"), F.sum("tokens")).first()
+    vocabulary, train_tokens = (x or 0 for x in sums)
+    # Before the first sweep, each word has one table in the parent.
+    seats, wholes = [], [(vocabulary, 0.0, float(vocabulary))]
+    for sweep in range(SWEEPS):
+        last = seats[-1] if seats else documents.sparkSession.createDataFrame([], SEATED)
+        told = several.cogroup(last.where("bucket >= 0").groupBy("bucket")).applyInArrow(_seat(buckets, sweep, wholes[-1]), SUMS)
+        seats.append(own.groupBy("owner").cogroup(told.groupBy("owner")).applyInArrow(_seat_parent(sweep, wholes[-1]), SEATED).checkpoint())
+        customers, all_tables = seats[-1].where("bucket = -1").agg(F.sum("customers"), F.sum("tables")).first()
+        wholes.append((vocabulary, customers or 0.0, all_tables or 0.0))
+    customers, all_tables = np.mean(wholes[BURN_IN + 1:], 0)[1:]
+    kept = range(BURN_IN, SWEEPS)
+    numbered = lambda sweeps, which: reduce(DataFrame.unionByName, [seats[i].where(which).withColumn("sweep", F.lit(i)) for i in sweeps])
+
+    def pair_facts(pairs: pa.Table, seats: pa.Table) -> pa.Table:
+        """What is left of each pair's count after the discounts, by the tables that the kept sweeps had."""
+        sweep_of = seats.column("sweep").to_numpy()
+        draws = np.mean([_draws(pairs, seats.filter(pa.array(sweep_of == i - 1)), i, wholes[i])[0] for i in kept], 0)
+        keys = _pairs(_joined(pairs, "before", np.uint64), _joined(pairs, "word", np.uint64))
+        return _facts(pairs.column("bucket")[0].as_py(), keys, _joined(pairs, "seen", np.uint32) - DISCOUNT * draws)
+
+    def word_facts(own: pa.Table, seats: pa.Table) -> pa.Table:
+        """Each word's tokens, tokens after it, customers left in the parent and tables in its own restaurant."""
+        counts = _joined(own, "counts", np.float64).reshape(-1, 4)
+        mean = np.mean([np.frombuffer(x, np.float32).reshape(-1, 2) for x in seats.column("seats").to_pylist()], 0)
+        return _facts(buckets + own.column("owner")[0].as_py(), _joined(own, "words", np.uint64), np.c_[counts[:, :2], mean])
+
+    # Pairs seen once have one customer at one table, so their keys say all.
+    facts = (several.cogroup(numbered([i - 1 for i in kept], "bucket >= 0").groupBy("bucket")).applyInArrow(pair_facts, FACTS)
+             .unionByName(pairs.select("bucket", F.col("once").alias("keys"), F.lit(None).cast("binary").alias("facts")))
+             .unionByName(own.groupBy("owner").cogroup(numbered(kept, "bucket = -1").groupBy("owner")).applyInArrow(word_facts, FACTS)))
 
     def ask(docs: pa.Table) -> pa.Table:
-        words, served, text = _tokens(docs, contexts)
-        distinct, entries, entry = _distinct(words, served, size)
-        train = ~docs.column("held_out").to_numpy()
-        seen = np.bincount(entry, train[text], len(entries)).astype(np.uint32)
-        bounds = _bucket_bounds(distinct, buckets)
-        ends = np.searchsorted(entries, bounds * size)
-        per_word = np.bincount(entries // size, minlength=len(distinct)).astype(np.uint16)
-        where = np.flatnonzero(np.diff(bounds))
-        cut = lambda values, at: pa.array([values[at[i]:at[i + 1]].tobytes() for i in where], pa.binary())
-        return pa.table([pa.array(where, pa.int32()), pa.array([docs.column("shard")[0].as_py()] * len(where), pa.int32()), cut(distinct, bounds),
-                         cut(per_word, bounds), cut((entries % size).astype(np.uint16), ends), cut(seen, ends)],
-                        ["bucket", "shard", "words", "entries", "contexts", "counts"])
-
-    answers = shards.groupBy("shard").applyInArrow(ask, ASKED).groupBy("bucket").applyInArrow(_seat(size, buckets), ANSWER).checkpoint()
-    sums = (answers.where("shard = -1").select(F.posexplode("totals").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).toArrow())
-    totals = np.zeros(3 + 2 * size)
-    totals[sums.column("i").to_numpy()] = sums.column("x").to_numpy()
-    vocabulary, customers, all_tables = totals[:3]
-    seen, draws = totals[3:3 + size], totals[3 + size:]
-    train_tokens = int(round(seen.sum()))
+        words, before, _ = _tokens(docs)
+        asked = [np.unique(_pairs(before, words)), np.unique(words)]
+        bounds = [_bounds(x, buckets) for x in asked]
+        where = np.r_[_filled(bounds[0]), _filled(bounds[1]) + np.int32(buckets)]
+        return pa.table([pa.array(where, pa.int32()), _same(docs.column("shard")[0].as_py(), len(where)),
+                         pa.array([x for keys, own in zip(asked, bounds) for x in _cut(keys, own).to_pylist()], pa.binary())], ["bucket", "shard", "keys"])
+
+    def answer(asked: pa.Table, facts: pa.Table) -> pa.Table:
+        if not asked.num_rows:
+            return pa.table([pa.array([], t) for t in (pa.int32(), pa.int32(), pa.binary())], ["bucket", "shard", "facts"])
+        width = 1 if asked.column("bucket")[0].as_py() < buckets else 4
+        known = _joined(facts, "keys", np.uint64)
+        values = [np.full(len(keys) // 8, 1 - DISCOUNT, np.float32) if own is None else np.frombuffer(own, np.float32)
+                  for keys, own in zip(facts.column("keys").to_pylist(), facts.column("facts").to_pylist())]
+        values = np.concatenate([*values, np.zeros(width, np.float32)]).reshape(-1, width)
+        order = np.argsort(known)
+        known, values = np.r_[known[order], np.uint64(0)], values[np.r_[order, len(order)]]
+        out = []
+        for x in asked.column("keys").to_pylist():
+            keys = np.frombuffer(x, np.uint64)
+            at = np.searchsorted(known[:-1], keys)
+            out.append(values[np.where(known[at] == keys, at, len(known) - 1)].tobytes())
+        return pa.table([asked.column("bucket"), asked.column("shard"), pa.array(out, pa.binary())], ["bucket", "shard", "facts"])
 
     def judge(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        words, served, text = _tokens(docs, contexts)
-        _, entries, entry = _distinct(words, served, size)
-        answers = answers.sort_by("bucket")
-        known, direct, parent = (np.concatenate([np.frombuffer(x, kind) for x in answers.column(name).to_pylist()]).astype(np.float64)
-                                 for name, kind in (("known", np.uint32), ("direct", np.float32), ("parent", np.float32)))
-        place = entries % size
+        words, before, text = _tokens(docs)
+        pairs, at, pair = np.unique(_pairs(before, words), return_index=True, return_inverse=True)
+        distinct, word = np.unique(words, return_inverse=True)
+        found = _joined(answers.sort_by("bucket"), "facts", np.float32).astype(np.float64)
+        left, (known, after, parent, in_context) = found[:len(pairs)], found[len(pairs):].reshape(-1, 4).T
         single = (parent + (STRENGTH + DISCOUNT * all_tables) / (vocabulary + 1)) / (STRENGTH + customers)
-        inside = (direct + (STRENGTH + DISCOUNT * draws[place]) * single) / (STRENGTH + seen[place])
-        chance = np.log10(np.where(place > 0, inside, single))
+        context = np.searchsorted(distinct, before[at])
+        chance = np.log10((left + (STRENGTH + DISCOUNT * in_context[context]) * single[word[at]]) / (STRENGTH + after[context]))
         base = np.log10((known + 1) / (train_tokens + vocabulary + 1))
         n = docs.num_rows
         count = lambda values: np.bincount(text, values, n)
         return pa.table([docs.column("doc_id"), docs.column("held_out"), pa.array(np.bincount(text, minlength=n), pa.int64()),
-                         pa.array(count((known > 0)[entry]).astype(np.int64)), pa.array(np.full(n, train_tokens)), pa.array(count(base[entry])),
-                         pa.array(count(chance[entry]))], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                         pa.array(count((known > 0)[word]).astype(np.int64)), pa.array(np.full(n, train_tokens)), pa.array(count(base[word])),
+                         pa.array(count(chance[pair]))], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return shards.groupBy("shard").cogroup(answers.where("shard >= 0").groupBy("shard")).applyInArrow(judge, SCORE)
+    by_shard = shards.groupBy("shard")
+    answers = by_shard.applyInArrow(ask, ASKED).groupBy("bucket").cogroup(facts.groupBy("bucket")).applyInArrow(answer, ANSWER)
+    return by_shard.cogroup(answers.groupBy("shard")).applyInArrow(judge, SCORE)

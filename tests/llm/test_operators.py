@@ -233,6 +233,16 @@ def test_language_model_counts_and_learns(spark):
         assert r["base_score"] == pytest.approx(base) and base < r["score"] < 0
 
 
+def test_language_model_knows_what_follows_rare_words(spark):
+    """Each of 600 names is followed by its own word, and none is a frequent word."""
+    texts = [f"name{i % 600} likes{i % 600}" for i in range(3000)]
+    asked = [(-1, "name7 likes7"), (-2, "name7 likes8")]
+    documents = frame(spark, texts).union(spark.createDataFrame(asked, "doc_id long, text string"))
+    got = {r["doc_id"]: r for r in pitman_yor.score(documents, F.col("doc_id") < 0).where("held_out").collect()}
+    assert got[-1]["base_score"] == pytest.approx(got[-2]["base_score"])
+    assert got[-1]["score"] > got[-2]["score"] + 2
+
+
 OPERATORS = {
     "repeats": repeated_passages.remove_repeats,
     "contamination": lambda d: decontamination.contamination(d, d.sparkSession.createDataFrame([(1, "one two")], "item_id long, text string")),
