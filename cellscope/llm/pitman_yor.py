@@ -190,13 +190,14 @@ def _facts(bucket: int, keys: np.ndarray, facts: np.ndarray) -> pa.Table:
 def score(documents: DataFrame, held_out: Column) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``, one row per input row.
 
-    The model learns from documents that are not ``held_out`` and scores
+    The model learns from documents that are not ``held_out`` (a null counts as false) and scores
     all. A text is its lower-cased words and an end; a null text is empty, so it has the end alone.
     ``n_known`` counts tokens that training has, ``base_score`` is the text's log10 probability by
     single words with one added to each count, and ``score`` that by the model; the perplexity of a
     text is 10 to the power of ``-score / n_tokens``. Other columns are ignored, and an empty table
     gives no rows."""
     checkpoint_dir(documents.sparkSession)
+    held_out = F.coalesce(held_out, F.lit(False))
     total = text_bytes(documents)
     shards, buckets = in_shards(documents, total, held_out), total // BUCKET_BYTES + 1
     merged = (documents.where(~held_out).select("text").mapInArrow(_count(buckets), COUNTED)

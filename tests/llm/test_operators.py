@@ -251,7 +251,7 @@ OPERATORS = {
     "copies": exact_dedup.deduplicate,
     "toxicity": lambda d: toxicity.score(d, toxicity.fit(d, d.selectExpr("doc_id", "int(doc_id % 2) as toxic"))),
     "tokens": token_counts.token_counts,
-    "likelihood": lambda d: pitman_yor.score(d, F.coalesce(F.col("doc_id") == 1, F.lit(False))),
+    "likelihood": lambda d: pitman_yor.score(d, F.col("doc_id") == 1),
     "mix": mixing.mix,
 }
 
