@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
@@ -243,6 +244,14 @@ def test_language_model_knows_what_follows_rare_words(spark):
     assert got[-1]["score"] > got[-2]["score"] + 2
 
 
+def test_parent_seating_follows_the_tables_of_all_words():
+    """A word with the same customers has more tables where the whole model has more."""
+    own = pa.table({"owner": [0], "words": [np.array([5], np.uint64).tobytes()], "counts": [np.array([0, 0, 2000, 0], float).tobytes()]})
+    nobody = pa.table({name: pa.array([], kind) for name, kind in (("bucket", pa.int32()), ("words", pa.binary()), ("counts", pa.binary()))})
+    few, many = (pitman_yor._seat_parent(1, (1e5, 1e6, all_tables))(own, nobody).column("tables")[-1].as_py() for all_tables in (1e3, 1e6))
+    assert few * 3 < many
+
+
 OPERATORS = {
     "repeats": repeated_passages.remove_repeats,
     "contamination": lambda d: decontamination.contamination(d, d.sparkSession.createDataFrame([(1, "one two")], "item_id long, text string")),
