@@ -1,7 +1,7 @@
 """Each training-data operator as a job of ``(spark, tables_dir)`` over its whole table.
 
 ``documents`` has ``doc_id, text, lang, source``, ``labels`` has ``doc_id, toxic``, ``benchmark`` has
-``item_id, text``. Where a model is trained, a fixed part of the documents, chosen by the
+``item_id, text``, ``embeddings`` has ``vec_id, embedding, label``. Where a model is trained, a fixed part of the documents, chosen by the
 checksum of the id, is held out for judging it; the results say which."""
 
 import os
@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, pitman_yor, repeated_passages, token_counts, toxicity
+from cellscope.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, pitman_yor, repeated_passages, sharding, token_counts, toxicity, vector_codes
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,13 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document goes into a mix of 1.5 times all words."""
     return mixing.mix(table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle over 16 shards."""
+    return sharding.document_shards(table(spark, tables_dir, "documents"), shards=16)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 one-byte codes, with its error."""
+    return vector_codes.compress(table(spark, tables_dir, "embeddings"), parts=16, entries=64, rounds=2)
