@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellscope.plans import corpus, mapping, process, reports, risk, segment, usage, workbook, worksheet
+from cellscope.plans import corpus, layout, mapping, process, reports, risk, segment, usage, workbook, worksheet
 from cellscope.session import checkpoint_dir, new_run
 from cellscope.sources import sinks
 from cellscope.sources import tables as tb
@@ -309,6 +309,17 @@ def op_bins_by_process(spark, d):
     return segment.op_bins_by_process(_cells(spark, d), _meta(spark, d))
 
 
+# Cells by their place on the sheet
+
+
+def error_regions(spark, d):
+    return layout.error_regions(_cells(spark, d))
+
+
+def formula_inconsistencies(spark, d):
+    return layout.formula_inconsistencies(_cells(spark, d))
+
+
 # Function discovery, risk and advice
 
 
