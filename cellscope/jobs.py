@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellscope.plans import corpus, layout, mapping, process, reports, risk, segment, usage, workbook, worksheet
+from cellscope.plans import corpus, layout, links, mapping, process, reports, risk, segment, usage, workbook, worksheet
 from cellscope.session import checkpoint_dir, new_run
 from cellscope.sources import sinks
 from cellscope.sources import tables as tb
@@ -51,6 +51,15 @@ def _saved(spark: SparkSession, df: DataFrame, job: str, name: str, kind: str =
     return result
 
 
+def _stored(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:
+    """Write ``df`` as the table ``name`` of ``job`` and return the table; for results as large as
+    the input, which are written once and not checkpointed."""
+    run = new_run(spark, job)
+    path = sinks.write_table(df, os.path.join(run, name))
+    sinks.mark_complete(spark, run)
+    return spark.read.parquet(path)
+
+
 # Whole corpus
 
 
@@ -70,6 +79,10 @@ def corpus_cardinality_approx(spark, d):
     return corpus.corpus_cardinality_approx(_cells(spark, d))
 
 
+def clean_formula_table(spark, d):
+    return _stored(spark, corpus.clean_formula_table(_cells(spark, d)), "clean_formula_table", "formula_cells")
+
+
 def error_distribution(spark, d):
     return corpus.error_distribution(_cells(spark, d))
 
@@ -320,6 +333,10 @@ def formula_inconsistencies(spark, d):
     return layout.formula_inconsistencies(_cells(spark, d))
 
 
+def workbook_link_map(spark, d):
+    return links.workbook_link_map(_cells(spark, d))
+
+
 # Function discovery, risk and advice
 
 
@@ -384,6 +401,10 @@ def process_map_ingest(spark, d):
     return mapping.process_map_ingest(spark, tb.read_meta_files(spark, d), new_run(spark, "process_map_ingest"))
 
 
+def mapping_changes(spark, d):
+    return mapping.mapping_changes(tb.read_meta_files(spark, d))
+
+
 def mapping_quarantine(spark, d):
     return mapping.mapping_quarantine(tb.read_meta_files(spark, d))
 
@@ -396,5 +417,9 @@ def exploration_report(spark, d):
                                       new_run(spark, "exploration_report"))
 
 
+def workbook_audit(spark, d):
+    return reports.workbook_audit(spark, _cells(spark, d), new_run(spark, "workbook_audit"))
+
+
 def risk_report(spark, d):
     return reports.risk_report(spark, _cells(spark, d), _meta(spark, d), new_run(spark, "risk_report"))

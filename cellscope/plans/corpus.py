@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellscope.functions import features as fx
 from cellscope.functions.patterns import SQL_WHITE_SPACE
 from cellscope.operators import stats
-from cellscope.schema import FUNC_TOKENS, SAMPLE_ROWS, VOLATILE
+from cellscope.schema import CELL_COLUMNS, FUNC_TOKENS, SAMPLE_ROWS, VOLATILE
 
 
 def corpus_shape(cells: DataFrame) -> DataFrame:
@@ -41,6 +41,15 @@ def corpus_cardinality_approx(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
                      F.count("*").alias("n_cell"))
 
 
+def clean_formula_table(cells: DataFrame) -> DataFrame:
+    """The cell table without copies, and with length and operator count as the formula has them.
+
+    Rows are copies if they agree in workbook, sheet, address, both formulas and error value, NULLs
+    included; the stored counts don't matter. Cleaning a clean table changes nothing."""
+    return (cells.select(*CELL_COLUMNS[:6]).distinct()
+            .withColumns({"lenA1": fx.formula_length().cast("int"), "op_count": fx.operator_count().cast("int")}))
+
+
 def error_distribution(cells: DataFrame) -> DataFrame:
     """``ErrorType, count`` of every non-NULL error value, most frequent first."""
     return (cells.where(F.col("ErrorType").isNotNull()).groupBy("ErrorType")
@@ -221,6 +230,12 @@ SELECT count(DISTINCT WB)::BIGINT AS n_wb,
 FROM formula_cells
 """
 
+CLEAN_FORMULA_TABLE_SQL = """
+SELECT DISTINCT WB, WS, ADDR, FormulaA1, FormulaR1C1, ErrorType, length(FormulaA1)::INT AS lenA1,
+       length(regexp_replace(FormulaA1, '[^-+*/^]', '', 'g'))::INT AS op_count
+FROM formula_cells
+"""
+
 ERROR_DISTRIBUTION_SQL = """
 SELECT ErrorType, count(*)::BIGINT AS count FROM formula_cells WHERE ErrorType IS NOT NULL
 GROUP BY ErrorType ORDER BY count DESC, ErrorType

@@ -2,10 +2,11 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellscope.operators import labels as lb
+from cellscope.session import checkpoint_dir
 from cellscope.sources import sinks, xlsx
 
 
@@ -65,15 +66,13 @@ def ingest(spark: SparkSession, files: DataFrame, out_dir: str, columns, sheet:
     folder, such as a run folder of ``session.new_run``), then mark it complete:
     ``mapping`` (path and columns of every row with a WB) and ``quarantine`` (path and
     reason of every file that gave no rows because it could not be read)."""
-    decoded = xlsx.decode(xlsx.current_files(files), columns, sheet).persist()
-    try:
-        rows = decoded.where(F.col("error").isNull() & F.col("WB").isNotNull()).select("path", *columns)
-        bad = decoded.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
-        mapping_path = sinks.write_table(rows, os.path.join(out_dir, "mapping"))
-        quarantine_path = sinks.write_table(bad, os.path.join(out_dir, "quarantine"))
-        sinks.mark_complete(spark, out_dir)
-    finally:
-        decoded.unpersist()
+    checkpoint_dir(spark)
+    decoded = xlsx.decode(files, columns, sheet).join(xlsx.current_paths(files), "path", "left_semi").checkpoint()
+    rows = decoded.where(F.col("error").isNull() & F.col("WB").isNotNull()).select("path", *columns)
+    bad = decoded.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
+    mapping_path = sinks.write_table(rows, os.path.join(out_dir, "mapping"))
+    quarantine_path = sinks.write_table(bad, os.path.join(out_dir, "quarantine"))
+    sinks.mark_complete(spark, out_dir)
     return {"mapping": mapping_path, "quarantine": quarantine_path}
 
 
@@ -91,6 +90,40 @@ def process_map_ingest(spark: SparkSession, files: DataFrame, out_dir: str) -> D
     return spark.read.parquet(paths["mapping"])
 
 
+def mapping_quarantine(files: DataFrame) -> DataFrame:
+    """``job, path, reason``: the current files that ``mapping_ingest`` (which needs the first sheet)
+    or ``process_map_ingest`` (which needs ``Sheet1``) cannot decode, one row per job and file."""
+    found = xlsx.problems(files, {"mapping_ingest": None, "process_map_ingest": "Sheet1"})
+    return found.join(xlsx.current_paths(files), "path", "left_semi").select("job", "path", "reason")
+
+
+def mapping_changes(files: DataFrame) -> DataFrame:
+    """``path, WB, Process, Purpose, change``: the rows that each re-exported mapping file ``added`` or
+    ``removed`` against the version before it.
+
+    The versions of a unit are its readable files by modification time, then path. Rows are
+    compared as sets, NULL equal to NULL. All versions are compared in one pass: a row was
+    added where the version before the one that holds it lacks it, and removed where the next
+    one does."""
+    checkpoint_dir(files.sparkSession)
+    columns = ["WB", "Process", "Purpose"]
+    decoded = xlsx.decode(files, columns).distinct().checkpoint()
+    unit = Window.partitionBy("unit")
+    versions = (files.select("path", "modificationTime", xlsx.unit_of(F.col("path")).alias("unit"))
+                .join(decoded.where("error is not null").select("path"), "path", "left_anti")
+                .select("path", "unit", F.row_number().over(unit.orderBy("modificationTime", "path")).alias("version"),
+                        F.count("*").over(unit).alias("versions")))
+    row = Window.partitionBy("unit", *columns).orderBy("version")
+    version = F.col("version")
+    came = (version > 1) & (F.coalesce(F.lag("version").over(row), F.lit(0)) < version - 1)
+    went = (version < F.col("versions")) & (F.coalesce(F.lead("version").over(row), version + 2) > version + 1)
+    change = lambda when, at, name: F.when(when, F.struct(at.alias("version"), F.lit(name).alias("change")))
+    changes = (decoded.where("error is null and WB is not null").join(versions, "path")
+               .select("unit", *columns, F.array_compact(F.array(change(came, version, "added"), change(went, version + 1, "removed"))).alias("found"))
+               .select("unit", *columns, F.inline("found")))
+    return changes.join(versions, ["unit", "version"]).select("path", *columns, "change")
+
+
 # Reference SQL (DuckDB, over views named after the tables).
 
 MAPPING_UNIQUENESS_CHECK_SQL = """
@@ -118,14 +151,3 @@ FROM a JOIN b ON a.WB = b.WB LEFT JOIN c ON c.WB = a.WB
 WHERE a.meta_processes <> b.map_processes
 ORDER BY n_cells DESC, a.WB
 """
-
-
-def mapping_quarantine(files: DataFrame) -> DataFrame:
-    """``job, path, reason``: the current files that ``mapping_ingest`` (which needs the first sheet)
-    or ``process_map_ingest`` (which needs ``Sheet1``) cannot decode, one row per job and file."""
-    current = xlsx.current_files(files)
-
-    def failed(job: str, columns, sheet: str = None) -> DataFrame:
-        return (xlsx.decode(current, columns, sheet).where(F.col("error").isNotNull())
-                .select(F.lit(job).alias("job"), "path", F.col("error").alias("reason")))
-    return failed("mapping_ingest", ["WB"]).unionByName(failed("process_map_ingest", ["WB"], "Sheet1"))

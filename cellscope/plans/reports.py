@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellscope.operators import stats
 from cellscope.plans import grain as gr
-from cellscope.plans import process, risk, segment, usage, workbook, worksheet
+from cellscope.plans import layout, links, process, risk, segment, usage, workbook, worksheet
 from cellscope.schema import HIGH_DUPLICATION
 from cellscope.session import checkpoint_dir
 from cellscope.sources import sinks
@@ -50,6 +50,21 @@ def exploration_report(spark: SparkSession, cells: DataFrame, process_map: DataF
     return _summary(spark, written)
 
 
+def workbook_audit(spark: SparkSession, cells: DataFrame, out_dir: str) -> DataFrame:
+    """Writes ``error_regions``, ``formula_inconsistencies`` and ``workbook_link_map`` under ``out_dir`` and
+    returns ``WB, n_error_regions, n_inconsistencies, n_linked_files``, the findings of every workbook."""
+    findings = {"error_regions": ("n_error_regions", layout.error_regions(cells)),
+                "formula_inconsistencies": ("n_inconsistencies", layout.formula_inconsistencies(cells)),
+                "workbook_link_map": ("n_linked_files", links.workbook_link_map(cells))}
+    counts = [count for count, _ in findings.values()]
+    found = cells.where(F.col("WB").isNotNull()).select("WB", *[F.lit(0).alias(count) for count in counts])
+    for name, (count, rows) in findings.items():
+        saved = spark.read.parquet(sinks.write_table(rows, os.path.join(out_dir, name)))
+        found = found.unionByName(saved.select("WB", *[F.lit(int(c == count)).alias(c) for c in counts]))
+    sinks.mark_complete(spark, out_dir)
+    return found.groupBy("WB").agg(*[F.sum(count).alias(count) for count in counts])
+
+
 class ValidationError(RuntimeError):
     """A validation check of the risk report failed."""
 
@@ -116,6 +131,15 @@ UNION ALL SELECT 'process_summary', (SELECT count(*) FROM ({process.PROCESS_SUMM
 UNION ALL SELECT 'proc_purpose_smell_summary', (SELECT count(*) FROM ({segment.SEGMENT_SMELL_SUMMARY_SQL}))::BIGINT
 """
 
+WORKBOOK_AUDIT_SQL = f"""
+SELECT WB, sum(r)::BIGINT AS n_error_regions, sum(i)::BIGINT AS n_inconsistencies, sum(l)::BIGINT AS n_linked_files FROM (
+    SELECT DISTINCT WB, 0 AS r, 0 AS i, 0 AS l FROM formula_cells WHERE WB IS NOT NULL
+    UNION ALL SELECT WB, 1, 0, 0 FROM ({layout.ERROR_REGIONS_SQL})
+    UNION ALL SELECT WB, 0, 1, 0 FROM ({layout.FORMULA_INCONSISTENCIES_SQL})
+    UNION ALL SELECT WB, 0, 0, 1 FROM ({links.WORKBOOK_LINK_MAP_SQL}))
+GROUP BY WB
+"""
+
 RISK_REPORT_SQL = f"""
 SELECT 'volume_stats' AS output, (SELECT count(*) FROM ({segment.SEGMENT_VOLUME_STATS_SQL}))::BIGINT AS n_rows
 UNION ALL SELECT 'error_prone_workbooks', (SELECT count(*) FROM ({workbook.TOP_ERROR_WORKBOOKS_SQL}))::BIGINT

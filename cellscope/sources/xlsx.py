@@ -139,14 +139,14 @@ def unit_of(path):
     return F.regexp_replace(path, r"_v[0-9]+(\.[^./]*)?$", "$1")
 
 
-def current_files(files: DataFrame) -> DataFrame:
-    """Only the latest file of each unit; earlier versions are superseded. The choice is
-    made on the listing alone, and the file contents are then kept by a semi-join, so
-    no file content is shuffled by the window."""
+def current_paths(files: DataFrame) -> DataFrame:
+    """``path`` of the latest file of each unit; earlier versions are superseded.
+
+    Join decoded rows with it, not the files: a listing too large to broadcast would
+    otherwise send every file's content through a shuffle."""
     listing = files.select("path", "modificationTime", unit_of(F.col("path")).alias("unit"))
     latest = Window.partitionBy("unit").orderBy(F.desc("modificationTime"), F.desc("path"))
-    keep = listing.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).select("path")
-    return files.join(keep, "path", "left_semi")
+    return listing.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).select("path")
 
 
 def decode(files: DataFrame, columns, sheet: str = None, keep=()) -> DataFrame:
@@ -175,3 +175,35 @@ def decode(files: DataFrame, columns, sheet: str = None, keep=()) -> DataFrame:
             yield pd.DataFrame(out, columns=["path", *keep, *columns, "error"])
 
     return files.select("path", *keep, "content").mapInPandas(run, schema)
+
+
+def problems(files: DataFrame, sheets: dict) -> DataFrame:
+    """``job, path, reason`` for every file and entry of ``sheets`` (job name: sheet name, or None for
+    the first sheet) whose sheet cannot be read. Each file is opened once for all jobs."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def reason(content: bytes, sheet) -> str:
+        try:
+            read_sheet(content, sheet)
+        except Exception as e:  # a damaged file can fail in any part of its decoding
+            return f"{type(e).__name__}: {e}"
+        return None
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                content, known = bytes(content), {}
+                try:
+                    first = sheet_names(zipfile.ZipFile(io.BytesIO(content)))[0][0]
+                except Exception:  # every sheet then gives its own reason below
+                    first = None
+                for job, sheet in sheets.items():
+                    sheet = None if sheet == first else sheet
+                    if sheet not in known:
+                        known[sheet] = reason(content, sheet)
+                    if known[sheet]:
+                        out.append((job, path, known[sheet]))
+            yield pd.DataFrame(out, columns=["job", "path", "reason"])
+
+    return files.select("path", "content").mapInPandas(run, "job string, path string, reason string")

@@ -49,8 +49,8 @@ def start(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
 
 def current_rows(log: DataFrame, columns=MAPPING_COLUMNS) -> DataFrame:
     """The mapping rows of the latest file of each unit, rows without a WB left out."""
-    current = xlsx.current_files(log.select("path", "modificationTime").distinct())
-    return (log.join(current.select("path"), "path", "left_semi")
+    current = xlsx.current_paths(log.select("path", "modificationTime").distinct())
+    return (log.join(current, "path", "left_semi")
             .where(F.col("error").isNull() & F.col("WB").isNotNull())
             .select("path", *columns))
 

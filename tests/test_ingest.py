@@ -3,13 +3,15 @@ quarantine of unreadable files, and the ingest of the stored file table."""
 
 import datetime as dt
 import os
+import random
+import re
 
 import pytest
 
 from cellscope import jobs
 from cellscope.plans import mapping
 from cellscope.sources import xlsx
-from conftest import data_dir
+from conftest import assert_same_rows, data_dir
 from xlsx_maker import make_xlsx
 
 HEADER = ["WB", "Process", "Purpose"]
@@ -76,3 +78,65 @@ def test_ingest_of_stored_files(spark, folder):
     sheet1 = jobs.process_map_ingest(spark, d)
     assert sheet1.columns == ["path", "WB", "Process"]
     assert set(r["path"] for r in sheet1.collect()) <= paths
+
+
+def _changes(entries):
+    """The change log of (path, day, triples or None for an unreadable file) in plain Python."""
+    out, last = [], {}
+    for path, _, triples in sorted(entries, key=lambda e: (e[1], e[0])):
+        if triples is None:
+            continue
+        unit, now = re.sub(r"_v\d+(?=\.)", "", path), {t for t in triples if t[0] is not None}
+        if unit in last:
+            out += [(path, *t, "added") for t in now - last[unit]] + [(path, *t, "removed") for t in last[unit] - now]
+        last[unit] = now
+    return out
+
+
+def test_mapping_changes(spark):
+    # Made-up exports with NULL labels, repeated rows, empty and unreadable versions, and equal times.
+    rng = random.Random(4)
+    entries = []
+    for unit in range(12):
+        for version in range(1, rng.randint(2, 6)):
+            triples = [(rng.choice(["w1", "w2", "W2", None]), rng.choice(["Tax", "tax", None]), rng.choice(["Model", None])) for _ in range(rng.randint(0, 6))]
+            suffix = "" if version == 1 else f"_v{version}"
+            entries.append((f"/in/u{unit}{suffix}.xlsx", rng.randint(1, 4), None if rng.random() < 0.2 else triples))
+    rows = [(path, dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc), 1,
+             bytearray(b"broken" if triples is None else make_xlsx([("Mapping", [HEADER, *map(list, triples)])])))
+            for path, day, triples in entries]
+    files = spark.createDataFrame(rows, "path string, modificationTime timestamp, length bigint, content binary")
+    want = _changes(entries)
+    assert {r[-1] for r in want} == {"added", "removed"}
+    assert_same_rows([tuple(r) for r in mapping.mapping_changes(files).collect()], want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_changes_of_stored_files(spark, folder):
+    stored = spark.read.parquet(f"{data_dir(folder)}/meta_files.parquet").collect()
+    entries = []
+    for r in stored:
+        try:
+            triples = xlsx.table_rows(bytes(r["content"]), HEADER)
+        except xlsx.SpreadsheetError:
+            triples = None
+        entries.append((r["path"], r["modificationTime"], triples))
+    got = jobs.mapping_changes(spark, data_dir(folder))
+    assert got.columns == ["path", *HEADER, "change"]
+    assert_same_rows([tuple(r) for r in got.collect()], _changes(entries))
+
+
+def test_no_file_content_is_shuffled(spark, tmp_path):
+    """Also where the listing is too large to broadcast."""
+    path = str(tmp_path / "files")
+    _files(spark, [("/m/u1.xlsx", make_xlsx([("Sheet1", [HEADER, ["w", "a", "b"]])]))]).write.parquet(path)
+    files = spark.read.parquet(path)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current = xlsx.decode(files, HEADER).join(xlsx.current_paths(files), "path", "left_semi")
+        for df in (current, mapping.mapping_quarantine(files)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            shuffled = [part.split("Exchange")[0] + part for part in re.findall(r"Exchange hashpartitioning.*\n.*", plan)]
+            assert shuffled and not any("content" in part for part in shuffled)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
