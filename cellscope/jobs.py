@@ -333,6 +333,10 @@ def formula_inconsistencies(spark, d):
     return layout.formula_inconsistencies(_cells(spark, d))
 
 
+def error_sources(spark, d):
+    return links.error_sources(_cells(spark, d))
+
+
 def workbook_link_map(spark, d):
     return links.workbook_link_map(_cells(spark, d))
 
