@@ -10,13 +10,15 @@ compute it twice.
 """
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellscope.plans import corpus, layout, links, mapping, process, reports, risk, segment, usage, workbook, worksheet
+from cellscope.plans import corpus, label_variants as variants, layout, links, mapping, process, reports, reuse, risk, segment, usage, workbook, worksheet
 from cellscope.session import checkpoint_dir, new_run
 from cellscope.sources import sinks
 from cellscope.sources import tables as tb
+from cellscope.streaming import profile_stream
 
 
 def _cells(spark, d):
@@ -337,13 +339,33 @@ def error_sources(spark, d):
     return links.error_sources(_cells(spark, d))
 
 
+def calculation_depth(spark, d):
+    return links.calculation_depth(_cells(spark, d))
+
+
+def error_origins(spark, d):
+    return links.error_origins(spark, _cells(spark, d), new_run(spark, "error_origins"))
+
+
 def workbook_link_map(spark, d):
     return links.workbook_link_map(_cells(spark, d))
 
 
+def workbook_copies(spark, d):
+    return reuse.workbook_copies(_cells(spark, d))
+
+
+def formula_templates(spark, d):
+    return reuse.formula_templates(_cells(spark, d))
+
+
 # Function discovery, risk and advice
 
 
+def function_sets(spark, d):
+    return usage.function_sets(_cells(spark, d))
+
+
 def top_functions(spark, d):
     return usage.top_functions(_cells(spark, d), _meta(spark, d))
 
@@ -409,6 +431,14 @@ def mapping_changes(spark, d):
     return mapping.mapping_changes(tb.read_meta_files(spark, d))
 
 
+def label_variants(spark, d):
+    return variants.label_variants(_meta(spark, d), _process_map(spark, d))
+
+
+def workbook_labels(spark, d):
+    return _stored(spark, mapping.workbook_labels(tb.read_meta_files(spark, d)), "workbook_labels", "workbook_labels")
+
+
 def mapping_quarantine(spark, d):
     return mapping.mapping_quarantine(tb.read_meta_files(spark, d))
 
@@ -427,3 +457,14 @@ def workbook_audit(spark, d):
 
 def risk_report(spark, d):
     return reports.risk_report(spark, _cells(spark, d), _meta(spark, d), new_run(spark, "risk_report"))
+
+
+def corpus_profile_update(spark, d):
+    """Reads the cell table as a stream into a new profile and returns it."""
+    run = new_run(spark, "corpus_profile_update")
+    # A pattern, since the table may be one file as well as a folder of files.
+    cells = profile_stream.cell_stream(spark, tb.table_path(d, tb.CELLS) + "*")
+    updates = os.path.join(run, "profile")
+    profile_stream.start(cells, updates, os.path.join(checkpoint_dir(spark), f"stream-{uuid.uuid4().hex}"), once=True).awaitTermination()
+    sinks.mark_complete(spark, run)
+    return profile_stream.profile(spark, updates)

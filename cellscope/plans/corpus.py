@@ -33,12 +33,12 @@ def corpus_cardinality(cells: DataFrame) -> DataFrame:
                       F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n_cell"))
 
 
-def corpus_cardinality_approx(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As ``corpus_cardinality`` with HyperLogLog estimates for the two distinct counts."""
-    pair = F.struct("WB", "WS", F.col("WB").isNull().alias("wb_null"), F.col("WS").isNull().alias("ws_null"))
-    return cells.agg(F.approx_count_distinct("WB", rsd).cast("bigint").alias("n_wb"),
-                     F.approx_count_distinct(pair, rsd).cast("bigint").alias("n_ws"),
-                     F.count("*").alias("n_cell"))
+def corpus_cardinality_approx(cells: DataFrame) -> DataFrame:
+    """As ``corpus_cardinality``, but names are replaced by 64-bit hashes before they are counted, so only
+    numbers are grouped and shuffled. Two names share a hash once in 2 ** 64 pairs, which leaves the
+    estimates far below one percent off for any number of sheets."""
+    name = lambda c: F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c)
+    return corpus_cardinality(cells.select(name("WB"), name("WS")))
 
 
 def clean_formula_table(cells: DataFrame) -> DataFrame:

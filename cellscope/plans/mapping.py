@@ -97,6 +97,31 @@ def mapping_quarantine(files: DataFrame) -> DataFrame:
     return found.join(xlsx.current_paths(files), "path", "left_semi").select("job", "path", "reason")
 
 
+def workbook_labels(files: DataFrame) -> DataFrame:
+    """``WB, Process, Purpose, conflicting``: one row per workbook of the current mapping files.
+
+    Each label is the workbook's newest: from the file written last (of equal times, the greatest
+    path), and in it from the last row that has one. Texts that differ only in case or in white space at
+    their ends are one label, written as most rows have it. ``conflicting`` tells that the
+    workbook's rows hold different labels in a column."""
+    checkpoint_dir(files.sparkSession)
+    columns = ["Process", "Purpose"]
+    text = lambda c: F.regexp_replace(c, r"(?U)\A\s+|\s+\z", "")
+    # A file is decoded by one task in the order of its rows, so their ids grow within it.
+    rows = (xlsx.decode(files, ["WB", *columns], keep=["modificationTime"]).withColumn("row", F.monotonically_increasing_id())
+            .join(xlsx.current_paths(files), "path", "left_semi").where("error is null and WB is not null")
+            .select("WB", F.struct("modificationTime", "path", "row").alias("age"), *[F.nullif(text(c), F.lit("")).alias(c) for c in columns])
+            .checkpoint())
+    key = {c: F.lower(c) for c in columns}
+    newest = rows.groupBy("WB").agg(
+        *[F.max_by(key[c], F.when(F.col(c).isNotNull(), F.col("age"))).alias(f"{c}_key") for c in columns],
+        F.greatest(*[F.coalesce(F.min(key[c]) != F.max(key[c]), F.lit(False)) for c in columns]).alias("conflicting"))
+    for c in columns:
+        spelled = rows.where(F.col(c).isNotNull()).groupBy(key[c].alias(f"{c}_key"), c).agg((-F.count("*")).alias("n"))
+        newest = newest.join(spelled.groupBy(f"{c}_key").agg(F.min(F.struct("n", c))[c].alias(c)), f"{c}_key", "left")
+    return newest.select("WB", *columns, "conflicting")
+
+
 def mapping_changes(files: DataFrame) -> DataFrame:
     """``path, WB, Process, Purpose, change``: the rows that each re-exported mapping file ``added`` or
     ``removed`` against the version before it.

@@ -1,6 +1,7 @@
-"""Function discovery over mapped workbooks: the most used function names and how often
-they share a formula."""
+"""Function discovery over mapped workbooks: the most used function names, how often they share a
+formula, and which of them worksheets use together."""
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +78,27 @@ def formula_function_cooccurrence(cells: DataFrame, meta: DataFrame, k: int = 15
     return cooccurrence_from(sets, top)
 
 
+def function_sets(cells: DataFrame, percent: int = 5, least: int = 3) -> DataFrame:
+    """``functions, n_functions, n_worksheets``: every set of ``least`` or more discovered names that at least
+    ``percent`` of all worksheets hold, in one formula or spread over several.
+
+    Names too rare for any such set are dropped before the names of a sheet are put together, which
+    leaves at most a few hundred per sheet; Spark's frequent-pattern tree then counts the sets."""
+    checkpoint_dir(cells.sparkSession)
+    sheets = cells.where(F.col("WB").isNotNull() & F.col("WS").isNotNull())
+    needed = -(-sheets.select("WB", "WS").distinct().count() * percent // 100)
+    names = sheets.select("WB", "WS", F.explode(fx.function_names()).alias("name")).distinct().checkpoint()
+    frequent = names.groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") >= max(needed, 1)).select("name")
+    baskets = names.join(frequent, "name").groupBy("WB", "WS").agg(F.collect_set("name").alias("items")).select("items").checkpoint()
+    number = baskets.count()
+    empty = cells.sparkSession.createDataFrame([], "items array<string>, freq long")
+    # Half a sheet less than needed, so that rounding the share cannot drop a set that just has enough.
+    found = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / number).fit(baskets).freqItemsets if number else empty
+    return (found.where((F.size("items") >= least) & (F.col("freq") >= needed))
+            .select(F.array_join(F.array_sort("items"), ",").alias("functions"), F.size("items").alias("n_functions"),
+                    F.col("freq").alias("n_worksheets")))
+
+
 # Reference SQL (DuckDB, over views named after the tables).
 
 _NAMES_SQL = """
@@ -98,3 +120,16 @@ pairs AS (SELECT a.func AS func_a, b.func AS func_b, count(*) AS n FROM hits a J
 SELECT ta.func AS func_a, tb.func AS func_b, coalesce(pairs.n, 0)::BIGINT AS n
 FROM top ta CROSS JOIN top tb LEFT JOIN pairs ON pairs.func_a = ta.func AND pairs.func_b = tb.func
 """
+
+# Sets grow by one name in each step, as every part of a frequent set is frequent too.
+FUNCTION_SETS_SQL = """
+WITH RECURSIVE sheets AS (SELECT DISTINCT WB, WS FROM formula_cells WHERE WB IS NOT NULL AND WS IS NOT NULL),
+needed AS (SELECT ceil(count(*) * 5 / 100) AS n FROM sheets),
+names AS (SELECT DISTINCT WB, WS, unnest(regexp_extract_all(FormulaA1, '([A-Z_]+)\\(', 1)) AS name
+          FROM formula_cells WHERE WB IS NOT NULL AND WS IS NOT NULL),
+common AS (SELECT name, list((WB, WS)) AS held FROM names GROUP BY name HAVING count(*) >= (SELECT n FROM needed)),
+sets AS (SELECT [name] AS items, held FROM common
+         UNION ALL SELECT list_append(s.items, c.name), list_intersect(s.held, c.held) FROM sets s JOIN common c ON c.name > s.items[-1]
+         WHERE len(list_intersect(s.held, c.held)) >= (SELECT n FROM needed))
+SELECT array_to_string(items, ',') AS functions, len(items)::INT AS n_functions, len(held)::BIGINT AS n_worksheets FROM sets WHERE len(items) >= 3
+"""

@@ -11,7 +11,7 @@ def letters(column: int) -> str:
     return out
 
 
-def cell(wb, ws, address, a1=None, r1c1=None, error=None):
+def cell(wb, ws, address=None, a1=None, r1c1=None, error=None):
     return (wb, ws, address, a1, r1c1, error, None, None)
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -140,3 +141,46 @@ def test_no_file_content_is_shuffled(spark, tmp_path):
             assert shuffled and not any("content" in part for part in shuffled)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _labels(entries):
+    """One label row per workbook from (path, day, rows or None) of current files, in plain Python."""
+    rows = [(day, path, i, row) for path, day, found in entries for i, row in enumerate(found or []) if row[0] is not None]
+    out = {row[0]: [None, None, False] for *_, row in rows}
+    for column in (1, 2):
+        spelled, newest, keys = {}, {}, {}
+        for day, path, i, row in sorted(rows, key=lambda r: r[:3]):
+            text = (row[column] or "").strip()
+            if text:
+                spelled.setdefault(text.lower(), Counter())[text] += 1
+                newest[row[0]] = text.lower()
+                keys.setdefault(row[0], set()).add(text.lower())
+        for wb, key in newest.items():
+            out[wb][column - 1] = min(spelled[key], key=lambda text: (-spelled[key][text], text))
+            out[wb][2] |= len(keys[wb]) > 1
+    return [(wb, *found) for wb, found in out.items()]
+
+
+def test_workbook_labels(spark):
+    # Made-up mapping rows with labels in several spellings, blanks and conflicts.
+    rng = random.Random(9)
+    texts = ["Payroll", "payroll", " Payroll", "PAYROLL\xa0", "Tax", "tax ", " ", None]
+    entries = [(f"/in/u{i}.xlsx", rng.randint(1, 3), [(rng.choice(["w1", "w2", "w3", "W3", "w4", None]), rng.choice(texts), rng.choice(texts))
+                                                       for _ in range(rng.randint(0, 8))]) for i in range(8)] + [("/in/bad.xlsx", 3, None)]
+    rows = [(path, dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc), 1, bytearray(b"broken" if r is None else make_xlsx([("Mapping", [HEADER, *map(list, r)])])))
+            for path, day, r in entries]
+    files = spark.createDataFrame(rows, "path string, modificationTime timestamp, length bigint, content binary")
+    got = mapping.workbook_labels(files)
+    assert got.columns == ["WB", "Process", "Purpose", "conflicting"]
+    assert_same_rows([tuple(r) for r in got.collect()], _labels(entries))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_labels_of_stored_files(spark, folder):
+    files = spark.read.parquet(f"{data_dir(folder)}/meta_files.parquet")
+    times = dict(files.select("path", "modificationTime").collect())
+    rows = {}
+    for r in jobs.mapping_ingest(spark, data_dir(folder)).collect():
+        rows.setdefault(r["path"], []).append(tuple(r)[1:])
+    assert_same_rows([tuple(r) for r in jobs.workbook_labels(spark, data_dir(folder)).collect()],
+                     _labels([(path, times[path], found) for path, found in rows.items()]))

@@ -6,7 +6,10 @@ import pytest
 
 from cellscope import jobs
 from cellscope.functions.references import references
+from cellscope.operators.graph import dependents
 from cellscope.plans import links
+from cellscope.session import job_root
+from cellscope.sources import sinks
 from conftest import assert_same_rows, data_dir
 from formula_reader import areas
 from sheet_maker import CELLS, cell, letters
@@ -85,3 +88,55 @@ def test_whole_columns_are_not_expanded(spark):
     rows = [cell("w", "s", f"A{i}", "=MATCH(3,$B:$B,0)", None, "#N/A") for i in range(1, 3001)] + [cell("w", "s", "B77", "=1/0", None, "#DIV/0!")]
     got = links.error_sources(spark.createDataFrame(rows, CELLS))
     assert got.where("source_ADDR = 'B77'").count() == 3000 and got.count() == 3001
+
+
+def plain_dependents(sources):
+    """{origin: number of other nodes that lead to it}, from {node: its sources}."""
+    counts = {node: 0 for node, own in sources.items() if not own}
+    for node in sources:
+        seen, open_ = {node}, [node]
+        while open_:
+            for source in sources[open_.pop()]:
+                if source not in seen:
+                    seen.add(source)
+                    open_.append(source)
+        for source in seen - {node}:
+            if source in counts:
+                counts[source] += 1
+    return counts
+
+
+@pytest.mark.parametrize("most", [1, 2, 4])
+def test_dependents(spark, most):
+    """Made-up graphs with long chains, branches and circles; one scope has the same nodes as the other."""
+    rng = random.Random(most)
+    rows, want = [], {}
+    for scope in ("x", "y"):
+        sources = {n: set(rng.sample(range(max(0, n - 9), n), min(n, rng.randint(0 if n % 40 == 0 else 1, most)))) for n in range(200)}
+        for n in rng.sample(range(200), 4):
+            sources[n] = {min(199, n + 5)}  # may close a circle
+        sources = {n: own - {n} for n, own in sources.items()}
+        rows += [(scope, n, source) for n, own in sources.items() for source in own or [None]]
+        want |= {(scope, n): count for n, count in plain_dependents(sources).items()}
+    got = dependents(spark.createDataFrame(rows * 2, "scope string, node long, source long"), ["scope"]).collect()
+    assert {(r["scope"], r["node"]): r["n_dependent"] for r in got} == want
+
+
+def test_error_origins(spark, tmp_path):
+    rows = with_formulas(dense_sheets(4, rows=12, error=0.3), 6)
+    errors = {at for at, own in places(rows).items() if any(r[5] is not None for r in own)}
+    found = referred(rows)
+    want = plain_dependents({at: (found[at] & errors) - {at} for at in errors})
+    assert max(want.values()) > 1
+    got = links.error_origins(spark, spark.createDataFrame(rows, CELLS), str(tmp_path / "run"))
+    assert_same_rows([tuple(r) for r in got.collect()], [(wb, ws, f"{letters(column)}{row}", n) for (wb, ws, column, row), n in want.items()])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_origins_are_the_errors_without_sources(spark, folder):
+    origins = jobs.error_origins(spark, data_dir(folder))
+    run = sinks.latest_run(spark, job_root(spark, "error_origins"))
+    sources = spark.read.parquet(f"{run}/error_sources")
+    alone = sources.where("source_ADDR is null").select("WB", "WS", "ADDR")
+    assert_same_rows([tuple(r) for r in origins.select("WB", "WS", "ADDR").collect()], [tuple(r) for r in alone.collect()])
+    assert 0 < origins.agg({"n_dependent": "max"}).first()[0]
