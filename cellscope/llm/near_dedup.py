@@ -6,8 +6,9 @@ and packed; the bits that two sets share estimate their similarity after correct
 chance agreement. Pairs that pass are compared on their full sets, and documents connected
 by confirmed links form a group.
 
-Large groups are never expanded into all pairs: a band's members are first compared with the
-smallest of them, and only members still unconnected after that are compared further."""
+A band's members are first compared with the smallest of them. Where a band then still holds
+several groups, its members are compared in parts of bounded size within tasks, which give only
+the links that join two groups, so a large group is never expanded into rows of pairs."""
 
 from collections.abc import Iterator
 
@@ -25,6 +26,8 @@ BITS = 2048
 FACTORS = (np.random.default_rng(11).integers(0, 1 << 31, BITS, np.uint32) << np.uint32(1)) | np.uint32(1)
 SIGNATURE = "doc_id long, n_shingles long, low long, high long, bands array<long>"
 SETS = "doc_id long, runs array<long>, bits array<long>"
+#: Members of a band are compared in parts that have about so many word runs.
+PART_RUNS = 1 << 18
 
 
 def most_different_bits(similarity: float, bits: int = BITS) -> int:
@@ -106,6 +109,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return written(both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select(*pairs.columns))
 
 
+def links_between_groups(percent: int):
+    """Function from the members of one or two parts of a band to pairs of group labels ``a, b`` that a
+    confirmed link joins. Two parts are compared with each other, a single one within itself."""
+    def compare(members: pa.Table) -> pa.Table:
+        members = members.combine_chunks()
+        ids, label, part = (members.column(name).to_numpy() for name in ("class_id", "label", "part"))
+        arrays = {name: members.column(name).chunk(0) for name in ("runs", "bits", "bands")}
+        runs, bounds = arrays["runs"].flatten().to_numpy().view(np.uint64), arrays["runs"].offsets.to_numpy()
+        bounds = bounds - bounds[0]
+        bits = arrays["bits"].flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)  # signed values are counted without their sign
+        bands = arrays["bands"].flatten().to_numpy().reshape(len(ids), -1)
+        within = members.column("one_part")[0] == members.column("other_part")[0]
+        sizes, here, links = np.diff(bounds), members.column("band")[0].as_py(), set()
+        for i in range(len(ids)):
+            close = np.minimum(sizes, sizes[i]) * 100 >= np.maximum(sizes, sizes[i]) * percent
+            others = np.flatnonzero((ids > ids[i]) & (label != label[i]) & close & (within | (part != part[i])))
+            others = others[bands[i][(bands[others] == bands[i]).argmax(1)] == here]  # of all shared bands, the first counts
+            different = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64)
+            others = others[different <= most_different_bits(percent / 100)]
+            if not len(others):
+                continue
+            own, theirs = runs[bounds[i]:bounds[i + 1]], np.concatenate([runs[bounds[k]:bounds[k + 1]] for k in others])
+            held = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+            common = np.add.reduceat(held, np.r_[0, np.cumsum(sizes[others])[:-1]], dtype=np.int64)
+            linked = common * 100 >= (sizes[others] + sizes[i] - common) * percent
+            links |= {(int(label[i]), int(other)) for other in label[others[linked]]}
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return compare
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     """Number and hash sum of the edges, which tell whether a step changed them."""
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
@@ -168,15 +201,16 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: float = 0.8
     # Bands whose members are not yet all in one group may hold further links between groups.
     entries = written(entries.join(groups, entries["class_id"] == groups["node"], "left")
                       .withColumn("label", F.coalesce("component", "class_id")).drop("node", "component"))
-    mixed = entries.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("band")
+    mixed = (entries.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.sum("n_shingles").alias("runs"))
+             .where("a < b").select("band", F.ceil(F.col("runs") / PART_RUNS).cast("int").alias("parts")))
     left = (entries.join(mixed, "band").join(classes.select("class_id", "bands"), "class_id")
-            .join(bits, F.col("class_id") == F.col("doc_id")))
-    once = "array_intersect(x.bands, y.bands)[0] = x.band"  # of all bands that a pair shares, the first counts
-    unlinked = f"x.band = y.band and x.class_id < y.class_id and x.label <> y.label and {close} and {near} and {once}"
-    pairs = written(left.alias("x").join(left.alias("y"), F.expr(unlinked))
-                    .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"),
-                            F.col("x.label").alias("one_group"), F.col("y.label").alias("other_group")))
-    joined = components(_confirmed(pairs, sets, percent).select(F.col("one_group").alias("a"), F.col("other_group").alias("b")))
+            .join(sets, F.col("class_id") == F.col("doc_id"))
+            .withColumn("part", F.pmod(F.xxhash64("class_id"), "parts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    found = (left.select("band", F.least("part", "other").alias("one_part"), F.greatest("part", "other").alias("other_part"), "part",
+                         "class_id", "label", "runs", "bits", "bands")
+             .groupBy("band", "one_part", "other_part").applyInArrow(links_between_groups(percent), "a long, b long"))
+    joined = components(found)
     joined = joined.select(F.col("node").alias("label"), F.col("component").alias("joined"))
     result = signed.select("doc_id", *key).join(classes.select("class_id", *key), key, "left")
     result = (result.join(groups, F.col("class_id") == F.col("node"), "left")

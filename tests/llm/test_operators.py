@@ -111,6 +111,28 @@ def test_near_duplicates(spark):
     assert [tuple(r) for r in got] == [(i, len(sets[i]), group[i], group[i] == i) for i in range(len(texts))]
 
 
+@pytest.mark.parametrize("part", [2_000, 1 << 18])
+def test_large_group_of_near_copies(spark, monkeypatch, part):
+    """Made-up copies of one text that are linked with many others, with few or with none."""
+    monkeypatch.setattr(near_dedup, "PART_RUNS", part)
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(150):
+        own = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 7)):
+            own[at] = f"x{rng.randrange(10_000)}"
+        texts.append(" ".join(own))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(words, texts)]
+    linked = [[100 * len(a & b) >= 80 * len(a | b) for b in sets] for a in sets]
+    group = list(range(len(texts)))
+    for _ in range(9):
+        group = [min(group[j] for j in range(len(texts)) if linked[i][j]) for i in range(len(texts))]
+    assert 5 < len(set(group)) < 100
+    got = near_dedup.near_duplicates(frame(spark, texts), 5).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in got] == group
+
+
 def test_tiling_finds_reordered_passages(spark):
     item = " ".join(f"w{i}" for i in range(20))
     turned = " ".join([f"w{i}" for i in range(10, 20)] + ["between"] + [f"w{i}" for i in range(10)])
