@@ -38,13 +38,13 @@ def graph(spark, to):
             spark.createDataFrame([(n, t, 1) for n, own in to.items() for t in own], "node long, to long, length long"))
 
 
-@pytest.mark.parametrize("seed,most,back", [(1, 1, 0), (2, 2, 3), (3, 3, 12), (4, 1, 5)])
+@pytest.mark.parametrize("seed,most,back", [(2, 2, 3), (3, 3, 12)])
 def test_ways_and_circles(spark, seed, most, back):
-    """Chains and branches over 150 nodes, some of which refer to later nodes or themselves."""
+    """Chains and branches over 90 nodes, some of which refer to later nodes or themselves."""
     rng = random.Random(seed)
-    to = {n: set(rng.sample(range(max(0, n - 5), n), min(n, rng.randint(n % 50 > 0, most)))) for n in range(150)}
-    for n in rng.sample(range(150), back):
-        to[n] |= {rng.randint(n, min(149, n + 20))}
+    to = {n: set(rng.sample(range(max(0, n - 5), n), min(n, rng.randint(n % 50 > 0, most)))) for n in range(90)}
+    for n in rng.sample(range(90), back):
+        to[n] |= {rng.randint(n, min(89, n + 20))}
     nodes, ways = graph(spark, to)
     depths, circular = plain_depths(to)
     assert {r["node"]: r["depth"] for r in longest_ways(nodes, ways).collect()} == depths

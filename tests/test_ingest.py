@@ -136,9 +136,9 @@ def test_no_file_content_is_shuffled(spark, tmp_path):
     try:
         current = xlsx.decode(files, HEADER).join(xlsx.current_paths(files), "path", "left_semi")
         for df in (current, mapping.mapping_quarantine(files)):
-            plan = df._jdf.queryExecution().executedPlan().toString()
-            shuffled = [part.split("Exchange")[0] + part for part in re.findall(r"Exchange hashpartitioning.*\n.*", plan)]
-            assert shuffled and not any("content" in part for part in shuffled)
+            plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+            shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)  # the columns that each shuffle moves
+            assert shuffled and not any("content" in columns for columns in shuffled)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
