@@ -64,13 +64,12 @@ def formula_inconsistencies(cells: DataFrame) -> DataFrame:
 
     def broken(direction: str, line: str, along: str) -> DataFrame:
         order = Window.partitionBy(*SHEET, line).orderBy(along)
-        cell = F.struct(F.col(along).alias("at"), "FormulaR1C1")
-        near = formulas.withColumn("before", F.lag(cell).over(order)).withColumn("after", F.lead(cell).over(order))
-        return (near.where((F.col("before.at") == F.col(along) - 1) & (F.col("after.at") == F.col(along) + 1)
-                           & (F.col("before.FormulaR1C1") == F.col("after.FormulaR1C1"))
-                           & (F.col("before.FormulaR1C1") != F.col("FormulaR1C1")))
+        near = formulas.select("*", F.lag(along).over(order).alias("before"), F.lead(along).over(order).alias("after"),
+                               F.lag("FormulaR1C1").over(order).alias("expected"), F.lead("FormulaR1C1").over(order).alias("other"))
+        return (near.where((F.col("before") == F.col(along) - 1) & (F.col("after") == F.col(along) + 1)
+                           & (F.col("expected") == F.col("other")) & (F.col("expected") != F.col("FormulaR1C1")))
                 .select(*SHEET, cell_name(F.col("col"), F.col("row")).alias("ADDR"), F.lit(direction).alias("direction"),
-                        "FormulaR1C1", F.col("before.FormulaR1C1").alias("expected")))
+                        "FormulaR1C1", "expected"))
     return broken("column", "col", "row").unionByName(broken("row", "row", "col"))
 
 
