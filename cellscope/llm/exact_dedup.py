@@ -4,7 +4,7 @@ Fingerprints of documents flow through a stateful stream that never forgets: for
 digest seen it keeps the largest document id, where that document's bytes lie, and how many
 documents had the digest. The state lives in RocksDB on disk and in the checkpoint folder,
 so a later run on the same folder also finds copies of earlier documents. Documents that hit
-a digest seen before are then compared with the kept document in full."""
+a digest seen before are then compared in full with the kept document, if that is in the same run."""
 
 import uuid
 
@@ -73,12 +73,17 @@ def deduplicate(documents: DataFrame, state_dir: str | None = None) -> DataFrame
     Rows that repeat a document id and its text are one document to keep or drop, but each
     counts in ``group_size``. Other columns than ``doc_id`` and ``text`` are ignored, and an
     empty table gives no rows. ``state_dir`` holds the state of earlier runs to go on with;
-    by default each call starts afresh in the checkpoint folder."""
+    by default each call starts afresh in the checkpoint folder. Documents of earlier runs are
+    counted in ``group_size`` and may be the ones to stay; copies of them are known by their
+    SHA-256 alone. The digests that a run adds are kept beside the state, in ``<state_dir>-input``."""
     spark = documents.sparkSession
     run = f"{checkpoint_dir(spark)}/exact-dedup-{uuid.uuid4().hex}"
-    fingerprints(documents).write.parquet(f"{run}/fingerprints")
-    remember(spark.readStream.schema(FINGERPRINT).parquet(f"{run}/fingerprints"), state_dir or f"{run}/state")
-    prints = spark.read.schema(FINGERPRINT).parquet(f"{run}/fingerprints")
+    # A stream goes on only with the folder it began with, so runs that share a state share its input.
+    added = f"{state_dir.rstrip('/')}-input" if state_dir else f"{run}/fingerprints"
+    own = f"{added}/{uuid.uuid4().hex}" if state_dir else added
+    fingerprints(documents).write.parquet(own)
+    remember(spark.readStream.schema(FINGERPRINT).option("recursiveFileLookup", bool(state_dir)).parquet(added), state_dir or f"{run}/state")
+    prints = spark.read.schema(FINGERPRINT).parquet(own)
     found = (prints.drop("locator").join(remembered(spark, state_dir or f"{run}/state"), "text_sha256")
              .checkpoint())
     unequal = _unequal(documents, found.where("group_size > 1"))

@@ -147,6 +147,10 @@ def test_exact_duplicates_and_later_runs(spark, tmp_path):
     got = exact_dedup.deduplicate(documents, str(tmp_path / "state")).orderBy("doc_id").collect()
     assert [tuple(r)[:4] for r in got] == [(0, 1, 2, False), (1, 1, 2, True), (2, 2, 1, True), (3, 4, 2, False), (4, 4, 2, True)]
     assert got[0]["text_sha256"] == hashlib.sha256("same É".encode()).hexdigest()
+    later = spark.createDataFrame([(-1, "SAME É"), (7, ""), (8, "new")], "doc_id long, text string")
+    for times in (1, 2):
+        got = exact_dedup.deduplicate(later, str(tmp_path / "state")).orderBy("doc_id").collect()
+        assert [tuple(r)[:4] for r in got] == [(-1, 1, 2 + times, False), (7, 7, 2 + times, True), (8, 8, times, True)]
 
 
 def test_chat_round_trip(spark):
