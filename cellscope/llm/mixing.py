@@ -1,10 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Each source gets a target number of words. A document gets its source's whole copies for
-certain; the rest of the target is filled by a Pareto order sample: documents are ranked
-by random odds divided by their inclusion odds, and the lowest ranks are taken until the
-source's words reach its target. The random numbers come from the document's id, so a
-rerun gives the same mix."""
+Each source gets a target number of words, and each of its documents an expected number of
+copies, which is larger for longer documents. The whole copies in it are certain; the rest of
+the target is filled by a Pareto order sample: documents are ranked by random odds divided by
+their own inclusion odds, and the lowest ranks are taken until the source's words reach its
+target. The random numbers come from the document's id, so a rerun gives the same mix."""
 
 from collections.abc import Sequence
 
@@ -45,6 +45,26 @@ def source_targets(sizes: DataFrame, share: float, weights: Sequence[float], mos
             .select("source", "source_size", "target"))
 
 
+def expected_copies(classes: DataFrame, most: float, favour: float) -> DataFrame:
+    """Adds ``expected``, the copies of each document of a length class, to rows of
+    ``source, length_class, size, target``, where ``size`` is the words of the class.
+
+    The copies grow with the length to the power of ``favour``, stop at ``most``, and give
+    the source's target in all. Works on a few dozen rows per source."""
+    weight = F.pow(F.lit(2.0), F.col("length_class") * F.lit(float(favour)))
+    # As for the sources' targets: the classes with the largest weight reach the limit first.
+    tightest = Window.partitionBy("source").orderBy(F.col("length_class").desc() if favour >= 0 else F.col("length_class"))
+    before = tightest.rowsBetween(Window.unboundedPreceding, -1)
+    after = tightest.rowsBetween(0, Window.unboundedFollowing)
+    left = F.col("target") - F.coalesce(F.sum("size").over(before), F.lit(0)) * F.lit(float(most))
+    return (classes.withColumn("weight", weight)
+            .withColumn("level", F.try_divide(left, F.sum(F.col("size") * F.col("weight")).over(after)))
+            .withColumn("level", F.max(F.when(F.col("level") * F.col("weight") <= most, F.col("level"))).over(Window.partitionBy("source")))
+            .withColumn("expected", F.when(F.col("target") > 0, F.least(F.lit(float(most)), F.coalesce("level", F.lit(float("inf"))) * F.col("weight")))
+                        .otherwise(0.0))
+            .drop("weight", "level"))
+
+
 def _filled(ranked: DataFrame) -> DataFrame:
     """``source, full_rank, room``: documents with a lower rank all fit into the source's rest
     of the target, and ``room`` words are then left for documents of exactly that rank."""
@@ -64,33 +84,40 @@ def _filled(ranked: DataFrame) -> DataFrame:
 
 
 def mix(documents: DataFrame, share: float = 1.5, weights: Sequence[float] = (3, 1, 2), most: float = 2.0,
-        seed: int = 17) -> DataFrame:
-    """``doc_id, source, size, source_size, target, copies, taken``, one row per input row.
-
-    ``size`` is the number of words (0 for a null text), ``copies`` how often the mix
-    repeats the document (0 to the next whole number from ``most``) and ``taken`` its
-    words in the mix. Needs the columns ``doc_id, text, source``; others are ignored. A
-    source without words gets target 0. Rows with the same or a null id share their random
-    number and are taken one by one in order of size. An empty table gives no rows."""
+        favour: float = 0.1, seed: int = 17) -> DataFrame:
+    """``doc_id, source, size, source_size, target, expected, copies, taken``, one row per input row.
+
+    ``size`` is the number of words (0 for a null text), ``expected`` the mean number of copies
+    of documents of this source and length, ``copies`` how often the mix repeats the document
+    (0 to the next whole number from ``most``) and ``taken`` its words in the mix. With the
+    default ``favour``, a text ten times as long is repeated 1.26 times as often, within
+    ``most``; with 0, length does not matter. Lengths count by the power of two below them.
+    Needs the columns ``doc_id, text, source``; others are ignored. A source without words gets
+    target 0. Rows with the same or a null id share their random number and are taken one by
+    one in order of size. An empty table gives no rows."""
     checkpoint_dir(documents.sparkSession)
     text = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    sizes = text.checkpoint()
-    targets = source_targets(sizes, share, weights, most)
-    per_word = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    # A target that differs from a whole number of copies by a rounding error is that number.
-    sure = F.floor(per_word + 1e-9)
-    targets = (targets.withColumn("sure", sure)
-               .withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("sure") * F.col("source_size")))
-               .withColumn("chance", F.when(F.col("source_size") > 0, F.col("rest") / F.col("source_size")).otherwise(0.0))
-               .checkpoint())
+    length_class = F.length(F.bin(F.greatest("size", F.lit(1)))) - 1
+    sizes = text.withColumn("length_class", length_class).checkpoint()
+    classes = sizes.groupBy("source", "length_class").agg(F.sum("size").alias("size")).checkpoint()
+    targets = source_targets(classes, share, weights, most)
+    classes = (classes.alias("c").join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
+               .select("c.*", "source_size", "target"))
+    # Copies that differ from a whole number by a rounding error are that number.
+    sure = F.floor(F.col("expected") + 1e-9)
+    chance = F.when(F.col("expected") - F.col("sure") > 1e-9, F.col("expected") - F.col("sure")).otherwise(0.0)
+    classes = (expected_copies(classes, most, favour).withColumn("sure", sure).withColumn("chance", chance)
+               .withColumn("rest", F.sum(F.col("chance") * F.col("size")).over(Window.partitionBy("source")))
+               .drop("size").checkpoint())
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     odds = (uniform / (1 - uniform)) / (F.col("chance") / (1 - F.col("chance")))
     top = 1 << (DIGIT_BITS * DIGITS)
-    ranked = (sizes.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-              .select("s.doc_id", "s.source", "size", "source_size", "target", "sure", "rest",
-                      F.when(F.col("chance") > 0, F.least(F.lit(top - 1), F.floor(odds / (1 + odds) * top)))
-                      .otherwise(top - 1).cast("long").alias("rank")))
-    full = _filled(ranked.where(F.col("rest") > 0)).checkpoint()
+    same = F.col("s.source").eqNullSafe(F.col("c.source")) & (F.col("s.length_class") == F.col("c.length_class"))
+    # Documents without a chance of one more copy have no rank.
+    ranked = (sizes.alias("s").join(classes.alias("c"), same)
+              .select("s.doc_id", "s.source", "s.size", "source_size", "target", "expected", "sure", "rest",
+                      F.when(F.col("chance") > 0, F.least(F.lit(top - 1), F.floor(odds / (1 + odds) * top))).cast("long").alias("rank")))
+    full = _filled(ranked.where("rank is not null")).checkpoint()
     placed = (ranked.alias("r").join(full.alias("f"), F.col("r.source").eqNullSafe(F.col("f.source")), "left")
               .select("r.*", "full_rank", "room"))
     # Documents of exactly the rank at which the source is full: a handful, taken one by one
@@ -101,5 +128,5 @@ def mix(documents: DataFrame, share: float = 1.5, weights: Sequence[float] = (3,
     others = placed.where(~F.coalesce(F.col("rank") == F.col("full_rank"), F.lit(False)))
     others = others.withColumn("extra", F.coalesce(F.col("rank") < F.col("full_rank"), F.lit(False)).cast("int"))
     copies = (F.col("sure") + F.col("extra")).cast("int")
-    return others.unionByName(edge).select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
+    return others.unionByName(edge).select("doc_id", "source", "size", "source_size", "target", "expected", copies.alias("copies"),
                                            (copies * F.col("size")).cast("long").alias("taken"))

@@ -208,6 +208,20 @@ def test_mix_fills_targets(spark):
     for source in sizes:
         assert abs(sum(r["taken"] for r in got if r["source"] == source) - target[source]) <= 30
         assert next(r["target"] for r in got if r["source"] == source) == pytest.approx(target[source])
+        assert sum(r["expected"] * r["size"] for r in got if r["source"] == source) == pytest.approx(target[source])
+
+
+def test_mix_repeats_longer_documents_more_often(spark):
+    rng = random.Random(3)
+    rows = [(i, "w " * rng.choice([4, 64, 1024]), "a" if i % 3 else "b") for i in range(6000)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.8, favour=0.2).collect()
+    for source in "ab":
+        copies = {size: [r["copies"] for r in got if (r["source"], r["size"]) == (source, size)] for size in (4, 64, 1024)}
+        expected = {r["size"]: r["expected"] for r in got if r["source"] == source}
+        assert expected[64] == pytest.approx(min(2, expected[4] * 2 ** 0.8))
+        for size, n in copies.items():
+            assert sum(n) / len(n) == pytest.approx(expected[size], abs=0.08)
+            assert set(n) <= {int(expected[size]), int(np.ceil(expected[size]))}
 
 
 def test_language_and_toxicity_on_held_out_texts(spark):
