@@ -17,6 +17,8 @@ from cellscope.llm.words import PLACES, mix, text_blocks, word_hashes
 #: Test items go to the tasks in blocks of about this many bytes of text.
 BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
+#: Odd, so that its powers modulo 2 ** 64 never vanish.
+BASE = np.uint64(0x9E3779B97F4A7C15)
 TILING = "doc_id long, item_id long, item_words int, covered int, tiles int, longest int"
 
 
@@ -28,39 +30,68 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+class _Rolling:
+    """Rolling Karp-Rabin sums of a text, for runs of any length, and which words are marked."""
+
+    def __init__(self, words: np.ndarray, powers: np.ndarray):
+        self.powers, self.marked = powers, np.zeros(len(words), bool)
+        self.sums = np.r_[np.uint64(0), np.cumsum(words * powers[:len(words)], dtype=np.uint64)]
+
+    def free(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of the runs of ``size`` words without a marked one."""
+        used = np.r_[0, np.cumsum(self.marked)]
+        at = np.flatnonzero(used[size:] == used[:-size])
+        return at, (self.sums[at + size] - self.sums[at]) * self.powers[len(self.powers) - 1 - at]
+
+
+def _common(item: _Rolling, text: _Rolling, size: int) -> tuple[np.ndarray, ...] | None:
+    """Places and hashes of the item's free runs of ``size`` words, and of those runs of the
+    text that are among them, if there are any."""
+    own_at, own = item.free(size)
+    at, other = text.free(size)
+    if not len(own) or not len(other):
+        return None
+    known = np.sort(own)
+    hit = known[np.minimum(np.searchsorted(known, other), len(known) - 1)] == other
+    return (own_at, own, at[hit], other[hit]) if hit.any() else None
+
+
 def tile(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Greedy tiles (place in item, place in text, length), longest first; of equally long ones
-    the first in the item, then in the text."""
-    if min(len(item), len(text)) < least:
-        return []
-    own, other = _runs(item, least), _runs(text, least)
-    order = np.argsort(own, kind="stable")
-    low, high = np.searchsorted(own[order], other, "left"), np.searchsorted(own[order], other, "right")
-    at = np.repeat(np.arange(len(other)), high - low)
-    if not len(at):
-        return []
-    nth = np.arange(len(at)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-    p, t = order[np.repeat(low, high - low) + nth], at
-    order = np.lexsort((p, t - p))
-    p, t = p[order], t[order]
-    starts = np.flatnonzero(np.r_[True, (np.diff(t - p) != 0) | (np.diff(p) != 1)])
-    lengths = np.diff(np.r_[starts, len(p)]) + least - 1
-    matches = np.stack([p[starts], t[starts], lengths], 1)
-    item_free, text_free = np.ones(len(item), bool), np.ones(len(text), bool)
-    tiles = []
-    while len(matches):
-        i = np.lexsort((matches[:, 1], matches[:, 0], -matches[:, 2]))[0]
-        a, b, n = (int(x) for x in matches[i])
-        free = item_free[a:a + n] & text_free[b:b + n]
-        if free.all():
-            tiles.append((a, b, n))
-            item_free[a:a + n] = text_free[b:b + n] = False
-            matches = np.delete(matches, i, 0)
-            continue
-        # Part of it was marked meanwhile: go on with the pieces that are still free.
-        edges = np.flatnonzero(np.diff(np.r_[0, free.astype(np.int8), 0]))
-        pieces = [(a + x, b + x, y - x) for x, y in zip(edges[::2], edges[1::2]) if y - x >= least]
-        matches = np.concatenate([np.delete(matches, i, 0), np.array(pieces, np.int64).reshape(-1, 3)])
+    the first in the item, then in the text.
+
+    A common run of some length implies shorter ones, so the greatest length is found by
+    bisection, with one pass over both texts for each length tried. All tiles of that length
+    are then marked in one more pass, so texts that repeat themselves cost no more than others."""
+    powers = np.cumprod(np.r_[np.uint64(1), np.full(max(len(item), len(text)), BASE)], dtype=np.uint64)
+    own, other = _Rolling(item, powers), _Rolling(text, powers)
+    tiles, most = [], min(len(item), len(text))
+    while most >= least:
+        found, low, high, step = None, least, most, 0
+        while low <= high:
+            # Most common runs are short, so lengths are tried from the least on in doubling steps.
+            size = min(low + step, high) if step < high - low else (low + high) // 2
+            runs = _common(own, other, size)
+            if runs:
+                found, longest, low, step = runs, size, size + 1, 2 * step + 1
+            else:
+                high, step = size - 1, high
+        if found is None:
+            break
+        places: dict[int, list[int]] = {}
+        for at, run in zip(found[2][::-1].tolist(), found[3][::-1].tolist()):
+            places.setdefault(run, []).append(at)
+        for at, run in zip(found[0].tolist(), found[1].tolist()):
+            # Runs of one length overlap only if one holds an end of the other.
+            if own.marked[at] or own.marked[at + longest - 1]:
+                continue
+            left = places.get(run)
+            while left and (other.marked[left[-1]] or other.marked[left[-1] + longest - 1]):
+                left.pop()
+            if left:
+                tiles.append((at, left[-1], longest))
+                own.marked[at:at + longest] = other.marked[left[-1]:left[-1] + longest] = True
+        most = longest - 1
     return tiles
 
 

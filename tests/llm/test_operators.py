@@ -142,6 +142,38 @@ def test_tiling_finds_reordered_passages(spark):
     assert got == [(0, True, 5, 1.0, 2, 10), (1, False, 5, 0.3, 1, 6), (2, False, None, 0.0, 0, 0), (3, False, None, 0.0, 0, 0)]
 
 
+def greedy_tiles(item, text, least):
+    """The longest common run of unmarked words, again and again, by trying all places."""
+    own, other, tiles = list(item), list(text), []
+    while True:
+        found = [(-n, i, j) for i in range(len(own)) for j in range(len(other))
+                 if (n := sum(1 for _ in itertools.takewhile(lambda x: x[0] == x[1] is not None, zip(own[i:], other[j:])))) >= least]
+        if not found:
+            return tiles
+        n, i, j = min(found)
+        tiles.append((i, j, -n))
+        own[i:i - n] = other[j:j - n] = [None] * -n
+
+
+def test_tiles_are_the_greedy_ones():
+    rng = random.Random(7)
+    codes = np.random.default_rng(7).integers(0, 1 << 64, 9, np.uint64)
+    for _ in range(150):
+        letters = rng.choice([1, 2, 3, 9])
+        item, text = ([rng.randrange(letters) for _ in range(rng.randint(0, n))] for n in (20, 30))
+        least = rng.randint(1, 5)
+        got = decontamination.tile(codes[np.array(item, int)], codes[np.array(text, int)], least)
+        assert got == greedy_tiles(item, text, least)
+
+
+def test_contamination_of_long_repetitive_text(spark):
+    """Made up: a word repeated 100,000 times, against an item that repeats it too."""
+    documents = frame(spark, ["no " * 100_000, "yes " * 100_000])
+    items = spark.createDataFrame([(1, "no " * 50 + "end " + "no " * 49)], "item_id long, text string")
+    got = [tuple(r) for r in decontamination.contamination(documents, items).orderBy("doc_id").collect()]
+    assert got == [(0, True, 1, 0.99, 2, 50), (1, False, None, 0.0, 0, 0)]
+
+
 def test_exact_duplicates_and_later_runs(spark, tmp_path):
     documents = frame(spark, ["Same É", "same É", "same é", None, ""])
     got = exact_dedup.deduplicate(documents, str(tmp_path / "state")).orderBy("doc_id").collect()
