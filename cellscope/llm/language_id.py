@@ -64,9 +64,10 @@ def _gram_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit(documents: DataFrame, max_documents: int = 2000, least_share: float = 0.02) -> LanguageFilters:
     """Filters of the languages in ``lang`` from the ``text`` of the given documents.
 
-    Of each language about ``max_documents`` documents are read, chosen by a hash of their
-    text's length and id. An n-gram belongs to a language when at least ``least_share`` of
-    its documents hold it, which also bounds the size of the filters. Rows with a null
+    Of each language about ``max_documents`` documents are read, chosen by a hash of the id.
+    An n-gram belongs to a language when at least ``least_share`` of its documents hold it:
+    names, typing errors and quotes bring nearly every n-gram into every language once, so
+    that without this all languages would contain the same ones. Rows with a null
     ``lang`` or text teach nothing."""
     known = documents.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
