@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cellscope.llm.shards import in_shards, text_bytes
-from cellscope.llm.words import mix, range_hashes, text_blocks
+from cellscope.llm.words import BLOCK_BYTES, mix, range_hashes, text_blocks
 from cellscope.session import checkpoint_dir
 
 ANCHOR_BYTES = 24
@@ -80,6 +80,13 @@ def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
 
 
+def _contents(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hash of each string in ``data``, a bounded part of them at a time."""
+    cuts = np.r_[np.flatnonzero(_changes(start // BLOCK_BYTES)), len(start)]
+    return np.concatenate([range_hashes(data[start[a]:start[b - 1] + size[b - 1]], start[a:b] - start[a], start[a:b] - start[a] + size[a:b])
+                           for a, b in zip(cuts[:-1], cuts[1:])])
+
+
 def _anchors_of(docs: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     """A shard's distinct anchors, sorted, and whether several of its documents have each."""
     ids, anchors, texts = docs.column("doc_id").to_numpy(), [], []
@@ -249,7 +256,14 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         anchor, numbers, docs, size = np.concatenate(anchor), np.concatenate(numbers), np.concatenate(docs), np.concatenate(size).astype(np.int64)
         data = np.concatenate(part("bytes", np.uint8))
         start = np.cumsum(size) - size
-        order = np.argsort(anchor, kind="stable")
+        # Shards send equal stretches; that of the smallest document takes part for all of them.
+        content = _contents(data, start, size)
+        order = np.lexsort((docs, content))
+        new = _changes(content[order])
+        first = order[new]
+        stands_for = np.empty_like(order)
+        stands_for[order] = first[np.cumsum(new) - 1]
+        order = first[np.argsort(anchor[first], kind="stable")]
         # Whole anchors at a time, up to a bounded size of text.
         piece = (np.cumsum(size[order]) - size[order]) // PIECE_BYTES
         first = np.flatnonzero(np.r_[True, np.diff(anchor[order]) != 0])
@@ -260,6 +274,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
             byte = np.repeat(start[own] - (np.cumsum(size[own]) - size[own]), size[own]) + np.arange(size[own].sum())
             string, offset = repeated_windows(data[byte], size[own], shard[own], docs[own], length)
             np.bitwise_or.at(windows, own[string], np.uint32(1) << offset.astype(np.uint32))
+        windows = np.where(docs > docs[stands_for], np.uint32(0xFFFFFFFF), windows[stands_for])
         kept = np.flatnonzero(windows)
         cut = np.searchsorted(shard[kept], np.arange(sent.num_rows + 1))
         return pa.table([sent.column("shard"), _cut(numbers[kept], cut), _cut(windows[kept], cut)], ["shard", "numbers", "windows"])
