@@ -2,8 +2,8 @@
 
 Every word of the training texts has a context restaurant for the words after it; all of them
 share one parent, the restaurant of single words. In a restaurant, customers are the words seen
-and tables the draws from its parent. The seating is sampled by Gibbs sweeps, and predictions
-use tables averaged over the sweeps.
+and tables the draws from its parent. The seating is sampled by Gibbs sweeps, and the
+probabilities that each sweep's seating predicts are averaged.
 
 Pairs of a context and a word are dealt over buckets by a hash of both, so that no frequent word
 weighs on one task. A bucket seats its pairs, and owners of words add up what all buckets have
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.shards import in_shards, text_bytes
+from cellscope.llm.steps import shuffles_freed
 from cellscope.llm.words import PLACES, mix, text_blocks, word_hashes
 from cellscope.session import checkpoint_dir
 
@@ -77,14 +78,18 @@ def _same(value: int, n: int) -> pa.Array:
 
 
 def tables(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Tables after seating each dish's customers one by one; ``pull`` is the weight of a new table.
-    From the 32nd on, customers come in groups that double, seated with the chance of the first."""
-    seated, out, step = 1, np.minimum(customers, 1).astype(np.float64), 1
+    """Tables after seating each dish's customers in turn; ``pull`` is the weight of a new table.
+
+    Up to the 32nd they are seated one by one, later in groups of a sixteenth of those seated, with
+    the chance that the middle one of the group has. The mean stays within 1% of seating singly."""
+    seated, out = 1, np.minimum(customers, 1).astype(np.float64)
     left = np.flatnonzero(customers > 1)
     while len(left):
-        step = 1 if seated < 32 else seated
-        come = np.minimum(step, customers[left] - seated)
-        new = pull[left] / (pull[left] + seated - DISCOUNT * out[left])
+        step = max(1, seated // 16)
+        come, weight = np.minimum(step, customers[left] - seated), pull[left]
+        middle = (come - 1) / 2
+        new = weight / (weight + seated - DISCOUNT * out[left])
+        new = weight / (weight + seated + middle - DISCOUNT * (out[left] + middle * new))
         out[left] += rng.binomial(come, new)
         seated += step
         left = left[customers[left] > seated]
@@ -200,9 +205,10 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     held_out = F.coalesce(held_out, F.lit(False))
     total = text_bytes(documents)
     shards, buckets = in_shards(documents, total, held_out), total // BUCKET_BYTES + 1
-    merged = (documents.where(~held_out).select("text").mapInArrow(_count(buckets), COUNTED)
-              .groupBy("bucket").applyInArrow(_merge(buckets), MERGED).checkpoint())
-    own = merged.where("owner >= 0").select("owner", "word", "seen").groupBy("owner").applyInArrow(_own, WORDS).checkpoint()
+    with shuffles_freed(documents.sparkSession):
+        merged = (documents.where(~held_out).select("text").mapInArrow(_count(buckets), COUNTED)
+                  .groupBy("bucket").applyInArrow(_merge(buckets), MERGED).checkpoint())
+        own = merged.where("owner >= 0").select("owner", "word", "seen").groupBy("owner").applyInArrow(_own, WORDS).checkpoint()
     pairs = merged.where("owner = -1").drop("owner")
     several = pairs.drop("once").groupBy("bucket")
 
@@ -217,11 +223,11 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     seats, wholes = [], [(vocabulary, 0.0, float(vocabulary))]
     for sweep in range(SWEEPS):
         last = seats[-1] if seats else documents.sparkSession.createDataFrame([], SEATED)
-        told = several.cogroup(last.where("bucket >= 0").groupBy("bucket")).applyInArrow(_seat(buckets, sweep, wholes[-1]), SUMS)
-        seats.append(own.groupBy("owner").cogroup(told.groupBy("owner")).applyInArrow(_seat_parent(sweep, wholes[-1]), SEATED).checkpoint())
+        with shuffles_freed(documents.sparkSession):
+            told = several.cogroup(last.where("bucket >= 0").groupBy("bucket")).applyInArrow(_seat(buckets, sweep, wholes[-1]), SUMS)
+            seats.append(own.groupBy("owner").cogroup(told.groupBy("owner")).applyInArrow(_seat_parent(sweep, wholes[-1]), SEATED).checkpoint())
         customers, all_tables = seats[-1].where("bucket = -1").agg(F.sum("customers"), F.sum("tables")).first()
         wholes.append((vocabulary, customers or 0.0, all_tables or 0.0))
-    customers, all_tables = np.mean(wholes[BURN_IN + 1:], 0)[1:]
     kept = range(BURN_IN, SWEEPS)
     numbered = lambda sweeps, which: reduce(DataFrame.unionByName, [seats[i].where(which).withColumn("sweep", F.lit(i)) for i in sweeps])
 
@@ -233,10 +239,11 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         return _facts(pairs.column("bucket")[0].as_py(), keys, _joined(pairs, "seen", np.uint32) - DISCOUNT * draws)
 
     def word_facts(own: pa.Table, seats: pa.Table) -> pa.Table:
-        """Each word's tokens, tokens after it, customers left in the parent and tables in its own restaurant."""
+        """Each word's tokens and tokens after it; then, for each kept sweep, its customers left in
+        the parent and the tables in its own restaurant."""
         counts = _joined(own, "counts", np.float64).reshape(-1, 4)
-        mean = np.mean([np.frombuffer(x, np.float32).reshape(-1, 2) for x in seats.column("seats").to_pylist()], 0)
-        return _facts(buckets + own.column("owner")[0].as_py(), _joined(own, "words", np.uint64), np.c_[counts[:, :2], mean])
+        each = [np.frombuffer(x, np.float32).reshape(-1, 2) for x in seats.sort_by("sweep").column("seats").to_pylist()]
+        return _facts(buckets + own.column("owner")[0].as_py(), _joined(own, "words", np.uint64), np.hstack([counts[:, :2], *each]))
 
     # Pairs seen once have one customer at one table, so their keys say all.
     facts = (several.cogroup(numbered([i - 1 for i in kept], "bucket >= 0").groupBy("bucket")).applyInArrow(pair_facts, FACTS)
@@ -254,7 +261,7 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     def answer(asked: pa.Table, facts: pa.Table) -> pa.Table:
         if not asked.num_rows:
             return pa.table([pa.array([], t) for t in (pa.int32(), pa.int32(), pa.binary())], ["bucket", "shard", "facts"])
-        width = 1 if asked.column("bucket")[0].as_py() < buckets else 4
+        width = 1 if asked.column("bucket")[0].as_py() < buckets else 2 + 2 * len(kept)
         known = _joined(facts, "keys", np.uint64)
         values = [np.full(len(keys) // 8, 1 - DISCOUNT, np.float32) if own is None else np.frombuffer(own, np.float32)
                   for keys, own in zip(facts.column("keys").to_pylist(), facts.column("facts").to_pylist())]
@@ -273,10 +280,15 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         pairs, at, pair = np.unique(_pairs(before, words), return_index=True, return_inverse=True)
         distinct, word = np.unique(words, return_inverse=True)
         found = _joined(answers.sort_by("bucket"), "facts", np.float32).astype(np.float64)
-        left, (known, after, parent, in_context) = found[:len(pairs)], found[len(pairs):].reshape(-1, 4).T
-        single = (parent + (STRENGTH + DISCOUNT * all_tables) / (vocabulary + 1)) / (STRENGTH + customers)
+        left, (known, after, *seated) = found[:len(pairs)], found[len(pairs):].reshape(len(distinct), -1).T
         context = np.searchsorted(distinct, before[at])
-        chance = np.log10((left + (STRENGTH + DISCOUNT * in_context[context]) * single[word[at]]) / (STRENGTH + after[context]))
+        # Only the share that the parent adds differs between sweeps here; ``left`` is a mean already.
+        from_parent = np.zeros(len(pairs))
+        for i, parent, in_context in zip(kept, seated[::2], seated[1::2]):
+            _, customers, all_tables = wholes[i + 1]
+            single = (parent + (STRENGTH + DISCOUNT * all_tables) / (vocabulary + 1)) / (STRENGTH + customers)
+            from_parent += (STRENGTH + DISCOUNT * in_context[context]) * single[word[at]] / len(kept)
+        chance = np.log10((left + from_parent) / (STRENGTH + after[context]))
         base = np.log10((known + 1) / (train_tokens + vocabulary + 1))
         n = docs.num_rows
         count = lambda values: np.bincount(text, values, n)

@@ -1,8 +1,10 @@
 """Intermediate tables of jobs with several steps."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cellscope.session import checkpoint_dir
 
@@ -17,3 +19,16 @@ def written(rows: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/step-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run in this block free the disk of their shuffles when they end, instead of
+    when the driver happens to collect garbage. For steps whose result is written or checkpointed."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)

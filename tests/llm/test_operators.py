@@ -316,6 +316,33 @@ def test_language_model_knows_what_follows_rare_words(spark):
     assert got[-1]["score"] > got[-2]["score"] + 2
 
 
+@pytest.mark.parametrize("customers, pull", [(20, 3.0), (1000, 50.0), (1000, 0.5), (3000, 2000.0)])
+def test_seating_in_groups_has_as_many_tables_as_seating_singly(customers, pull):
+    rng, dishes = np.random.default_rng(1), 20_000
+    single = np.ones(dishes)
+    for seated in range(1, customers):
+        single += rng.random(dishes) < pull / (pull + seated - pitman_yor.DISCOUNT * single)
+    grouped = pitman_yor.tables(np.full(dishes, customers), np.full(dishes, pull), rng)
+    assert grouped.mean() == pytest.approx(single.mean(), rel=0.01)
+    assert grouped.std() == pytest.approx(single.std(), rel=0.05)
+
+
+def test_language_model_matches_a_plain_version(spark):
+    """Where every word is seen once, each has one table in every sweep, so scores are exact."""
+    texts = ["a b c d e", "a b", "b a", "new words", None]
+    got = {r["doc_id"]: r["score"] for r in pitman_yor.score(frame(spark, texts), F.col("doc_id") > 0).collect()}
+    steps = lambda text: list(zip(["\n", *words(text)], [*words(text), "\n"]))
+    pairs, d, strength = set(steps(texts[0])), pitman_yor.DISCOUNT, pitman_yor.STRENGTH
+    known, n = {word for _, word in pairs}, len(pairs)
+    for i, text in enumerate(texts):
+        want = 0
+        for before, word in steps(text):
+            single = ((word in known) * (1 - d) + (strength + d * n) / (n + 1)) / (strength + n)
+            seen = before in known
+            want += np.log10((((before, word) in pairs) * (1 - d) + (strength + d * seen) * single) / (strength + seen))
+        assert got[i] == pytest.approx(want, rel=1e-5)
+
+
 def test_parent_seating_follows_the_tables_of_all_words():
     """A word with the same customers has more tables where the whole model has more."""
     own = pa.table({"owner": [0], "words": [np.array([5], np.uint64).tobytes()], "counts": [np.array([0, 0, 2000, 0], float).tobytes()]})
