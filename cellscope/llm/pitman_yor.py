@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.shards import in_shards, text_bytes
-from cellscope.llm.steps import shuffles_freed
+from cellscope.llm.steps import shuffles_freed, written
 from cellscope.llm.words import PLACES, mix, text_blocks, word_hashes
 from cellscope.session import checkpoint_dir
 
@@ -27,6 +27,8 @@ END = np.uint64(0x2545F4914F6CDD1D)
 DISCOUNT, STRENGTH = 0.7, 5.0
 SWEEPS, BURN_IN = 8, 3
 BUCKET_BYTES = 32 << 20
+#: Shards look up their pairs in so many turns, so that the shuffles of one turn alone take disk.
+TURNS = 3
 COUNTED = "bucket int, before binary, word binary, seen binary"
 MERGED = "bucket int, owner int, before binary, word binary, seen binary, once binary"
 WORDS = "owner int, words binary, counts binary"
@@ -65,6 +67,16 @@ def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:]) if a < b], pa.binary())
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes with all first bytes first, then all second ones and so on, so that the runs
+    among them compress."""
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+
+
 def _filled(bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(bounds)).astype(np.int32)
 
@@ -127,7 +139,7 @@ def _merge(buckets: int):
         return pa.table([_same(bucket, len(owners) + 1), pa.array(np.r_[np.int32(-1), owners]), pa.array([before[~once].tobytes(), *nothing], pa.binary()),
                          pa.array([word[~once].tobytes(), *_cut(words, bounds).to_pylist()], pa.binary()),
                          pa.array([seen[~once].tobytes(), *_cut(counts, bounds).to_pylist()], pa.binary()),
-                         pa.array([pairs[once].tobytes(), *nothing], pa.binary())], ["bucket", "owner", "before", "word", "seen", "once"])
+                         pa.array([_packed(pairs[once]), *nothing], pa.binary())], ["bucket", "owner", "before", "word", "seen", "once"])
     return merge
 
 
@@ -188,7 +200,9 @@ def _seat_parent(sweep: int, whole: tuple[float, float, float]):
 
 
 def _facts(bucket: int, keys: np.ndarray, facts: np.ndarray) -> pa.Table:
-    return pa.table([_same(bucket, 1), pa.array([keys.tobytes()], pa.binary()), pa.array([facts.astype(np.float32).tobytes()], pa.binary())],
+    order = np.argsort(keys)
+    keys, facts = keys[order], facts[order]
+    return pa.table([_same(bucket, 1), pa.array([_packed(keys)], pa.binary()), pa.array([facts.astype(np.float32).tobytes()], pa.binary())],
                     ["bucket", "keys", "facts"])
 
 
@@ -246,9 +260,10 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         return _facts(buckets + own.column("owner")[0].as_py(), _joined(own, "words", np.uint64), np.hstack([counts[:, :2], *each]))
 
     # Pairs seen once have one customer at one table, so their keys say all.
-    facts = (several.cogroup(numbered([i - 1 for i in kept], "bucket >= 0").groupBy("bucket")).applyInArrow(pair_facts, FACTS)
-             .unionByName(pairs.select("bucket", F.col("once").alias("keys"), F.lit(None).cast("binary").alias("facts")))
-             .unionByName(own.groupBy("owner").cogroup(numbered(kept, "bucket = -1").groupBy("owner")).applyInArrow(word_facts, FACTS)))
+    with shuffles_freed(documents.sparkSession):
+        facts = (several.cogroup(numbered([i - 1 for i in kept], "bucket >= 0").groupBy("bucket")).applyInArrow(pair_facts, FACTS)
+                 .unionByName(own.groupBy("owner").cogroup(numbered(kept, "bucket = -1").groupBy("owner")).applyInArrow(word_facts, FACTS)).checkpoint()
+                 .unionByName(pairs.select("bucket", F.col("once").alias("keys"), F.lit(None).cast("binary").alias("facts"))))
 
     def ask(docs: pa.Table) -> pa.Table:
         words, before, _ = _tokens(docs)
@@ -256,13 +271,13 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         bounds = [_bounds(x, buckets) for x in asked]
         where = np.r_[_filled(bounds[0]), _filled(bounds[1]) + np.int32(buckets)]
         return pa.table([pa.array(where, pa.int32()), _same(docs.column("shard")[0].as_py(), len(where)),
-                         pa.array([x for keys, own in zip(asked, bounds) for x in _cut(keys, own).to_pylist()], pa.binary())], ["bucket", "shard", "keys"])
+                         pa.array([_packed(keys[a:b]) for keys, own in zip(asked, bounds) for a, b in zip(own[:-1], own[1:]) if a < b], pa.binary())], ["bucket", "shard", "keys"])
 
     def answer(asked: pa.Table, facts: pa.Table) -> pa.Table:
         if not asked.num_rows:
             return pa.table([pa.array([], t) for t in (pa.int32(), pa.int32(), pa.binary())], ["bucket", "shard", "facts"])
         width = 1 if asked.column("bucket")[0].as_py() < buckets else 2 + 2 * len(kept)
-        known = _joined(facts, "keys", np.uint64)
+        known = np.concatenate([np.zeros(0, np.uint64), *map(_unpacked, facts.column("keys").to_pylist())])
         values = [np.full(len(keys) // 8, 1 - DISCOUNT, np.float32) if own is None else np.frombuffer(own, np.float32)
                   for keys, own in zip(facts.column("keys").to_pylist(), facts.column("facts").to_pylist())]
         values = np.concatenate([*values, np.zeros(width, np.float32)]).reshape(-1, width)
@@ -270,16 +285,17 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         known, values = np.r_[known[order], np.uint64(0)], values[np.r_[order, len(order)]]
         out = []
         for x in asked.column("keys").to_pylist():
-            keys = np.frombuffer(x, np.uint64)
+            keys = _unpacked(x)
             at = np.searchsorted(known[:-1], keys)
-            out.append(values[np.where(known[at] == keys, at, len(known) - 1)].tobytes())
+            out.append(pa.compress(values[np.where(known[at] == keys, at, len(known) - 1)].tobytes(), "zstd", asbytes=True))
         return pa.table([asked.column("bucket"), asked.column("shard"), pa.array(out, pa.binary())], ["bucket", "shard", "facts"])
 
     def judge(docs: pa.Table, answers: pa.Table) -> pa.Table:
         words, before, text = _tokens(docs)
         pairs, at, pair = np.unique(_pairs(before, words), return_index=True, return_inverse=True)
         distinct, word = np.unique(words, return_inverse=True)
-        found = _joined(answers.sort_by("bucket"), "facts", np.float32).astype(np.float64)
+        found = b"".join(pa.CompressedInputStream(pa.BufferReader(x), "zstd").read() for x in answers.sort_by("bucket").column("facts").to_pylist())
+        found = np.frombuffer(found, np.float32).astype(np.float64)
         left, (known, after, *seated) = found[:len(pairs)], found[len(pairs):].reshape(len(distinct), -1).T
         context = np.searchsorted(distinct, before[at])
         # Only the share that the parent adds differs between sweeps here; ``left`` is a mean already.
@@ -296,6 +312,8 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
                          pa.array(count((known > 0)[word]).astype(np.int64)), pa.array(np.full(n, train_tokens)), pa.array(count(base[word])),
                          pa.array(count(chance[pair]))], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    by_shard = shards.groupBy("shard")
-    answers = by_shard.applyInArrow(ask, ASKED).groupBy("bucket").cogroup(facts.groupBy("bucket")).applyInArrow(answer, ANSWER)
-    return by_shard.cogroup(answers.groupBy("shard")).applyInArrow(judge, SCORE)
+    with shuffles_freed(documents.sparkSession):
+        answers = reduce(DataFrame.unionByName, [
+            written(shards.where(F.col("shard") % TURNS == turn).groupBy("shard").applyInArrow(ask, ASKED).groupBy("bucket")
+                    .cogroup(facts.groupBy("bucket")).applyInArrow(answer, ANSWER)) for turn in range(TURNS)])
+    return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(judge, SCORE)
