@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.shards import in_shards, text_bytes
-from cellscope.llm.steps import shuffles_freed, written
+from cellscope.llm.steps import free_checkpoints, shuffles_freed, written
 from cellscope.llm.words import PLACES, mix, text_blocks, word_hashes
 from cellscope.session import checkpoint_dir
 
 END = np.uint64(0x2545F4914F6CDD1D)
 DISCOUNT, STRENGTH = 0.7, 5.0
 SWEEPS, BURN_IN = 8, 3
+KEPT = range(BURN_IN, SWEEPS)
 BUCKET_BYTES = 32 << 20
 #: Shards look up their pairs in so many turns, so that the shuffles of one turn alone take disk.
 TURNS = 3
@@ -206,21 +207,11 @@ def _facts(bucket: int, keys: np.ndarray, facts: np.ndarray) -> pa.Table:
                     ["bucket", "keys", "facts"])
 
 
-def score(documents: DataFrame, held_out: Column) -> DataFrame:
-    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``, one row per input row.
-
-    The model learns from documents that are not ``held_out`` (a null counts as false) and scores
-    all. A text is its lower-cased words and an end; a null text is empty, so it has the end alone.
-    ``n_known`` counts tokens that training has, ``base_score`` is the text's log10 probability by
-    single words with one added to each count, and ``score`` that by the model; the perplexity of a
-    text is 10 to the power of ``-score / n_tokens``. Other columns are ignored, and an empty table
-    gives no rows."""
-    checkpoint_dir(documents.sparkSession)
-    held_out = F.coalesce(held_out, F.lit(False))
-    total = text_bytes(documents)
-    shards, buckets = in_shards(documents, total, held_out), total // BUCKET_BYTES + 1
-    with shuffles_freed(documents.sparkSession):
-        merged = (documents.where(~held_out).select("text").mapInArrow(_count(buckets), COUNTED)
+def _learn(texts: DataFrame, buckets: int) -> tuple[DataFrame, list[tuple[float, float, float]], int]:
+    """Facts about all pairs and words of the training texts; the number of words and the parent's
+    customers and tables, before the first sweep and after each; and the number of tokens."""
+    with shuffles_freed(texts.sparkSession):
+        merged = (texts.mapInArrow(_count(buckets), COUNTED)
                   .groupBy("bucket").applyInArrow(_merge(buckets), MERGED).checkpoint())
         own = merged.where("owner >= 0").select("owner", "word", "seen").groupBy("owner").applyInArrow(_own, WORDS).checkpoint()
     pairs = merged.where("owner = -1").drop("owner")
@@ -236,19 +227,18 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     # Before the first sweep, each word has one table in the parent.
     seats, wholes = [], [(vocabulary, 0.0, float(vocabulary))]
     for sweep in range(SWEEPS):
-        last = seats[-1] if seats else documents.sparkSession.createDataFrame([], SEATED)
-        with shuffles_freed(documents.sparkSession):
+        last = seats[-1] if seats else texts.sparkSession.createDataFrame([], SEATED)
+        with shuffles_freed(texts.sparkSession):
             told = several.cogroup(last.where("bucket >= 0").groupBy("bucket")).applyInArrow(_seat(buckets, sweep, wholes[-1]), SUMS)
             seats.append(own.groupBy("owner").cogroup(told.groupBy("owner")).applyInArrow(_seat_parent(sweep, wholes[-1]), SEATED).checkpoint())
         customers, all_tables = seats[-1].where("bucket = -1").agg(F.sum("customers"), F.sum("tables")).first()
         wholes.append((vocabulary, customers or 0.0, all_tables or 0.0))
-    kept = range(BURN_IN, SWEEPS)
     numbered = lambda sweeps, which: reduce(DataFrame.unionByName, [seats[i].where(which).withColumn("sweep", F.lit(i)) for i in sweeps])
 
     def pair_facts(pairs: pa.Table, seats: pa.Table) -> pa.Table:
         """What is left of each pair's count after the discounts, by the tables that the kept sweeps had."""
         sweep_of = seats.column("sweep").to_numpy()
-        draws = np.mean([_draws(pairs, seats.filter(pa.array(sweep_of == i - 1)), i, wholes[i])[0] for i in kept], 0)
+        draws = np.mean([_draws(pairs, seats.filter(pa.array(sweep_of == i - 1)), i, wholes[i])[0] for i in KEPT], 0)
         keys = _pairs(_joined(pairs, "before", np.uint64), _joined(pairs, "word", np.uint64))
         return _facts(pairs.column("bucket")[0].as_py(), keys, _joined(pairs, "seen", np.uint32) - DISCOUNT * draws)
 
@@ -260,10 +250,29 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         return _facts(buckets + own.column("owner")[0].as_py(), _joined(own, "words", np.uint64), np.hstack([counts[:, :2], *each]))
 
     # Pairs seen once have one customer at one table, so their keys say all.
-    with shuffles_freed(documents.sparkSession):
-        facts = (several.cogroup(numbered([i - 1 for i in kept], "bucket >= 0").groupBy("bucket")).applyInArrow(pair_facts, FACTS)
-                 .unionByName(own.groupBy("owner").cogroup(numbered(kept, "bucket = -1").groupBy("owner")).applyInArrow(word_facts, FACTS)).checkpoint()
-                 .unionByName(pairs.select("bucket", F.col("once").alias("keys"), F.lit(None).cast("binary").alias("facts"))))
+    with shuffles_freed(texts.sparkSession):
+        facts = (several.cogroup(numbered([i - 1 for i in KEPT], "bucket >= 0").groupBy("bucket")).applyInArrow(pair_facts, FACTS)
+                 .unionByName(own.groupBy("owner").cogroup(numbered(KEPT, "bucket = -1").groupBy("owner")).applyInArrow(word_facts, FACTS))
+                 .unionByName(pairs.select("bucket", F.col("once").alias("keys"), F.lit(None).cast("binary").alias("facts"))).checkpoint())
+    return facts, wholes, train_tokens
+
+
+def score(documents: DataFrame, held_out: Column) -> DataFrame:
+    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``, one row per input row.
+
+    The model learns from documents that are not ``held_out`` (a null counts as false) and scores
+    all. A text is its lower-cased words and an end; a null text is empty, so it has the end alone.
+    ``n_known`` counts tokens that training has, ``base_score`` is the text's log10 probability by
+    single words with one added to each count, and ``score`` that by the model; the perplexity of a
+    text is 10 to the power of ``-score / n_tokens``. Other columns are ignored, and an empty table
+    gives no rows."""
+    checkpoint_dir(documents.sparkSession)
+    held_out = F.coalesce(held_out, F.lit(False))
+    total = text_bytes(documents)
+    shards, buckets = in_shards(documents, total, held_out), total // BUCKET_BYTES + 1
+    facts, wholes, train_tokens = _learn(documents.where(~held_out).select("text"), buckets)
+    free_checkpoints(documents.sparkSession)
+    vocabulary = wholes[0][0]
 
     def ask(docs: pa.Table) -> pa.Table:
         words, before, _ = _tokens(docs)
@@ -276,7 +285,7 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     def answer(asked: pa.Table, facts: pa.Table) -> pa.Table:
         if not asked.num_rows:
             return pa.table([pa.array([], t) for t in (pa.int32(), pa.int32(), pa.binary())], ["bucket", "shard", "facts"])
-        width = 1 if asked.column("bucket")[0].as_py() < buckets else 2 + 2 * len(kept)
+        width = 1 if asked.column("bucket")[0].as_py() < buckets else 2 + 2 * len(KEPT)
         known = np.concatenate([np.zeros(0, np.uint64), *map(_unpacked, facts.column("keys").to_pylist())])
         values = [np.full(len(keys) // 8, 1 - DISCOUNT, np.float32) if own is None else np.frombuffer(own, np.float32)
                   for keys, own in zip(facts.column("keys").to_pylist(), facts.column("facts").to_pylist())]
@@ -300,10 +309,10 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         context = np.searchsorted(distinct, before[at])
         # Only the share that the parent adds differs between sweeps here; ``left`` is a mean already.
         from_parent = np.zeros(len(pairs))
-        for i, parent, in_context in zip(kept, seated[::2], seated[1::2]):
+        for i, parent, in_context in zip(KEPT, seated[::2], seated[1::2]):
             _, customers, all_tables = wholes[i + 1]
             single = (parent + (STRENGTH + DISCOUNT * all_tables) / (vocabulary + 1)) / (STRENGTH + customers)
-            from_parent += (STRENGTH + DISCOUNT * in_context[context]) * single[word[at]] / len(kept)
+            from_parent += (STRENGTH + DISCOUNT * in_context[context]) * single[word[at]] / len(KEPT)
         chance = np.log10((left + from_parent) / (STRENGTH + after[context]))
         base = np.log10((known + 1) / (train_tokens + vocabulary + 1))
         n = docs.num_rows

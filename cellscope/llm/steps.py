@@ -1,5 +1,6 @@
 """Intermediate tables of jobs with several steps."""
 
+import gc
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,3 +33,10 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+def free_checkpoints(spark: SparkSession) -> None:
+    """Let Spark delete the checkpoints that nothing refers to any more, as it does after a garbage
+    collection where ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
