@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.steps import written
+from cellscope.steps import written
 from cellscope.llm.words import mix, shingles, text_blocks, word_hashes
 from cellscope.session import checkpoint_dir
 

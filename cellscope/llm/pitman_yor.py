@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.shards import in_shards, text_bytes
-from cellscope.llm.steps import free_checkpoints, shuffles_freed, written
+from cellscope.steps import free_checkpoints, shuffles_freed, written
 from cellscope.llm.words import PLACES, mix, text_blocks, word_hashes
 from cellscope.session import checkpoint_dir
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.llm.steps import written
+from cellscope.steps import written
 from cellscope.llm.words import mix
 from cellscope.session import checkpoint_dir
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.steps import written
+from cellscope.steps import written
 from cellscope.session import checkpoint_dir
 
 START, SYSTEM, USER, ASSISTANT = range(4)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellscope import jobs
 from cellscope.plans import label_variants, reuse, usage
+from cellscope.steps import Steps
 from cellscope.streaming import profile_stream
 from conftest import assert_matches_sql, assert_same_rows, data_dir
 from sheet_maker import CELLS, cell
@@ -39,6 +40,30 @@ def test_workbook_copies(spark):
     assert_same_rows([tuple(r) for r in reuse.workbook_copies(spark.createDataFrame(rows, CELLS)).collect()], want)
 
 
+def test_copies_of_large_workbooks(spark, monkeypatch):
+    """Made-up workbooks on both sides of the size up to which formulas are carried along."""
+    monkeypatch.setattr(reuse, "FEW", 10)
+    books = {f"w{n}{x}": {*range(n), *([1000 + n] if x else [])} for n in range(1, 40) for x in (0, 1)}
+    rows = [cell(wb, "s", None, None, f"=R{f}C1") for wb, own in books.items() for f in own]
+    want = [(a, b, len(x & y), len(x | y), len(x & y) / len(x | y)) for (a, x), (b, y) in itertools.combinations(sorted(books.items()), 2)
+            if 100 * len(x & y) >= 80 * len(x | y)]
+    assert_same_rows([tuple(r) for r in reuse.workbook_copies(spark.createDataFrame(rows, CELLS)).collect()], want)
+
+
+def test_different_workbooks_with_common_formulas_do_not_meet(spark, monkeypatch):
+    """Made-up workbooks that each hold 8 of the same 40 formulas: the pairs to compare must stay few."""
+    rng, kept, keep = random.Random(3), {}, Steps.keep
+
+    def counted(steps, name, rows):
+        table = keep(steps, name, rows)
+        kept[name] = table.count()
+        return table
+    monkeypatch.setattr(Steps, "keep", counted)
+    rows = [cell(f"w{i}", "s", None, None, f"=R{f}C1") for i in range(600) for f in rng.sample(range(40), 8)]
+    found = reuse.workbook_copies(spark.createDataFrame(rows, CELLS)).count()
+    assert kept["pairs"] == found < 600
+
+
 #: Made-up formulas with their templates.
 TEMPLATES = {
     '=IF(RC[-1]>1.5,"a",-2)': "=IF(RC[-1]>?,?,-?)", '=LOG10(R1C4)+1E-5*3e5&"say ""5"" "': "=LOG10(R1C4)+?*?&?",
