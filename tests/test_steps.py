@@ -38,3 +38,10 @@ def test_calculation_depth_leaves_no_tables_of_its_rounds(spark):
     left, found = _made(spark, lambda: links.calculation_depth(spark.createDataFrame(rows, CELLS)))
     assert "depths" in left and not left & {"known", "moved", "named", "areas"}
     assert [tuple(r) for r in found.collect()] == [("w", "s", 8, 0, 7)]
+
+
+def test_error_sources_reads_formulas_once(spark):
+    rows = [cell("w", "s", "A1", "=1", None, "#N/A"), cell("w", "s", "A2", "=A1", None, "#N/A")]
+    found = links.error_sources(spark.createDataFrame(rows, CELLS))
+    assert "regexp_extract_all" not in found._jdf.queryExecution().toString()
+    assert found.count() == 2
