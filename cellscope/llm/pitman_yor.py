@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.shards import in_shards, text_bytes
-from cellscope.steps import free_checkpoints, shuffles_freed, written
+from cellscope.steps import Steps, shuffles_freed, written
 from cellscope.llm.words import PLACES, mix, text_blocks, word_hashes
-from cellscope.session import checkpoint_dir
 
 END = np.uint64(0x2545F4914F6CDD1D)
 DISCOUNT, STRENGTH = 0.7, 5.0
@@ -207,13 +206,11 @@ def _facts(bucket: int, keys: np.ndarray, facts: np.ndarray) -> pa.Table:
                     ["bucket", "keys", "facts"])
 
 
-def _learn(texts: DataFrame, buckets: int) -> tuple[DataFrame, list[tuple[float, float, float]], int]:
+def _learn(texts: DataFrame, buckets: int, steps: Steps) -> tuple[DataFrame, list[tuple[float, float, float]], int]:
     """Facts about all pairs and words of the training texts; the number of words and the parent's
     customers and tables, before the first sweep and after each; and the number of tokens."""
-    with shuffles_freed(texts.sparkSession):
-        merged = (texts.mapInArrow(_count(buckets), COUNTED)
-                  .groupBy("bucket").applyInArrow(_merge(buckets), MERGED).checkpoint())
-        own = merged.where("owner >= 0").select("owner", "word", "seen").groupBy("owner").applyInArrow(_own, WORDS).checkpoint()
+    merged = steps.keep("merged", texts.mapInArrow(_count(buckets), COUNTED).groupBy("bucket").applyInArrow(_merge(buckets), MERGED), large_rows=True)
+    own = steps.keep("own", merged.where("owner >= 0").select("owner", "word", "seen").groupBy("owner").applyInArrow(_own, WORDS), large_rows=True)
     pairs = merged.where("owner = -1").drop("owner")
     several = pairs.drop("once").groupBy("bucket")
 
@@ -228,9 +225,9 @@ def _learn(texts: DataFrame, buckets: int) -> tuple[DataFrame, list[tuple[float,
     seats, wholes = [], [(vocabulary, 0.0, float(vocabulary))]
     for sweep in range(SWEEPS):
         last = seats[-1] if seats else texts.sparkSession.createDataFrame([], SEATED)
-        with shuffles_freed(texts.sparkSession):
-            told = several.cogroup(last.where("bucket >= 0").groupBy("bucket")).applyInArrow(_seat(buckets, sweep, wholes[-1]), SUMS)
-            seats.append(own.groupBy("owner").cogroup(told.groupBy("owner")).applyInArrow(_seat_parent(sweep, wholes[-1]), SEATED).checkpoint())
+        told = several.cogroup(last.where("bucket >= 0").groupBy("bucket")).applyInArrow(_seat(buckets, sweep, wholes[-1]), SUMS)
+        seats.append(steps.keep(f"seats-{sweep}", own.groupBy("owner").cogroup(told.groupBy("owner")).applyInArrow(
+            _seat_parent(sweep, wholes[-1]), SEATED), large_rows=True))
         customers, all_tables = seats[-1].where("bucket = -1").agg(F.sum("customers"), F.sum("tables")).first()
         wholes.append((vocabulary, customers or 0.0, all_tables or 0.0))
     numbered = lambda sweeps, which: reduce(DataFrame.unionByName, [seats[i].where(which).withColumn("sweep", F.lit(i)) for i in sweeps])
@@ -250,10 +247,10 @@ def _learn(texts: DataFrame, buckets: int) -> tuple[DataFrame, list[tuple[float,
         return _facts(buckets + own.column("owner")[0].as_py(), _joined(own, "words", np.uint64), np.hstack([counts[:, :2], *each]))
 
     # Pairs seen once have one customer at one table, so their keys say all.
-    with shuffles_freed(texts.sparkSession):
-        facts = (several.cogroup(numbered([i - 1 for i in KEPT], "bucket >= 0").groupBy("bucket")).applyInArrow(pair_facts, FACTS)
-                 .unionByName(own.groupBy("owner").cogroup(numbered(KEPT, "bucket = -1").groupBy("owner")).applyInArrow(word_facts, FACTS))
-                 .unionByName(pairs.select("bucket", F.col("once").alias("keys"), F.lit(None).cast("binary").alias("facts"))).checkpoint())
+    facts = steps.keep("facts", several.cogroup(numbered([i - 1 for i in KEPT], "bucket >= 0").groupBy("bucket")).applyInArrow(pair_facts, FACTS)
+                       .unionByName(own.groupBy("owner").cogroup(numbered(KEPT, "bucket = -1").groupBy("owner")).applyInArrow(word_facts, FACTS))
+                       .unionByName(pairs.select("bucket", F.col("once").alias("keys"), F.lit(None).cast("binary").alias("facts"))), large_rows=True)
+    steps.drop("merged", "own", *[f"seats-{sweep}" for sweep in range(SWEEPS)])
     return facts, wholes, train_tokens
 
 
@@ -266,12 +263,11 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     single words with one added to each count, and ``score`` that by the model; the perplexity of a
     text is 10 to the power of ``-score / n_tokens``. Other columns are ignored, and an empty table
     gives no rows."""
-    checkpoint_dir(documents.sparkSession)
+    steps = Steps(documents.sparkSession)
     held_out = F.coalesce(held_out, F.lit(False))
     total = text_bytes(documents)
     shards, buckets = in_shards(documents, total, held_out), total // BUCKET_BYTES + 1
-    facts, wholes, train_tokens = _learn(documents.where(~held_out).select("text"), buckets)
-    free_checkpoints(documents.sparkSession)
+    facts, wholes, train_tokens = _learn(documents.where(~held_out).select("text"), buckets, steps)
     vocabulary = wholes[0][0]
 
     def ask(docs: pa.Table) -> pa.Table:
@@ -325,4 +321,5 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         answers = reduce(DataFrame.unionByName, [
             written(shards.where(F.col("shard") % TURNS == turn).groupBy("shard").applyInArrow(ask, ASKED).groupBy("bucket")
                     .cogroup(facts.groupBy("bucket")).applyInArrow(answer, ANSWER)) for turn in range(TURNS)])
+    steps.drop("facts")
     return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(judge, SCORE)

@@ -3,9 +3,11 @@
 import glob
 import os
 
+from cellscope.llm import pitman_yor
 from cellscope.plans import links
 from cellscope.session import checkpoint_dir
 from cellscope.steps import Steps
+from pyspark.sql import functions as F
 from sheet_maker import CELLS, cell
 
 
@@ -45,3 +47,10 @@ def test_error_sources_reads_formulas_once(spark):
     found = links.error_sources(spark.createDataFrame(rows, CELLS))
     assert "regexp_extract_all" not in found._jdf.queryExecution().toString()
     assert found.count() == 2
+
+
+def test_language_model_leaves_no_training_tables(spark):
+    texts = spark.createDataFrame([(i, "the cat sat on the mat") for i in range(20)], "doc_id long, text string")
+    left, found = _made(spark, lambda: pitman_yor.score(texts, F.col("doc_id") % 5 == 0))
+    assert not left & {"merged", "own", "seats", "facts", "rdd"}
+    assert found.count() == 20
