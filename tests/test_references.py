@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellscope import jobs
 from cellscope.functions.references import references
 from cellscope.operators.graph import dependents
+from cellscope.operators.ranges import covered
 from cellscope.plans import links
 from cellscope.session import job_root
 from cellscope.sources import sinks
@@ -122,6 +124,21 @@ def test_dependents(spark, most):
     assert {(r["scope"], r["node"]): r["n_dependent"] for r in got} == want
 
 
+def test_areas_pass_origins_on_without_counting(spark):
+    """Cells 1 and 2 name the area -1, which holds the origins 3 and 4 and the cell 1 itself."""
+    rows = [(1, -1), (2, -1), (-1, 1), (-1, 3), (-1, 4), (3, None), (4, None)]
+    got = dependents(spark.createDataFrame(rows, "node long, source long"), counted=F.col("node") >= 0).collect()
+    assert {r["node"]: r["n_dependent"] for r in got} == {3: 2, 4: 2}
+
+
+def test_areas_are_matched_in_many_tasks(spark):
+    """Each of 20 sheets has an area over 50 cells; few rows that make many must not end in one task."""
+    areas = spark.range(20).selectExpr("id as sheet", "1 as left", "1 as right", "1 as top", "50 as bottom")
+    points = spark.range(1000).selectExpr("id % 20 as sheet", "1 as col", "int(id / 20) + 1 as row")
+    got = covered(areas, points, ["sheet"]).withColumn("task", F.spark_partition_id())
+    assert got.count() == 1000 and got.select("task").distinct().count() > 1
+
+
 def test_error_origins(spark, tmp_path):
     rows = with_formulas(dense_sheets(4, rows=12, error=0.3), 6)
     errors = {at for at, own in places(rows).items() if any(r[5] is not None for r in own)}
