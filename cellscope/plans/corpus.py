@@ -41,12 +41,16 @@ def corpus_cardinality_approx(cells: DataFrame) -> DataFrame:
     return corpus_cardinality(cells.select(name("WB"), name("WS")))
 
 
-def clean_formula_table(cells: DataFrame) -> DataFrame:
+def clean_formula_table(cells: DataFrame, task_rows: int = 250_000) -> DataFrame:
     """The cell table without copies, and with length and operator count as the formula has them.
 
     Rows are copies if they agree in workbook, sheet, address, both formulas and error value, NULLs
-    included; the stored counts don't matter. Cleaning a clean table changes nothing."""
-    return (cells.select(*CELL_COLUMNS[:6]).distinct()
+    included; the stored counts don't matter. Cleaning a clean table changes nothing.
+
+    Rows are dealt to tasks before copies are looked for, about ``task_rows`` to each, so a larger table takes more
+    tasks and not more memory in one."""
+    tasks = max(cells.count() // task_rows + 1, int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (cells.select(*CELL_COLUMNS[:6]).repartition(tasks, *CELL_COLUMNS[:6]).distinct()
             .withColumns({"lenA1": fx.formula_length().cast("int"), "op_count": fx.operator_count().cast("int")}))
 
 

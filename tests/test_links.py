@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellscope import jobs
 from cellscope.plans import corpus, links, reports
@@ -49,3 +50,11 @@ def test_audit_counts_its_saved_tables(spark):
     for name, total in (("error_regions", found["sum(n_error_regions)"]), ("formula_inconsistencies", found["sum(n_inconsistencies)"]),
                         ("workbook_link_map", found["sum(n_linked_files)"])):
         assert spark.read.parquet(os.path.join(run, name)).count() == total
+
+
+def test_cleaning_takes_more_tasks_for_more_rows(spark):
+    """Made-up cells, each extracted twice; copies meet in one task, and no task gets them all."""
+    rows = [cell("w", "s", f"A{i}", f"={i}", f"={i}", None) for i in range(400)] * 2
+    clean = corpus.clean_formula_table(spark.createDataFrame(rows, CELLS), task_rows=50)
+    sizes = [r["count"] for r in clean.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and len(sizes) > 10 and max(sizes) < 100
