@@ -293,6 +293,18 @@ def test_toxicity_threshold_holds_when_clean_texts_are_sampled(spark):
         assert {r["doc_id"]: r["predicted"] for r in judged.collect()} == {1: 1, 2: 0}, most
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Made up: each of 3,000 insults is in three of 9,000 toxic texts, so a part of the texts would not show them all."""
+    name = lambda kind, i: hashlib.md5(f"{kind} {i}".encode()).hexdigest()[:8]
+    rows = [(2 * i + toxic, f"house {name('insult', i // 3) if toxic else name('name', i)}", toxic) for i in range(9000) for toxic in (0, 1)]
+    all_rows = spark.createDataFrame(rows, "doc_id long, text string, toxic int").withColumn("lang", F.lit("en"))
+    model = toxicity.fit(all_rows.drop("toxic"), all_rows.select("doc_id", "toxic"))
+    asked = [(i, f"house {name('insult', i)}") for i in range(3000)] + [(i, f"house {name('other', i)}") for i in range(3000, 6000)]
+    judged = toxicity.score(spark.createDataFrame(asked, "doc_id long, text string"), model)
+    assert judged.where("doc_id < 3000 and predicted = 1").count() >= 2900
+    assert judged.where("doc_id >= 3000 and predicted = 1").count() <= 100
+
+
 def test_language_model_counts_and_learns(spark):
     texts = [f"the cat {i % 3} sat on the mat" for i in range(200)]
     documents, held = frame(spark, texts), F.col("doc_id") % 5 == 0
