@@ -47,10 +47,12 @@ def error_regions(cells: DataFrame) -> DataFrame:
 
 
 def single_formulas(cells: DataFrame) -> DataFrame:
-    """``WB, WS, col, row, FormulaR1C1`` of every cell whose rows hold one distinct formula."""
+    """``WB, WS, col, row, FormulaR1C1`` of every cell whose rows hold one distinct formula: its least
+    and greatest are the same, which one pass over the rows of a cell tells."""
     formula = F.col("FormulaR1C1")
-    return (positioned(cells.where(formula.isNotNull()), formula).distinct().groupBy(*SHEET, "col", "row")
-            .agg(F.count("*").alias("_n"), F.first(formula).alias("FormulaR1C1")).where("_n = 1").drop("_n"))
+    # Sorting compares the hash first, and seldom needs the long names after it.
+    return (positioned(cells.where(formula.isNotNull()), formula).groupBy(F.xxhash64(*SHEET, "col", "row").alias("_cell"), *SHEET, "col", "row")
+            .agg(F.min(formula).alias("FormulaR1C1"), F.max(formula).alias("_last")).where("FormulaR1C1 = _last").drop("_cell", "_last"))
 
 
 def formula_inconsistencies(cells: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def formula_inconsistencies(cells: DataFrame) -> DataFrame:
     formulas = single_formulas(cells)
 
     def broken(direction: str, line: str, along: str) -> DataFrame:
-        order = Window.partitionBy(*SHEET, line).orderBy(along)
+        order = Window.partitionBy(F.xxhash64(*SHEET, line), *SHEET, line).orderBy(along)
         near = formulas.select("*", F.lag(along).over(order).alias("before"), F.lead(along).over(order).alias("after"),
                                F.lag("FormulaR1C1").over(order).alias("expected"), F.lead("FormulaR1C1").over(order).alias("other"))
         return (near.where((F.col("before") == F.col(along) - 1) & (F.col("after") == F.col(along) + 1)

@@ -89,6 +89,11 @@ def test_formula_inconsistencies(spark):
     assert_same_rows([tuple(r) for r in again.collect()], want)
 
 
+def test_rows_of_a_cell_are_gathered_in_one_shuffle(spark):
+    formulas = layout.single_formulas(spark.createDataFrame(dense_sheets(7), CELLS))
+    assert formulas._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_one_chain_across_a_sheet_is_one_region(spark):
     """Made-up errors wind through 60 columns, up one and down the next."""
     snake = [(column, row) for column in range(1, 121, 2) for row in range(1, 30)]
