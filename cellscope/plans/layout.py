@@ -11,6 +11,8 @@ from cellscope.operators.graph import components
 from cellscope.session import checkpoint_dir
 
 SHEET = ["WB", "WS"]
+# Rows of a sheet that are compared in one task.
+BAND_ROWS = 64
 
 
 def error_cells(cells: DataFrame) -> DataFrame:
@@ -47,12 +49,17 @@ def error_regions(cells: DataFrame) -> DataFrame:
 
 
 def single_formulas(cells: DataFrame) -> DataFrame:
-    """``WB, WS, col, row, FormulaR1C1`` of every cell whose rows hold one distinct formula: its least
-    and greatest are the same, which one pass over the rows of a cell tells."""
+    """``band, WB, WS, col, row, FormulaR1C1`` of every cell whose rows hold one distinct formula: its least
+    and greatest are the same, which one pass over the rows of a cell tells.
+
+    A band is ``BAND_ROWS`` rows of a sheet and meets in one task, with the row above and the row below it. Those two
+    so come twice, once in their own band, ``row div BAND_ROWS``, and once beside it."""
     formula = F.col("FormulaR1C1")
+    bands = F.sequence(F.floor((F.col("row") - 1) / BAND_ROWS), F.floor((F.col("row") + 1) / BAND_ROWS))
+    placed = positioned(cells.where(formula.isNotNull()), formula).select(F.explode(bands).alias("band"), "*")
     # Sorting compares the hash first, and seldom needs the long names after it.
-    return (positioned(cells.where(formula.isNotNull()), formula).groupBy(F.xxhash64(*SHEET, "col", "row").alias("_cell"), *SHEET, "col", "row")
-            .agg(F.min(formula).alias("FormulaR1C1"), F.max(formula).alias("_last")).where("FormulaR1C1 = _last").drop("_cell", "_last"))
+    return (placed.withColumn("_band", F.xxhash64(*SHEET, "band")).repartition("_band").groupBy("_band", "band", *SHEET, "col", "row")
+            .agg(F.min(formula).alias("FormulaR1C1"), F.max(formula).alias("_last")).where("FormulaR1C1 = _last").drop("_last"))
 
 
 def formula_inconsistencies(cells: DataFrame) -> DataFrame:
@@ -60,19 +67,22 @@ def formula_inconsistencies(cells: DataFrame) -> DataFrame:
     relative formula, ``expected``, while their own differs. ``direction`` is ``column`` for the
     neighbours above and below and ``row`` for those left and right; a cell can break both patterns.
 
-    Each direction takes one pass over the cells of a column or row in order. No sheet is
-    gathered as a whole, and a column has about a million cells at most."""
-    formulas = single_formulas(cells)
-
-    def broken(direction: str, line: str, along: str) -> DataFrame:
-        order = Window.partitionBy(F.xxhash64(*SHEET, line), *SHEET, line).orderBy(along)
-        near = formulas.select("*", F.lag(along).over(order).alias("before"), F.lead(along).over(order).alias("after"),
-                               F.lag("FormulaR1C1").over(order).alias("expected"), F.lead("FormulaR1C1").over(order).alias("other"))
-        return (near.where((F.col("before") == F.col(along) - 1) & (F.col("after") == F.col(along) + 1)
-                           & (F.col("expected") == F.col("other")) & (F.col("expected") != F.col("FormulaR1C1")))
-                .select(*SHEET, cell_name(F.col("col"), F.col("row")).alias("ADDR"), F.lit(direction).alias("direction"),
-                        "FormulaR1C1", "expected"))
-    return broken("column", "col", "row").unionByName(broken("row", "row", "col"))
+    The cells are shuffled once, to bands of a few rows that hold all neighbours of their cells. A band is then
+    passed over down its columns and along its rows. No sheet or column is gathered as a whole."""
+    def compared(rows: DataFrame, line: str, along: str, name: str) -> DataFrame:
+        """With the formula of both direct neighbours as ``name``, NULL unless they share one that the cell lacks."""
+        order = Window.partitionBy("_band", "band", *SHEET, line).orderBy(along)
+        near = rows.select("*", F.lag(along).over(order).alias("_from"), F.lead(along).over(order).alias("_to"),
+                           F.lag("FormulaR1C1").over(order).alias("_before"), F.lead("FormulaR1C1").over(order).alias("_after"))
+        breaks = ((F.col("_from") == F.col(along) - 1) & (F.col("_to") == F.col(along) + 1)
+                  & (F.col("_before") == F.col("_after")) & (F.col("_before") != F.col("FormulaR1C1")))
+        return near.withColumn(name, F.when(breaks, F.col("_before"))).drop("_from", "_to", "_before", "_after")
+
+    own = compared(single_formulas(cells), "col", "row", "above").where(F.floor(F.col("row") / BAND_ROWS) == F.col("band"))
+    found = compared(own, "row", "col", "left").where(F.coalesce("above", "left").isNotNull())
+    return (found.select(*SHEET, cell_name(F.col("col"), F.col("row")).alias("ADDR"), "FormulaR1C1",
+                         F.stack(F.lit(2), F.lit("column"), "above", F.lit("row"), "left").alias("direction", "expected"))
+            .where("expected is not null").select(*SHEET, "ADDR", "direction", "FormulaR1C1", "expected"))
 
 
 # Reference SQL (DuckDB, over views named after the tables).

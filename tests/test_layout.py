@@ -94,6 +94,21 @@ def test_rows_of_a_cell_are_gathered_in_one_shuffle(spark):
     assert formulas._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_patterns_go_on_from_band_to_band(spark):
+    """Made-up cells around the rows where one task's part of a sheet ends, and on the last row."""
+    edges = [layout.BAND_ROWS * i + step for i in (1, 2, 5) for step in (-1, 0)] + [1_048_575]
+    rows = [cell("w", f"s{edge}", f"{name}{edge + step}", r1c1="=other" if name == "B" and step == 0 else "=RC[-1]")
+            for edge in edges for step in (-1, 0, 1) for name in "ABC"]
+    want = plain_inconsistencies(rows)
+    assert len(want) == 2 * len(edges)
+    assert_same_rows([tuple(r) for r in layout.formula_inconsistencies(spark.createDataFrame(rows, CELLS)).collect()], want)
+
+
+def test_patterns_in_both_directions_take_one_shuffle(spark):
+    found = layout.formula_inconsistencies(spark.createDataFrame(dense_sheets(7), CELLS))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_one_chain_across_a_sheet_is_one_region(spark):
     """Made-up errors wind through 60 columns, up one and down the next."""
     snake = [(column, row) for column in range(1, 121, 2) for row in range(1, 30)]
